@@ -92,8 +92,12 @@ def _cut(rows: DataFrame, key: Column, hot: HotKeys, piece: str) -> DataFrame:
 
 
 def _copy(rows: DataFrame, key: Column, hot: HotKeys, piece: str) -> DataFrame:
-    """Repeat each row once per piece that the other side cut its key into."""
-    if not _matchable(hot):
+    """Repeat each row once per piece that the other side cut its key into.
+
+    If only the null key was cut, nothing is repeated. The piece still must not be a literal, or
+    Spark would fold it out of the join key and shuffle all nulls to one task again.
+    """
+    if not hot:
         return rows.withColumns({"_copies": F.lit(1), piece: F.lit(0)})
     counted = rows.withColumn("_copies", F.coalesce(lookup(key, _matchable(hot)), F.lit(1)))
     return counted.withColumn(piece, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -51,5 +52,8 @@ def map_concurrently[T, R](
     Every item finishes before this returns or raises the first item's error.
     """
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

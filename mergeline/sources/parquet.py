@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.schemas import SOURCES, TARGETS, TEXT, schema_of
+from mergeline.sources.staging import SnapshotMismatch
 
 # Gives a table by name. Jobs take one of these and so never know where their input lives.
 TableReader = Callable[[str], DataFrame]
@@ -22,6 +23,14 @@ class ParquetFolder:
         """A source table."""
         return self.spark.read.schema(SOURCES[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def verified_table(self, name: str) -> DataFrame:
+        """``table``, after a look at the files. Spark reads a column that they lack as all null,
+        which an upsert would then write over good values."""
+        stored = self.spark.read.parquet(f"{self.path}/{name}.parquet").columns
+        if missing := set(SOURCES[name].names) - {column.lower() for column in stored}:
+            raise SnapshotMismatch(f"{name} lacks the columns {sorted(missing)}")
+        return self.table(name)
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several source tables, in the order given."""
         return [self.table(name) for name in names]

@@ -1,6 +1,9 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,11 +11,32 @@ from pyspark.sql import functions as F
 
 from mergeline.sources.files import OwnFolder
 
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, so a service does not fill up."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, removed when the application ends."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     folder = OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}")
-    folder.remove_on_exit()
+    if (scoped := _scoped_folders.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scoped.append(folder)
     return folder.path
 
 

@@ -6,6 +6,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mergeline.sources.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """Applies each micro-batch to tables under ``path``.
@@ -38,4 +40,8 @@ class StreamJob(ABC):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.foreachBatch(self.process)
+        return writer.foreachBatch(self._process_and_tidy)
+
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
