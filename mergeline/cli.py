@@ -37,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
 
     serve = commands.add_parser("serve", help="repeat a cycle of sync jobs until terminated")
     serve.add_argument("settings", help="the installation's TOML file")
-    serve.add_argument("--jobs", nargs="+", choices=JOBS, default=[job.name for job in SERVICE_JOBS])
+    serve.add_argument(
+        "--jobs", nargs="+", choices=JOBS, default=[job.name for job in SERVICE_JOBS]
+    )
     serve.add_argument("--pause", type=float, default=CYCLE_SECONDS, help="seconds between cycles")
     serve.add_argument("--cycles", type=int, help="stop after this many cycles")
     serve.set_defaults(command=_serve)

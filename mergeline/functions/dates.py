@@ -18,6 +18,11 @@ def year_label(instant: Column | str) -> Column:
     return F.year(_utc_clock(instant))
 
 
+def day_number(instant: Column | str) -> Column:
+    """The day, counted from 1970-01-01."""
+    return F.unix_date(_utc_clock(instant).cast("date"))
+
+
 def day_label(instant: Column | str) -> Column:
     """The day, like ``2024_01_03``."""
     return F.replace(_utc_clock(instant).cast("date").cast("string"), F.lit("-"), F.lit("_"))

@@ -21,7 +21,9 @@ _PULL = rf"\Apulled {_NAME}: {_ROWS}\z"
 
 def event_of(message: Column) -> Column:
     """The EVENT of a well-formed message, and ``other`` for any other or null message."""
-    return F.when(message.rlike(_WELL_FORMED), F.substring_index(message, " ", 1)).otherwise("other")
+    return F.when(
+        message.rlike(_WELL_FORMED), F.substring_index(message, " ", 1)
+    ).otherwise("other")
 
 
 def subject_of(message: Column) -> Column:

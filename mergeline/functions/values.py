@@ -27,6 +27,21 @@ def nulls_last(columns: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
+def row_hashes(columns: Sequence[str]) -> dict[str, Column]:
+    """Two independent 64-bit hashes that stand in for a row's values, by column name.
+
+    Null differs from empty text, and it matters which column holds which value.
+    """
+    # xxhash64 skips nulls, so each column also contributes whether it is one.
+    cells = [cell for name in columns for cell in (F.isnull(name), F.col(name))]
+    return {f"_hash_{seed}": F.xxhash64(F.lit(seed), *cells) for seed in (1, 2)}
+
+
+def most_frequent(values: Column, count: int, sketch_size: int) -> Column:
+    """An aggregate: up to ``count`` pairs of a frequent ``item`` and its estimated ``count``."""
+    return F.call_function("approx_top_k", values, F.lit(count), F.lit(sketch_size))
+
+
 def total(values: Column | str) -> Column:
     """The sum of ``values``, and 0 where there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))

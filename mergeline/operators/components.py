@@ -41,8 +41,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the least hash among itself and its neighbours."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
+    ]
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer")
+    )
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 

@@ -32,7 +32,7 @@ _PSEUDO_COUNT = 0.5
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """Per field and level of agreement, its probability for the ``same_party`` and ``by_chance``."""
+    """How likely each field's levels of agreement are for the ``same_party`` and ``by_chance``."""
 
     match_share: float
     same_party: Mapping[str, Sequence[float]]
@@ -52,7 +52,7 @@ class LinkageModel:
             likelihood = np.take_along_axis(shares(weights), levels, axis=1).prod(axis=0)
             return (weights.sum() + _PSEUDO_COUNT) * likelihood
 
-        # The first guess: pairs that agree on two fields match, and half of those that agree on one.
+        # First guess: all pairs that agree on two fields match, and half of those that do on one.
         matches = counts * np.minimum((levels != DIFFERENT).sum(axis=0) / 2, 1)
         for _ in range(_EM_STEPS):
             as_match, as_chance = expected(matches), expected(counts - matches)
@@ -108,7 +108,7 @@ class Linkage:
         return LinkageModel.fit(self.fields, pairs.clip(min=0))
 
     def best_matches(self, model: LinkageModel) -> DataFrame:
-        """Per incoming ``id``: the likeliest ``known_id``, its ``probability`` and each field's level.
+        """Per incoming ``id``: the likeliest ``known_id``, its ``probability`` and the levels.
 
         Values that many incoming records share count for less, and known records that fit
         equally well share the probability. An id that agrees with nobody has probability 0.
@@ -142,7 +142,9 @@ class Linkage:
             if field in near:
                 typos = F.transform(f"_near_{field}", lambda value: option(TYPO, value))
                 options = F.coalesce(F.concat(options, typos), options)
-            rows = rows.withColumn(field, F.explode(F.when(F.isnull(field), left_out).otherwise(options)))
+            rows = rows.withColumn(
+                field, F.explode(F.when(F.isnull(field), left_out).otherwise(options))
+            )
         return rows.select(
             "id",
             F.xxhash64(*(f"{field}.value" for field in self.fields)).alias("bucket"),
@@ -151,13 +153,15 @@ class Linkage:
 
 
 def near_values(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The hash of each ``value`` of ``rows`` that has ``near`` ones in ``others``, and their hashes.
+    """Each ``value`` of ``rows`` that has ``near`` ones in ``others``, all given as hashes.
 
     Two texts are near if dropping at most one character from each makes them equal. That covers
     one missing, extra or wrong character and two swapped ones. Only distinct values take part,
     so the spellings that meet on one key are limited by the alphabet, not by the data.
     """
-    candidates = _typo_keys(rows, column).join(_typo_keys(others, column).toDF("other", "key"), "key")
+    candidates = _typo_keys(rows, column).join(
+        _typo_keys(others, column).toDF("other", "key"), "key"
+    )
     different = candidates.where(F.col("value") != F.col("other"))
     return different.groupBy("value").agg(F.collect_set("other").alias("near"))
 

@@ -46,15 +46,26 @@ def with_earlier_max(rows: DataFrame, by: Sequence[str], order: str, **values: C
     ``rows`` come from ``with_blocks``, and ``order`` is unique within a group.
     """
     block = [*by, BLOCK]
-    earlier_rows = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*block).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     handed_over = (
         rows.where(F.col(BLOCK) > 0)
         .groupBy(*block)
         .agg(*(F.max(value).alias(name) for name, value in values.items()))
-        .select(*block, F.struct(*(F.max(name).over(earlier_blocks).alias(name) for name in values)).alias("_carry"))
+        .select(
+            *block,
+            F.struct(
+                *(F.max(name).over(earlier_blocks).alias(name) for name in values)
+            ).alias("_carry"),
+        )
+    )
+    within = rows.withColumns(
+        {name: F.max(value).over(earlier_rows) for name, value in values.items()}
     )
-    within = rows.withColumns({name: F.max(value).over(earlier_rows) for name, value in values.items()})
     return (
         within.join(handed_over, block, "left")
         .withColumns({name: F.greatest(name, f"_carry.{name}") for name in values})
@@ -85,7 +96,9 @@ def with_preceding(
             F.lead(order).over(in_block).isNull().alias("_is_last"),
         )
         .where("_is_last")
-        .select(*block, newest(F.flatten(F.collect_list("_tail").over(recent_blocks))).alias("_carry"))
+        .select(
+            *block, newest(F.flatten(F.collect_list("_tail").over(recent_blocks))).alias("_carry")
+        )
     )
     lags = [F.lag(value, distance).over(in_block) for distance in range(count, 0, -1)]
     within = rows.withColumn(name, F.array_compact(F.array(*lags)))

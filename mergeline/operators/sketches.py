@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergeline.functions.values import most_frequent
 from mergeline.operators.joins import lookup_join
 
 # 2**14 registers give a standard error below 1%.
@@ -31,22 +32,23 @@ def length_percentiles(rows: DataFrame, column: str, permilles: Sequence[int]) -
         F.count(column).alias("value_count"),
         F.percentile_approx(F.length(column), shares, _RANK_ACCURACY).alias("lengths"),
     )
-    return summary.select("*", F.posexplode(F.lit(list(permilles))).alias("index", "permille")).select(
-        "permille", "value_count", F.get("lengths", "index").alias("approx_length")
-    )
+    asked = F.posexplode(F.lit(list(permilles))).alias("index", "permille")
+    length = F.get("lengths", "index").alias("approx_length")
+    return summary.select("*", asked).select("permille", "value_count", length)
 
 
 def heavy_keys(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """Each ``key_value`` whose ``approx_rows`` are at least ``min_share`` of the non-null rows."""
     most = math.ceil(1 / min_share)
-    size = max(_FREQUENCY_SKETCH_SIZE, most)
-    sketch = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(size))
+    sketch = most_frequent(F.col(column), most, max(_FREQUENCY_SKETCH_SIZE, most))
     return (
         rows.where(F.isnotnull(column))
         .agg(sketch.alias("heaviest"), F.count("*").alias("all_rows"))
         .select("all_rows", F.inline("heaviest"))
         .where(F.col("count") >= F.col("all_rows") * min_share)
-        .select(F.col("item").cast("string").alias("key_value"), F.col("count").alias("approx_rows"))
+        .select(
+            F.col("item").cast("string").alias("key_value"), F.col("count").alias("approx_rows")
+        )
     )
 
 

@@ -4,12 +4,14 @@ What is found here only decides how rows are spread over tasks. It never changes
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.functions.keys import composite_key
+from mergeline.functions.values import most_frequent
 from mergeline.session import shuffle_width
 
 # The text of each hot key (None for the null key) and the number of pieces to cut it into.
@@ -19,6 +21,7 @@ NO_HOT_KEYS: HotKeys = {}
 MIN_HOT_ROWS = 5_000
 MAX_HOT_KEYS = 256
 _SKETCH_SIZE = 2_048
+_CANDIDATE_SLOTS = 65_536
 _ONE_TASK_BYTES = 1 << 20
 
 
@@ -40,10 +43,22 @@ def key_text(keys: Sequence[str]) -> Column:
     return composite_key([F.col(key) for key in keys]).cast("string")
 
 
-def pieces_needed(spark: SparkSession, key_rows: int, all_rows: int) -> int:
-    """Into how many pieces to cut a key. It is hot beyond half of an even share of the rows."""
+def hot_among(spark: SparkSession, key_rows: Mapping[str | None, int], all_rows: int) -> HotKeys:
+    """The counted keys that hold over half of one task's even share of ``all_rows``.
+
+    They are cut well below that size, since several pieces may hash to the same task.
+    """
     limit = max(MIN_HOT_ROWS, all_rows / shuffle_width(spark) / 2)
-    return 1 if key_rows <= limit else math.ceil(4 * key_rows / limit)
+    heaviest = Counter(key_rows).most_common(MAX_HOT_KEYS)
+    return {key: math.ceil(4 * rows / limit) for key, rows in heaviest if rows > limit}
+
+
+def candidate_slot(key: Column, key_rows: Column) -> Column:
+    """Sorts counted keys into a fixed number of slots, and those too small to be hot into null.
+
+    Totals taken per slot, each with its largest key, show the hot keys without a further pass.
+    """
+    return F.when(key_rows > MIN_HOT_ROWS, F.pmod(F.hash(key), F.lit(_CANDIDATE_SLOTS)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -56,7 +71,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     key_columns = rows.select(*keys)
     if _estimated_bytes(key_columns) <= min(_ONE_TASK_BYTES, _broadcast_limit(spark)):
         return NO_HOT_KEYS
-    sketch = F.call_function("approx_top_k", key_text(keys), F.lit(MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
-    heaviest, all_rows = key_columns.agg(sketch, F.count("*")).first()
-    pieces = {key: pieces_needed(spark, key_rows, all_rows) for key, key_rows in heaviest}
-    return {key: count for key, count in pieces.items() if count > 1}
+    sketch = most_frequent(key_text(keys), MAX_HOT_KEYS, _SKETCH_SIZE)
+    # Each task sends one sketch, so their number must not grow with the number of files.
+    heaviest, all_rows = key_columns.coalesce(shuffle_width(spark)).agg(
+        sketch, F.count("*")
+    ).first()
+    return hot_among(spark, dict(heaviest), all_rows)

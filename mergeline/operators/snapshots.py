@@ -64,7 +64,9 @@ class SnapshotSeries:
         return (
             judged.select(self.key, *self.values, events.alias("_at", "previous_no", "change_type"))
             .where(F.isnotnull("change_type"))
-            .select(F.col("_at").alias(SNAPSHOT), self.key, "previous_no", "change_type", *self.values)
+            .select(
+                F.col("_at").alias(SNAPSHOT), self.key, "previous_no", "change_type", *self.values
+            )
         )
 
     def history(self, pulls: DataFrame) -> DataFrame:
@@ -94,7 +96,9 @@ class SnapshotSeries:
             .withColumn("old_value", F.lag("new_value").over(self._in_order()))
             .where(F.col("old_value") != F.col("new_value"))
             .withColumn("column_name", F.lit(list(self.values)))
-            .select(self.key, SNAPSHOT, F.inline(F.arrays_zip("column_name", "old_value", "new_value")))
+            .select(
+                self.key, SNAPSHOT, F.inline(F.arrays_zip("column_name", "old_value", "new_value"))
+            )
             .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         )
 
@@ -134,7 +138,10 @@ class SnapshotSeries:
         has_key, rows = F.isnotnull(self.key), F.col("rows")
         per_snapshot = (
             pulls.groupBy(self.compare(F.col(self.id_column)).alias(self.key), SNAPSHOT)
-            .agg(F.count("*").alias("rows"), F.count_if(landed > lookup(number, deadlines)).alias("late"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.count_if(landed > lookup(number, deadlines)).alias("late"),
+            )
             .withColumn("stays", F.lead(number).over(self._in_order()).eqNullSafe(after))
             .groupBy(SNAPSHOT)
             .agg(
@@ -156,10 +163,15 @@ class SnapshotSeries:
             .groupBy("_at")
             .agg(F.max("own").alias("own"), F.max("previous").alias("previous"))
             .select(
-                *(f"own.{name}" for name in (SNAPSHOT, "row_count", "null_key_rows", "keys", "repeated_keys")),
+                *(
+                    f"own.{name}"
+                    for name in (SNAPSHOT, "row_count", "null_key_rows", "keys", "repeated_keys")
+                ),
                 lost.alias("lost_keys"),
                 "own.late_rows",
-                (lost * CUT_SHARE_DIVISOR > F.coalesce("previous.keys", F.lit(0))).alias("looks_cut"),
+                (
+                    lost * CUT_SHARE_DIVISOR > F.coalesce("previous.keys", F.lit(0))
+                ).alias("looks_cut"),
             )
         )
 

@@ -4,13 +4,14 @@ It follows SQL's MERGE. Null keys match nothing. One source row updates every ta
 matches, and its nulls overwrite values. Unmatched source rows are all inserted, repeats
 included. If two source rows match one target row, the whole merge is refused.
 
-A merge takes two passes. ``count_merge`` reads only the keys and tells what would happen,
-before anything is written. ``merged_rows`` then shuffles each side once, for a full outer join.
+A merge takes two passes. The first reads only the keys. Before anything is written, it tells what
+would happen and which keys are hot. The second shuffles each side once, for a full outer join.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from mergeline.functions.keys import KeyComparison, composite_key, loose_key
-from mergeline.functions.values import total
 from mergeline.operators.grouping import count_by_key, first_per_key
 from mergeline.operators.joins import balanced_join, without_matches
-from mergeline.operators.skew import NO_HOT_KEYS, HotKeys, pieces_needed
+from mergeline.operators.skew import HotKeys, candidate_slot, hot_among, key_text
 
 logger = logging.getLogger(__name__)
 
@@ -107,7 +107,6 @@ class MergeCounts:
         unmatched_rows: Source rows that would be inserted.
         conflict_keys: Keys that are in the target and on several source rows.
         conflict_rows: The source rows of those keys.
-        largest_key_rows: The most rows that one key has on both sides together.
     """
 
     source_rows: int
@@ -116,7 +115,6 @@ class MergeCounts:
     unmatched_rows: int
     conflict_keys: int
     conflict_rows: int
-    largest_key_rows: int
 
     @property
     def refused(self) -> bool:
@@ -169,7 +167,7 @@ def upsert(target: DataFrame, source: DataFrame, rule: MergeRule) -> MergeResult
     """Merge ``source`` into ``target``. The counts are computed now, the rows lazily."""
     if ACTION in target.columns:
         raise ValueError(f"the target must not have a column named {ACTION!r}")
-    counts = count_merge(target, source, rule)
+    counts, target_hot, source_hot = _count_keys(target, source, rule)
     if counts.refused:
         logger.warning("merge on %s %s", ", ".join(rule.keys), counts)
         return MergeResult(target.withColumn(ACTION, F.lit(KEPT)), counts)
@@ -180,44 +178,13 @@ def upsert(target: DataFrame, source: DataFrame, rule: MergeRule) -> MergeResult
         source = without_matches(keyed_source, keyed_target, [KEY])
     if counts.matched_rows == 0:
         return MergeResult(_appended(target, source, rule), counts)
-
-    all_rows = counts.source_rows + counts.rows_before
-    even = pieces_needed(target.sparkSession, counts.largest_key_rows, all_rows) == 1
-    hot = NO_HOT_KEYS if even else None
-    return MergeResult(merged_rows(target, source, rule, target_hot=hot, source_hot=hot), counts)
-
-
-def key_counts(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Per ``KEY``, its ``source_rows`` and ``target_rows``. Null keys share one row."""
-    return count_by_key(
-        [KEY],
-        source_rows=rule.keyed(source, target.schema),
-        target_rows=rule.keyed(target, target.schema),
-    )
+    rows = merged_rows(target, source, rule, target_hot=target_hot, source_hot=source_hot)
+    return MergeResult(rows, counts)
 
 
 def count_merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> MergeCounts:
-    """What merging would do, from one aggregation over the keys of both sides."""
-    rule.validate(source, target.schema)
-    in_source, in_target = F.col("source_rows"), F.col("target_rows")
-    has_key = F.isnotnull(KEY)
-    matched = has_key & (in_source > 0) & (in_target > 0)
-    chosen = in_source
-    if rule.first_by:
-        chosen = F.when(has_key, F.least(in_source, F.lit(1))).otherwise(in_source)
-    updated = F.lit(False) if rule.insert_only else matched
-    conflict = updated & (chosen > 1)
-    figures = {
-        "source_rows": total(in_source),
-        "rows_before": total(in_target),
-        "matched_rows": total(F.when(updated, in_target)),
-        "unmatched_rows": total(F.when(~matched, chosen)),
-        "conflict_keys": F.count_if(conflict),
-        "conflict_rows": total(F.when(conflict, in_source)),
-        "largest_key_rows": F.coalesce(F.max(in_source + in_target), F.lit(0)),
-    }
-    totals = key_counts(target, source, rule).agg(*figures.values()).first()
-    return MergeCounts(**dict(zip(figures, totals, strict=True)))
+    """What ``upsert`` would do, without doing it."""
+    return _count_keys(target, source, rule).counts
 
 
 def chosen_rows(source: DataFrame, rule: MergeRule, target: StructType) -> DataFrame:
@@ -276,7 +243,52 @@ def merged_rows(
 
 def as_inserted(source: DataFrame, rule: MergeRule, target: StructType) -> DataFrame:
     """Every source row as an insert would store it, in the columns that an insert assigns."""
-    return source.select(*(value.alias(name) for name, value in rule.inserts(source, target).items()))
+    return source.select(
+        *(value.alias(name) for name, value in rule.inserts(source, target).items())
+    )
+
+
+class _KeyCounts(NamedTuple):
+    counts: MergeCounts
+    target_hot: HotKeys
+    source_hot: HotKeys
+
+
+def _count_keys(target: DataFrame, source: DataFrame, rule: MergeRule) -> _KeyCounts:
+    """The first pass: one aggregation over the keys of both sides."""
+    rule.validate(source, target.schema)
+    per_key = count_by_key(
+        [KEY], pulled=rule.keyed(source, target.schema), stored=rule.keyed(target, target.schema)
+    )
+    pulled, stored, has_key = F.col("pulled"), F.col("stored"), F.isnotnull(KEY)
+    taken = F.when(has_key & (pulled > 1), 1).otherwise(pulled) if rule.first_by else pulled
+    matched = has_key & (pulled > 0) & (stored > 0)
+    updated = F.lit(False) if rule.insert_only else matched
+    conflict = updated & (taken > 1)
+    figures = {
+        "source_rows": pulled,
+        "rows_before": stored,
+        "matched_rows": F.when(updated, stored),
+        "unmatched_rows": F.when(~matched, taken),
+        "conflict_keys": F.when(conflict, 1),
+        "conflict_rows": F.when(conflict, pulled),
+    }
+    sizes = F.struct(key_text([KEY]).alias("text"), stored, taken.alias("taken"))
+    slots = (
+        per_key.groupBy(candidate_slot(F.col(KEY), stored + taken))
+        .agg(
+            F.max_by(sizes, stored + taken).alias("largest"),
+            *(F.sum(rows).alias(name) for name, rows in figures.items()),
+        )
+        .collect()
+    )
+    counts = MergeCounts(**{name: sum(slot[name] or 0 for slot in slots) for name in figures})
+
+    def hot(side: str) -> HotKeys:
+        key_rows = {slot.largest.text: slot.largest[side] for slot in slots}
+        return hot_among(target.sparkSession, key_rows, counts.rows_after)
+
+    return _KeyCounts(counts, target_hot=hot("stored"), source_hot=hot("taken"))
 
 
 def _appended(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:

@@ -51,6 +51,12 @@ def replay_pulls(pulls: DataFrame, warehouse: Warehouse) -> DataFrame:
             if not step.staged.stale:
                 staged_number = number
             counts = step.counts
-            sizes = (counts.updated_rows, counts.inserted_rows, counts.rows_after) if counts else (None,) * 3
-            lines.append((number, staged_number, step.staged.stale, step.outcome, step.staged.rows, *sizes))
+            sizes = (
+                counts.updated_rows,
+                counts.inserted_rows,
+                counts.rows_after,
+            ) if counts else (None,) * 3
+            lines.append(
+                (number, staged_number, step.staged.stale, step.outcome, step.staged.rows, *sizes)
+            )
     return report_frame(pulls.sparkSession, lines, REPLAY_SUMMARY)

@@ -21,7 +21,9 @@ def stale_links(target: DataFrame, links: DataFrame, customers: DataFrame) -> Da
     stale = without_matches(rule.keyed(target, target.schema), current, [KEY])
     code = loose_key("link_id").alias("_code")
     marked = mark_matches(stale.select("*", code), links.select(code), ["_code"], "_exists")
-    reason = F.when(F.isnull(KEY), "null_key").when(F.col("_exists"), "reassigned").otherwise("link_gone")
+    reason = F.when(F.isnull(KEY), "null_key").when(
+        F.col("_exists"), "reassigned"
+    ).otherwise("link_gone")
     return marked.select(*target.columns, reason.alias("reason"))
 
 
@@ -102,8 +104,12 @@ def with_current_status(companies: DataFrame, clients: DataFrame) -> DataFrame:
     The sync pulls only active clients, so it never learns that one was deactivated.
     """
     active = extracts.active_clients(clients).select(trimmed_key("customer_id").alias(KEY))
-    marked = mark_matches(companies.withColumn(KEY, trimmed_key("company_id")), active, [KEY], "_active")
+    marked = mark_matches(
+        companies.withColumn(KEY, trimmed_key("company_id")), active, [KEY], "_active"
+    )
     old = F.col("status")
-    new = F.when(F.isnull(KEY), old).when(F.col("_active"), ACTIVE_STATUS).otherwise(INACTIVE_STATUS)
+    new = F.when(F.isnull(KEY), old).when(
+        F.col("_active"), ACTIVE_STATUS
+    ).otherwise(INACTIVE_STATUS)
     judged = marked.withColumns({"status": new, "old_status": old, "changed": ~new.eqNullSafe(old)})
     return judged.drop(KEY, "_active")

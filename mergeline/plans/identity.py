@@ -26,7 +26,9 @@ def contacts_of(rows: DataFrame, owner: Column) -> DataFrame:
     return rows.select(owner, contact.alias("contact")).dropna().distinct()
 
 
-def shared_contact_counts(clients: DataFrame, accounts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def shared_contact_counts(
+    clients: DataFrame, accounts: DataFrame, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """Per client, how many accounts share its email, its phone or either, and the best of them.
 
     A dealer's number can stand on a great many clients and accounts, whose pairs must not be
@@ -41,7 +43,9 @@ def shared_contact_counts(clients: DataFrame, accounts: DataFrame, crowd_size: i
     account_classes = theirs.where(crowded).groupBy("account").agg(held.alias("account_class"))
 
     pairs = _ways_shared(ours.where(~crowded), theirs.where(~crowded))
-    pairs = lookup_join(lookup_join(pairs, client_classes, ["client_id"]), account_classes, ["account"])
+    pairs = lookup_join(
+        lookup_join(pairs, client_classes, ["client_id"]), account_classes, ["account"]
+    )
     by_class = _class_tallies(client_classes, account_classes)
     tallies = stack(
         [
@@ -66,7 +70,7 @@ def _crowded_contacts(ours: DataFrame, theirs: DataFrame, crowd_size: int) -> li
 
 
 def _ways_shared(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """The holders from both sides that share a contact, and whether ``by_email`` or ``by_phone``."""
+    """Each pair of holders that share a contact, and whether ``by_email`` or ``by_phone``."""
     shared = balanced_join(ours, theirs, ["contact"])
     is_email = _is_email(F.col("contact"))
     return shared.groupBy(*shared.drop("contact").columns).agg(
@@ -76,7 +80,9 @@ def _ways_shared(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
 def _class_tallies(client_classes: DataFrame, account_classes: DataFrame) -> DataFrame:
     """Per class of clients, the accounts that it matches through crowded contacts."""
-    ours = client_classes.select("client_class").distinct().withColumn("contact", F.explode("client_class"))
+    ours = client_classes.select("client_class").distinct().withColumn(
+        "contact", F.explode("client_class")
+    )
     theirs = (
         account_classes.groupBy("account_class")
         .agg(F.min("account").alias("account"), F.count("*").alias("accounts"))
@@ -135,7 +141,9 @@ def parties(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     ties = lookup_join(held, hubs.where(F.col("holders") > 1), ["contact"], "inner")
     tied, _ = materialize(connected_components(ties.select("node", "hub")), "components")
 
-    described = tied.groupBy("component").agg(F.min("node").alias("party_id"), F.count("*").alias("party_size"))
+    described = tied.groupBy("component").agg(
+        F.min("node").alias("party_id"), F.count("*").alias("party_size")
+    )
     placed = lookup_join(tied, described, ["component"])
     return (
         everyone.select("node")
@@ -168,7 +176,9 @@ def account_linkage(clients: DataFrame, accounts: DataFrame) -> Linkage:
     )
 
 
-def likely_clients(clients: DataFrame, accounts: DataFrame, model: LinkageModel | None = None) -> DataFrame:
+def likely_clients(
+    clients: DataFrame, accounts: DataFrame, model: LinkageModel | None = None
+) -> DataFrame:
     """Per billing account, its likeliest client, the evidence, and whether that ``is_match``.
 
     Without a ``model`` from earlier data, one is learnt from these records.

@@ -30,7 +30,7 @@ _LINE = ("line_id", "installation", "logged_at")
 
 
 def parsed_lines(log: DataFrame) -> DataFrame:
-    """Each line once, its message split into ``event``, ``subject``, ``row_count`` and ``detail``."""
+    """Each line once, with ``event``, ``subject``, ``row_count`` and ``detail`` for its message."""
     message = F.col("message")
     return (
         log.distinct()
@@ -49,7 +49,9 @@ def runs(log: DataFrame) -> DataFrame:
     message, milestone, job, line = map(F.col, ("message", "milestone", "job", "line_id"))
     lines = (
         _with_milestones(_in_blocks(log))
-        .withColumns({"pulled": messages.pulled_rows(message), "warning": messages.is_warning(message)})
+        .withColumns(
+            {"pulled": messages.pulled_rows(message), "warning": messages.is_warning(message)}
+        )
         .where(milestone.isNotNull() | F.isnotnull("pulled") | F.col("warning"))
         .drop("message")
         .distinct()
@@ -60,9 +62,13 @@ def runs(log: DataFrame) -> DataFrame:
     placed = with_earlier_max(lines, ["installation"], "line_id", last_start=start, **last_ends)
 
     run_line, run_job = F.col("run.line_id"), F.col("run.job")
-    last_own_end = F.coalesce(*(F.when(run_job == name, F.col(f"last_end_{name}")) for name in LOGGED_JOBS))
+    last_own_end = F.coalesce(
+        *(F.when(run_job == name, F.col(f"last_end_{name}")) for name in LOGGED_JOBS)
+    )
     ends_run = is_end & (job == run_job)
-    outcome = F.when(F.isnull("ended_at"), "unfinished").when(F.col("failed"), "failed").otherwise("done")
+    outcome = F.when(
+        F.isnull("ended_at"), "unfinished"
+    ).when(F.col("failed"), "failed").otherwise("done")
     return (
         placed.withColumn("run", F.coalesce(start, "last_start"))
         .where(run_line.isNotNull() & (last_own_end.isNull() | (last_own_end < run_line)))
@@ -108,7 +114,14 @@ def failure_streaks(log: DataFrame) -> DataFrame:
             F.max(F.when(~failed, time)).alias("recovered_at"),
         )
         .where(F.col("failures") > 0)
-        .select("first_line_id", *series, "first_failed_at", "last_failed_at", "failures", "recovered_at")
+        .select(
+            "first_line_id",
+            *series,
+            "first_failed_at",
+            "last_failed_at",
+            "failures",
+            "recovered_at",
+        )
     )
 
 
@@ -158,7 +171,9 @@ def freshness(log: DataFrame) -> DataFrame:
             F.max(micros_between("previous_at", "logged_at")).alias("longest_gap_us"),
         )
     )
-    expected = log.select("installation").distinct().withColumn("job", F.explode(F.lit(list(LOGGED_JOBS))))
+    expected = log.select("installation").distinct().withColumn(
+        "job", F.explode(F.lit(list(LOGGED_JOBS)))
+    )
     now = log.agg(F.max("logged_at")).scalar()
     return expected.join(successes, series, "left").select(
         *series,
@@ -208,4 +223,6 @@ def _in_blocks(log: DataFrame) -> DataFrame:
 def _with_milestones(log: DataFrame) -> DataFrame:
     """Add ``milestone`` and ``job`` to the lines that begin or end a job; null on the others."""
     marked = log.withColumn("milestone", messages.milestone_of(F.col("message")))
-    return marked.withColumn("job", F.when(F.isnotnull("milestone"), messages.subject_of(F.col("message"))))
+    return marked.withColumn(
+        "job", F.when(F.isnotnull("milestone"), messages.subject_of(F.col("message")))
+    )

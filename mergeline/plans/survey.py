@@ -21,7 +21,9 @@ REPLACED = "replaced"
 
 
 def _site_summary(sites: DataFrame, keys: list[str]) -> DataFrame:
-    return sites.groupBy(*keys).agg(F.min("address").alias("address"), F.count("*").alias("site_rows"))
+    return sites.groupBy(*keys).agg(
+        F.min("address").alias("address"), F.count("*").alias("site_rows")
+    )
 
 
 def first_row_per_link(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ LATERAL (SELECT min(address) AS address, count(*) AS site_rows FROM erp_link_sit
 
 def equipment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity of each stock item that each sales zone needs."""
-    return survey.demand_by_zone(*ParquetFolder(spark, data_dir).tables("erp_equipment", "erp_link"))
+    return survey.demand_by_zone(
+        *ParquetFolder(spark, data_dir).tables("erp_equipment", "erp_link")
+    )
 
 
 EQUIPMENT_DEMAND_SQL = """
@@ -45,7 +47,9 @@ FROM erp_equipment JOIN erp_link USING (link_record_id) GROUP BY ALL"""
 
 def customer_link_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per customer: links, surveyed links, charges and equipment."""
-    return survey.customer_totals(*ParquetFolder(spark, data_dir).tables("erp_customer", "erp_link", "erp_equipment"))
+    return survey.customer_totals(
+        *ParquetFolder(spark, data_dir).tables("erp_customer", "erp_link", "erp_equipment")
+    )
 
 
 CUSTOMER_LINK_TOTALS_SQL = """

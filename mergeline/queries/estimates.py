@@ -33,7 +33,7 @@ HOT_SHARE = 0.015
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per large source, its keyed rows and an estimate of its distinct keys, as targets see them."""
+    """Per large source, its keyed rows and about how many keys a target would tell apart."""
     folder = ParquetFolder(spark, data_dir)
     estimates = {}
     for table, column in LARGE_KEYS:

@@ -7,7 +7,9 @@ from mergeline.queries import sql
 from mergeline.sources.parquet import ParquetFolder
 
 
-def _clients_and_current_accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _clients_and_current_accounts(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame]:
     clients, pulls = ParquetFolder(spark, data_dir).tables("erp_client", "billing_customer")
     return clients, extracts.billing_customers(pulls)
 
@@ -42,7 +44,9 @@ LEFT JOIN pairs USING (client_id) GROUP BY client_id""")
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client and account with the party that chains of shared emails and phones tie it to."""
-    return identity.parties(*ParquetFolder(spark, data_dir).tables("erp_client", "billing_customer"))
+    return identity.parties(
+        *ParquetFolder(spark, data_dir).tables("erp_client", "billing_customer")
+    )
 
 
 def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def merge_feed(feed: Feed, folder: ParquetFolder) -> MergeResult:
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh only the contact details of known billing accounts, and add new ones marked ``new``."""
+    """Refresh only the contact details of known billing accounts, and mark added ones ``new``."""
     contacts = {"mobile": "mobile", "email": "email"}
     new_row = {"customer_id": "customer_id", "customer_name": "customer_name", "remark": "'new'"}
     feed = feeds.BILLING_CUSTOMERS.with_rule(update=contacts, insert=contacts | new_row)
@@ -66,7 +66,9 @@ MERGE_BILLING_CUSTOMERS_SQL = sql.over_views(sql.merged("tgt_billing_customer"))
 def merge_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each link's first survey row; ``source_rows`` tells how many it was chosen from."""
     folder = ParquetFolder(spark, data_dir)
-    return survey.merged_first_rows(folder.target("tgt_survey"), *folder.tables(*feeds.SURVEY.reads))
+    return survey.merged_first_rows(
+        folder.target("tgt_survey"), *folder.tables(*feeds.SURVEY.reads)
+    )
 
 
 MERGE_SURVEY_SQL = sql.over_views(f"""
@@ -91,7 +93,9 @@ def merge_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CIRCUITS_SQL = sql.over_views(sql.merged_circuits())
 
 
-def post_merge_insert(spark: SparkSession, data_dir: str, follow_up: FollowUp = feeds.MISSING_USERS) -> DataFrame:
+def post_merge_insert(
+    spark: SparkSession, data_dir: str, follow_up: FollowUp = feeds.MISSING_USERS
+) -> DataFrame:
     """Merge the employees, then run ``follow_up`` on them: by default, add the missing users."""
     folder = ParquetFolder(spark, data_dir)
     employees = merge_feed(feeds.EMPLOYEES, folder).rows.drop(ACTION)
@@ -103,7 +107,15 @@ POST_MERGE_INSERT_SQL = sql.over_views(sql.users_after(sql.merged("tgt_employee"
 
 def merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert customer links repeatably: null keys match each other, and one row per key counts."""
-    order = ["customer_id", "link_id", "link_name", "customer_name", "location_name", "customer_address", "contact"]
+    order = [
+        "customer_id",
+        "link_id",
+        "link_name",
+        "customer_name",
+        "location_name",
+        "customer_address",
+        "contact",
+    ]
     feed = feeds.CUSTOMER_LINKS.with_rule(null_safe=True, first_by=order)
     return merge_feed(feed, ParquetFolder(spark, data_dir)).rows
 
@@ -129,15 +141,21 @@ def merge_exact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_feed(feed, ParquetFolder(spark, data_dir)).rows
 
 
-MERGE_EXACT_KEYS_SQL = sql.over_views(sql.merged("tgt_billing_customer", on="t.customer_id = s.customer_id"))
+MERGE_EXACT_KEYS_SQL = sql.over_views(
+    sql.merged("tgt_billing_customer", on="t.customer_id = s.customer_id")
+)
 
 
 def merge_trimmed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert circuits repeatably: cleaned before matching, so padded codes find their own rows."""
     folder = ParquetFolder(spark, data_dir)
-    feed = feeds.CIRCUITS.with_rule(first_by=["circuit_id", "company_id", "location_name", "address"])
+    feed = feeds.CIRCUITS.with_rule(
+        first_by=["circuit_id", "company_id", "location_name", "address"]
+    )
     cleaned = as_inserted(feed.pull(folder.table), feed.rule, schemas.CIRCUIT)
-    return upsert(folder.target(feed.target), cleaned.where(F.isnotnull("circuit_id")), feed.rule).rows
+    return upsert(
+        folder.target(feed.target), cleaned.where(F.isnotnull("circuit_id")), feed.rule
+    ).rows
 
 
 MERGE_TRIMMED_KEYS_SQL = sql.over_views(
@@ -161,6 +179,6 @@ MERGE_COMPANY_STATUS_SQL = sql.over_views("""
 SELECT * EXCLUDE (now) REPLACE (now AS status), status AS old_status,
        now IS DISTINCT FROM status AS changed
 FROM (SELECT *, if(company_id IS NULL, status, (EXISTS (
-                 FROM companies c
-                 WHERE lower(trim(c.company_id, ' ')) = lower(trim(t.company_id, ' '))))::INT) AS now
+          FROM companies c WHERE lower(trim(c.company_id, ' ')) = lower(trim(t.company_id, ' '))
+      ))::INT) AS now
       FROM tgt_company t)""")

@@ -43,7 +43,10 @@ def key_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ParquetFolder(spark, data_dir)
     return stack_named(
         "key_column",
-        {f"{table}.{key}": profile.key_quality(folder.table(table), key) for table, key in TEXT_KEYS},
+        {
+            f"{table}.{key}": profile.key_quality(folder.table(table), key)
+            for table, key in TEXT_KEYS
+        },
     )
 
 
@@ -64,7 +67,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign key values that point nowhere, and how many rows hold each."""
     folder = ParquetFolder(spark, data_dir)
     orphans = {
-        f"{child}.{column}": profile.orphans(folder.table(child), column, folder.table(parent), parent_column)
+        f"{child}.{column}": profile.orphans(
+            folder.table(child), column, folder.table(parent), parent_column
+        )
         for child, column, parent, parent_column in FOREIGN_KEYS
     }
     return stack_named("child_column", orphans)
@@ -103,7 +108,9 @@ SOURCE_COLUMN_PROFILE_SQL = sql.union_all(
 
 def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company names and circuit addresses that the corporate sync cuts, with the lost text."""
-    return findings.cut_texts(*ParquetFolder(spark, data_dir).tables("erp_client", "erp_client_service"))
+    return findings.cut_texts(
+        *ParquetFolder(spark, data_dir).tables("erp_client", "erp_client_service")
+    )
 
 
 TRUNCATION_REPORT_SQL = sql.over_views("""
@@ -118,7 +125,9 @@ WHERE length(v) > 500""")
 
 def link_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that are synced without a customer, an address or a contact, or more than once."""
-    return findings.link_gaps(*ParquetFolder(spark, data_dir).tables("erp_link", "erp_customer", "erp_link_site"))
+    return findings.link_gaps(
+        *ParquetFolder(spark, data_dir).tables("erp_link", "erp_customer", "erp_link_site")
+    )
 
 
 LINK_DATA_GAPS_SQL = """

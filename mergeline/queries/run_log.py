@@ -116,7 +116,7 @@ FROM expected LEFT JOIN successes USING (installation, job) GROUP BY installatio
 
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per job, how run time grows with the rows pulled, to foresee when it outgrows its interval."""
+    """Per job, how run time grows with the rows pulled, to foresee when it outgrows a cycle."""
     return run_log.duration_model(run_history(spark, data_dir))
 
 

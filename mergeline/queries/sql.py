@@ -1,15 +1,12 @@
 """DuckDB SQL that several statements of expected results build on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+
+from mergeline.schemas import TARGETS
 
 TARGET_COLUMNS = {
-    "tgt_customer_link": "location_name link_id customer_id customer_name link_name customer_address contact".split(),
-    "tgt_employee": "employee_id full_name mobile_no official_email location_name designation_name".split(),
-    "tgt_billing_customer": "customer_id customer_name address mobile email is_without_onu".split(),
-    "tgt_survey": "link_name item_code link_record_id link_id otc mrc quantity location_type address".split(),
-    "tgt_company": "company_id company_name contact_person contact_phone contact_email status".split(),
-    "tgt_circuit": "company_id circuit_id location_name address".split(),
-    "tgt_user": "employee_id full_name official_email".split(),
+    target: [name for name in schema.names if name != "remark"]
+    for target, schema in TARGETS.items()
 }
 TARGET_KEYS = {
     "tgt_customer_link": ["customer_id", "link_id"],
@@ -28,7 +25,11 @@ TARGET_EXTRACTS = {
     "tgt_company": "companies",
     "tgt_circuit": "circuits",
 }
-STORED_EXTRACTS = {**TARGET_EXTRACTS, "tgt_company": "clean_companies", "tgt_circuit": "clean_circuits"}
+STORED_EXTRACTS = {
+    **TARGET_EXTRACTS,
+    "tgt_company": "clean_companies",
+    "tgt_circuit": "clean_circuits",
+}
 _INTEGER_KEYS = ("employee_id", "link_record_id")
 
 _EXTRACT_VIEWS = """
@@ -78,8 +79,8 @@ customer_links AS (
     FROM circuits
 )"""
 _TARGET_VIEWS = ", ".join(
-    f"{name} AS (SELECT {', '.join(columns)}, remark FROM sync_target WHERE target_table = '{name}')"
-    for name, columns in TARGET_COLUMNS.items()
+    f"{name} AS (SELECT {', '.join(schema.names)} FROM sync_target WHERE target_table = '{name}')"
+    for name, schema in TARGETS.items()
 )
 
 
@@ -88,7 +89,7 @@ def over_views(select: str, columns: str = "*") -> str:
     return f"WITH {_EXTRACT_VIEWS}, {_TARGET_VIEWS} SELECT {columns} FROM ({select})"
 
 
-def union_all(selects) -> str:
+def union_all(selects: Iterable[str]) -> str:
     """The rows of all ``selects``, aligned by column name."""
     return " UNION ALL BY NAME ".join(f"({select})" for select in selects)
 
@@ -106,7 +107,7 @@ def whole_key(target: str, alias: str, columns: Sequence[str] | None = None) ->
 
 
 def source_key(target: str, source: str) -> str:
-    """The key on which a row ``s`` of ``source`` is matched. Cleaned rows match on their raw key."""
+    """The key on which a row ``s`` of ``source`` is matched: the raw one, if it was cleaned."""
     return whole_key(target, "s", ["raw_key"] if source.startswith("clean_") else None)
 
 
@@ -166,7 +167,9 @@ def users_after(employees: str, skipped: str = "false") -> str:
 
 def stored_together(targets: Mapping[str, str]) -> str:
     """The rows of several merged targets under their ``target_table``, with the remark last."""
-    rows = union_all(f"SELECT '{name}' AS target_table, * FROM ({select})" for name, select in targets.items())
+    rows = union_all(
+        f"SELECT '{name}' AS target_table, * FROM ({select})" for name, select in targets.items()
+    )
     return f"SELECT * EXCLUDE (remark, action), remark FROM ({rows})"
 
 

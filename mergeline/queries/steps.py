@@ -52,7 +52,9 @@ FILTER_EXCLUDE_ID_SQL = "FROM erp_employee WHERE employee_id <> 111"
 def predicate_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per link, whether its service is delivered to the head office; null without a service."""
     links = ParquetFolder(spark, data_dir).table("erp_link")
-    return links.select("link_record_id", "service_id", extracts.uses_head_office().alias("uses_head_office"))
+    return links.select(
+        "link_record_id", "service_id", extracts.uses_head_office().alias("uses_head_office")
+    )
 
 
 PREDICATE_IN_LIST_SQL = """
@@ -61,9 +63,13 @@ SELECT link_record_id, service_id, service_id IN (3, 16) AS uses_head_office FRO
 
 def case_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per link and served site, the address chosen by its service: the customer's or the site's."""
-    links, customers, sites = ParquetFolder(spark, data_dir).tables("erp_link", "erp_customer", "erp_link_site")
+    links, customers, sites = ParquetFolder(spark, data_dir).tables(
+        "erp_link", "erp_customer", "erp_link_site"
+    )
     placed = extracts.with_served_sites(extracts.with_customers(links, customers), sites)
-    return placed.select("link_record_id", "service_id", extracts.delivery_address().alias("delivery_address"))
+    return placed.select(
+        "link_record_id", "service_id", extracts.delivery_address().alias("delivery_address")
+    )
 
 
 _SERVED_SITES = """erp_link l LEFT JOIN erp_link_site s
@@ -81,12 +87,15 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_INNER_SQL = """
-SELECT e.*, link_name, link_id, otc, mrc FROM erp_equipment e JOIN erp_link USING (link_record_id)"""
+SELECT e.*, link_name, link_id, otc, mrc
+FROM erp_equipment e JOIN erp_link USING (link_record_id)"""
 
 
 def join_left_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employment record with the names of its work place and job title, null if unknown."""
-    tables = ParquetFolder(spark, data_dir).tables("erp_employee", "erp_location", "erp_designation")
+    tables = ParquetFolder(spark, data_dir).tables(
+        "erp_employee", "erp_location", "erp_designation"
+    )
     return extracts.with_place_and_title(*tables).select(
         "employee_id", "location_id", "location_name", "func_designation_id", "designation_name"
     )
@@ -113,7 +122,9 @@ SELECT l.link_record_id, service_id, address, contact_name, contact_no FROM {_SE
 def join_left_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every equipment row once per site of its link, or once without an address."""
     equipment, sites = ParquetFolder(spark, data_dir).tables("erp_equipment", "erp_link_site")
-    return balanced_join(equipment, sites.select("link_record_id", "address"), extracts.LINK, "left")
+    return balanced_join(
+        equipment, sites.select("link_record_id", "address"), extracts.LINK, "left"
+    )
 
 
 JOIN_LEFT_FANOUT_SQL = """

@@ -16,7 +16,9 @@ from mergeline.sources.scratch import materialize, scratch_folder
 from mergeline.sources.versioned import VersionedTable
 from mergeline.sources.warehouse import Warehouse
 
-ACCOUNT_STAGING = schema_of(account_id=TEXT, account_name=TEXT, address=TEXT, phone=TEXT, email=TEXT, no_onu=FLAG)
+ACCOUNT_STAGING = schema_of(
+    account_id=TEXT, account_name=TEXT, address=TEXT, phone=TEXT, email=TEXT, no_onu=FLAG
+)
 
 
 def _store_target(name: str, rows: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def stage_replace(spark: SparkSession, data_dir: str) -> DataFrame:
         for number in snapshot_numbers(pulls):
             snapshot = pulls.where(F.col(SNAPSHOT) == number).select(*BILLING_CUSTOMER.names)
             rows = staging.replace(snapshot, f"pull{number}")
-            warehouse.audit.record(f"pull{number}", "staging", "staged", table="accounts", rows=rows)
+            warehouse.audit.record(
+                f"pull{number}", "staging", "staged", table="accounts", rows=rows
+            )
     return staging.read()
 
 
@@ -47,7 +51,9 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ParquetFolder(spark, data_dir).table("sync_log")
     log = DailyLog(spark, scratch_folder(spark, "log"), lines.schema)
     log.append(lines.distinct())
-    return log.read().select("line_id", "installation", "log_year", "log_day", log_line().alias("line"))
+    return log.read().select(
+        "line_id", "installation", "log_year", "log_day", log_line().alias("line")
+    )
 
 
 RUN_AUDIT_SQL = """
@@ -63,11 +69,15 @@ def merge_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, feed = ParquetFolder(spark, data_dir), feeds.CUSTOMER_LINKS
     target = folder.target(feed.target)
-    screened, _ = materialize(with_key_faults(feed.pull(folder.table), feed.rule, target.schema), "screened")
+    screened, _ = materialize(
+        with_key_faults(feed.pull(folder.table), feed.rule, target.schema), "screened"
+    )
     quarantine = VersionedTable(spark, scratch_folder(spark, "quarantine"), screened.schema)
     quarantine.write(screened.where(F.isnotnull("reason")))
     merged = upsert(target, screened.where(F.isnull("reason")), feed.rule).or_raise()
-    return stack([_store_target(feed.target, merged), quarantine.read().withColumnRenamed("reason", ACTION)])
+    return stack(
+        [_store_target(feed.target, merged), quarantine.read().withColumnRenamed("reason", ACTION)]
+    )
 
 
 MERGE_QUARANTINE_SQL = sql.over_views(f"""
@@ -96,7 +106,14 @@ UNION ALL SELECT *, NULL, 'inserted' FROM survey ANTI JOIN tgt_survey USING (lin
 def target_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the company target: keep one row per code, by preference one with a remark."""
     feed = feeds.COMPANIES
-    prefer = ["remark", "company_name", "contact_person", "contact_phone", "contact_email", "status"]
+    prefer = [
+        "remark",
+        "company_name",
+        "contact_person",
+        "contact_phone",
+        "contact_email",
+        "status",
+    ]
     repaired = deduplicated(ParquetFolder(spark, data_dir).target(feed.target), feed.rule, prefer)
     return _store_target(feed.target, repaired)
 

@@ -27,7 +27,9 @@ def stream_upsert(spark: SparkSession, data_dir: str, job_dir: str | None = None
     return job.catch_up(pulls).finish().read()
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_latest_state(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """Each billing account's newest values, however late and out of order its rows arrive."""
     pulls = ParquetFolder(spark, data_dir).stream("billing_customer")
     job = LatestState(spark, job_dir or scratch_folder(spark, "stream"), pulls.schema, ACCOUNTS)
@@ -57,7 +59,9 @@ STREAM_CHANGE_FEED_SQL = f"WITH {ACCOUNT_STATE_VIEWS} " + " UNION ALL ".join(
 )
 
 
-def stream_survey_extract(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_survey_extract(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """The survey extract, built up from equipment rows as they arrive."""
     folder = ParquetFolder(spark, data_dir)
     job = SurveyExtract(spark, job_dir or scratch_folder(spark, "stream"), folder.table)
@@ -84,7 +88,9 @@ SELECT installation, to_timestamp(floor(epoch(logged_at) / 3600) * 3600) AS hour
 FROM (SELECT DISTINCT * FROM sync_log) GROUP BY ALL"""
 
 
-def stream_overdue_runs(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_overdue_runs(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """An alert for each run that took over five minutes, or has had no end for that long."""
     job = OverdueRuns(spark, job_dir or scratch_folder(spark, "stream"))
     return job.catch_up(ParquetFolder(spark, data_dir).stream("sync_log")).read()

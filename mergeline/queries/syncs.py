@@ -21,22 +21,33 @@ from mergeline.sources.scratch import scratch_folder
 from mergeline.sources.warehouse import Warehouse
 
 STRICT_SUMMARY = schema_of(
-    outcome=TEXT, staged_rows=LONG, conflict_keys=LONG, conflict_rows=LONG, rows_before=LONG, rows_after=LONG
+    outcome=TEXT,
+    staged_rows=LONG,
+    conflict_keys=LONG,
+    conflict_rows=LONG,
+    rows_before=LONG,
+    rows_after=LONG,
 )
 
 
-def _open(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tuple[ParquetFolder, Warehouse]:
+def _open(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> tuple[ParquetFolder, Warehouse]:
     folder = ParquetFolder(spark, data_dir)
     path = warehouse_dir or scratch_folder(spark, "warehouse")
     return folder, Warehouse(spark, path, starting_targets=folder.target)
 
 
 def _stored_targets(job: Job, warehouse: Warehouse) -> DataFrame:
-    return stack_named("target_table", {name: warehouse.target(name).read() for name in job.targets})
+    return stack_named(
+        "target_table", {name: warehouse.target(name).read() for name in job.targets}
+    )
 
 
-def sync_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Sync customer links, billing customers and employees, add missing users, and return all four."""
+def sync_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Sync customer links, billing customers and employees, add missing users; return all four."""
     folder, warehouse = _open(spark, data_dir, warehouse_dir)
     run_job(jobs.CUSTOMERS, folder.table, warehouse)
     return _stored_targets(jobs.CUSTOMERS, warehouse).select(
@@ -71,12 +82,21 @@ _SURVEY_TARGET = sql.merged("tgt_survey", "first_survey_rows")
 SYNC_SURVEY_SQL = sql.over_views(f"SELECT * EXCLUDE (action) FROM ({_SURVEY_TARGET})")
 
 
-def sync_survey_strict(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sync_survey_strict(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sync every survey row under the strict rule, and report whether and why that is refused."""
     folder, warehouse = _open(spark, data_dir, warehouse_dir)
     (step,) = run_job(jobs.SURVEY_STRICT, folder.table, warehouse).steps
     counts = step.counts
-    line = (step.outcome, step.staged.rows, counts.conflict_keys, counts.conflict_rows, counts.rows_before, counts.rows_after)
+    line = (
+        step.outcome,
+        step.staged.rows,
+        counts.conflict_keys,
+        counts.conflict_rows,
+        counts.rows_before,
+        counts.rows_after,
+    )
     return report_frame(spark, [line], STRICT_SUMMARY)
 
 
@@ -90,7 +110,9 @@ FROM (SELECT count(*) AS n FROM survey SEMI JOIN tgt_survey USING (link_record_i
       GROUP BY link_record_id HAVING n > 1)""")
 
 
-def sync_corporate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sync_corporate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sync active companies and then their circuits to billing, and return both stored targets."""
     folder, warehouse = _open(spark, data_dir, warehouse_dir)
     run_job(jobs.CORPORATE, folder.table, warehouse)
@@ -107,7 +129,9 @@ _CORPORATE_TARGETS = sql.stored_together(
 SYNC_CORPORATE_SQL = sql.over_views(_CORPORATE_TARGETS)
 
 
-def sync_corporate_resume(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sync_corporate_resume(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Pause the corporate sync after the companies, finish it from storage, and count rows per key.
 
     Merging the companies twice would show here, as null and space-led codes would be doubled.
@@ -120,7 +144,9 @@ def sync_corporate_resume(spark: SparkSession, data_dir: str, warehouse_dir: str
         feed.target: reopened.target(feed.target).read().select(*feed.rule.keys).toDF("key_value")
         for feed in jobs.CORPORATE.feeds
     }
-    return stack_named("target_table", keys).groupBy("target_table", "key_value").agg(F.count("*").alias("row_count"))
+    return stack_named("target_table", keys).groupBy("target_table", "key_value").agg(
+        F.count("*").alias("row_count")
+    )
 
 
 SYNC_CORPORATE_RESUME_SQL = sql.over_views(f"""
@@ -129,7 +155,9 @@ SELECT target_table, if(target_table = 'tgt_company', company_id, circuit_id) AS
 FROM ({_CORPORATE_TARGETS}) GROUP BY ALL""")
 
 
-def service_cycle(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def service_cycle(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Run one cycle of the service, customers and then survey, and report on each target."""
     folder, warehouse = _open(spark, data_dir, warehouse_dir)
     return cycle_summary(run_cycle(folder.table, warehouse), warehouse)
@@ -159,20 +187,30 @@ SERVICE_CYCLE_SQL = sql.over_views(
 )
 
 
-def sync_last_good_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sync_last_good_snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sync billing once per past run. A run whose pull is missing merges the last staged one."""
     folder, warehouse = _open(spark, data_dir, warehouse_dir)
     return replay_pulls(folder.table("billing_customer"), warehouse)
 
 
-def sync_initial_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sync_initial_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fill the seven empty targets of a new installation, and report their rows and keys."""
     folder = ParquetFolder(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
     with warehouse.audit.batched():
-        map_concurrently(spark, lambda job: run_job(job, folder.table, warehouse, run_id="initial"), INITIAL_LOAD_JOBS)
+        map_concurrently(
+            spark,
+            lambda job: run_job(job, folder.table, warehouse, run_id="initial"),
+            INITIAL_LOAD_JOBS,
+        )
     steps = [step for job in INITIAL_LOAD_JOBS for step in job.steps]
-    summaries = {step.target: key_summary(warehouse.target(step.target).read(), step.rule) for step in steps}
+    summaries = {
+        step.target: key_summary(warehouse.target(step.target).read(), step.rule) for step in steps
+    }
     return stack_named("target_table", summaries)
 
 

@@ -28,6 +28,8 @@ def build_session(app_name: str = "mergeline", local_cores: int | None = None) -
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
+            # The default suits remote storage; it leaves a small local file to a single core.
+            .config("spark.sql.files.openCostInBytes", "512k")
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()

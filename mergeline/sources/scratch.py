@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """``rows``, and an observation whose ``rows`` entry tells their number once they are written."""
+    """``rows``, and an observation that counts them, as ``rows``, while they are written."""
     observation = Observation()
     return rows.observe(observation, F.count("*").alias("rows")), observation
 

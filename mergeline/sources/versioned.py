@@ -6,10 +6,10 @@ Spark has marked with ``_SUCCESS``. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from mergeline.session import report_frame
@@ -18,6 +18,7 @@ from mergeline.sources.files import OwnFolder, find
 # Enough for readers that are still busy with a version while later ones are written.
 KEEP_VERSIONS = 3
 
+_PART = "filed_under"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
 
 
@@ -42,6 +43,15 @@ class Version:
         return cls(int(number.removeprefix("v")), label, path)
 
 
+@dataclass(frozen=True, order=True)
+class Part:
+    """The rows of one version that share a ``value`` of the expression it was ``split_by``."""
+
+    value: int
+    version: Version
+    path: str
+
+
 class VersionedTable:
     """A table under ``path`` with a fixed schema.
 
@@ -67,7 +77,7 @@ class VersionedTable:
         self.schema = schema.toNullable()
         self._starting_rows = starting_rows
         self._keep = keep
-        self._written: list[OwnFolder] = []
+        self._written: dict[int, OwnFolder] = {}
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
@@ -81,6 +91,16 @@ class VersionedTable:
         """The newest complete version with this label."""
         return max((version for version in self.versions() if version.label == label), default=None)
 
+    def parts(self) -> list[Part]:
+        """The parts of all complete versions, by value and then age. No data is read for this."""
+        versions = {version.path: version for version in self.versions()}
+        parts = []
+        for path in find(self.spark, f"{self.path}/v[0-9]*/{_PART}=*"):
+            folder, _, value = path.rpartition(f"/{_PART}=")
+            if folder in versions:
+                parts.append(Part(int(value), versions[folder], path))
+        return sorted(parts)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.read_version(self.current())
@@ -91,33 +111,44 @@ class VersionedTable:
             return self.read_all([version])
         return self.read_all([]) if self._starting_rows is None else self._starting_rows
 
-    def read_all(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of several versions together, for a table whose writes add to each other."""
-        if not versions:
+    def read_all(self, pieces: Sequence[Version | Part]) -> DataFrame:
+        """Several versions or parts together, for a table whose writes add to each other."""
+        if not pieces:
             return report_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(self.schema).parquet(*(piece.path for piece in pieces))
+
+    def write(self, rows: DataFrame, label: str = "", split_by: Column | None = None) -> Version:
+        """Store ``rows`` as the next version, in the table's column order and types.
 
-    def write(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> Version:
-        """Store ``rows`` as the next version, in the table's column order and types."""
-        return self._write(rows.to(self.schema), label, partition_by)
+        With ``split_by``, an integer expression, each of its values can be read as a ``Part``.
+        """
+        rows = rows.to(self.schema)
+        if split_by is None:
+            return self._write(rows.write, label)
+        return self._write(rows.withColumn(_PART, split_by).write.partitionBy(_PART), label)
 
     def write_annotated(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Like ``write``, but store columns beyond the schema too and return all of it read back.
+        """Like ``write``, but also store columns beyond the schema, and return it all read back.
 
         Such notes, like the action that produced a row, are invisible to ``read``.
         """
         notes = [field for field in rows.schema if field.name not in self.schema.names]
         annotated = StructType([*self.schema, *notes])
-        version = self._write(rows.to(annotated), label, ())
+        version = self._write(rows.to(annotated).write, label)
         return self.spark.read.schema(annotated).parquet(version.path)
 
-    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> Version:
+    def retain(self, needed: Iterable[Version]) -> None:
+        """Remove the versions that this object wrote, except the ``needed`` ones."""
+        for number in self._written.keys() - {version.number for version in needed}:
+            self._written.pop(number).remove()
+
+    def _write(self, writer: DataFrameWriter, label: str) -> Version:
         taken = [Version.at(path).number for path in find(self.spark, f"{self.path}/v[0-9]*")]
-        name = f"v{max(taken, default=0) + 1:08d}_{check_label(label)}"
-        folder = OwnFolder(self.spark, f"{self.path}/{name}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").partitionBy(*partition_by).parquet(folder.path)
-        self._written.append(folder)
-        while self._keep is not None and len(self._written) > self._keep:
-            self._written.pop(0).remove()
-        return Version.at(folder.path)
+        number = max(taken, default=0) + 1
+        folder = OwnFolder(self.spark, f"{self.path}/v{number:08d}_{check_label(label)}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("append").parquet(folder.path)
+        self._written[number] = folder
+        if self._keep is not None and len(self._written) > self._keep:
+            self.retain(self.versions()[-self._keep :])
+        return Version(number, label, folder.path)

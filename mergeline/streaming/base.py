@@ -1,12 +1,30 @@
 """What all streaming jobs share: a folder, a checkpoint and two ways to run."""
 
 from abc import ABC, abstractmethod
+from dataclasses import astuple, dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mergeline.sources.scratch import scratch_scope
+from mergeline.sources.versioned import Version
+
+
+@dataclass(frozen=True)
+class Stamp:
+    """A few integers, the fields of a subclass, that are kept in a version's label.
+
+    They become visible in the same instant as the rows that they describe.
+    """
+
+    @classmethod
+    def of(cls, version: Version) -> Self:
+        return cls(*map(int, version.label.split("_")))
+
+    @property
+    def label(self) -> str:
+        return "_".join(map(str, astuple(self)))
 
 
 class StreamJob(ABC):

@@ -1,11 +1,11 @@
 """Streaming jobs that watch the run log, whose lines can come twice and days late."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeline.functions.dates import MICROS_PER_SECOND, micros_between
+from mergeline.functions.dates import MICROS_PER_SECOND, day_number, micros_between
 from mergeline.functions.messages import milestone_of
 from mergeline.operators.grouping import stack
 from mergeline.operators.joins import lookup_join
@@ -13,15 +13,18 @@ from mergeline.plans import run_log
 from mergeline.plans.service import CYCLE_SECONDS
 from mergeline.schemas import INSTANT, LONG, SOURCES, TEXT, schema_of
 from mergeline.sources.scratch import materialize
-from mergeline.sources.versioned import KEEP_VERSIONS, Version, VersionedTable
-from mergeline.streaming.base import StreamJob
+from mergeline.sources.versioned import KEEP_VERSIONS, Part, Version, VersionedTable
+from mergeline.streaming.base import Stamp, StreamJob
 
 _COUNTS = ("line_count", *run_log.HOURLY_COUNTS)
 HOURLY_COUNTS = schema_of(installation=TEXT, hour_start=INSTANT, **dict.fromkeys(_COUNTS, LONG))
-WATCHED_RUN = schema_of(start_line_id=LONG, installation=TEXT, job=TEXT, started_at=INSTANT, ended_at=INSTANT)
+WATCHED_RUN = schema_of(
+    start_line_id=LONG, installation=TEXT, job=TEXT, started_at=INSTANT, ended_at=INSTANT
+)
 
 
-class Span(NamedTuple):
+@dataclass(frozen=True)
+class Span(Stamp):
     """Labels an archived batch with its range of line ids and its newest time, in microseconds."""
 
     batch: int
@@ -29,14 +32,6 @@ class Span(NamedTuple):
     last_line: int
     newest: int
 
-    @classmethod
-    def of(cls, version: Version) -> "Span":
-        return cls(*map(int, version.label.split("_")))
-
-    @property
-    def label(self) -> str:
-        return "_".join(map(str, self))
-
 
 class LineArchive(VersionedTable):
     """Log lines seen so far, each stored once, by the batch that first brought it.
@@ -53,7 +48,9 @@ class LineArchive(VersionedTable):
         stored = self.current()
         if stored and Span.of(stored).batch == batch_id:
             return stored
-        bounds = batch.agg(F.min("line_id"), F.max("line_id"), F.max(F.unix_micros("logged_at"))).first()
+        bounds = batch.agg(
+            F.min("line_id"), F.max("line_id"), F.max(F.unix_micros("logged_at"))
+        ).first()
         if bounds[0] is None:
             return None
         span = Span(batch_id, *bounds)
@@ -68,23 +65,42 @@ class LineArchive(VersionedTable):
 
 
 class LogCounts(StreamJob):
-    """Hourly counts of lines, runs, failures, stale sources and load errors per installation."""
+    """Hourly counts of lines, runs, failures, stale sources and load errors per installation.
+
+    The counts are stored by day, and a batch rewrites only the days that it has new lines for.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.lines = LineArchive(spark, f"{self.path}/lines")
-        self.counts = VersionedTable(spark, f"{self.path}/counts", HOURLY_COUNTS, keep=KEEP_VERSIONS)
+        self.counts = VersionedTable(spark, f"{self.path}/counts", HOURLY_COUNTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self.lines.add(batch, batch_id)
         if unseen is None or self.counts.labelled(unseen.label):
             return
-        added = run_log.hourly_counts(self.lines.read_version(unseen))
-        sums = [F.sum(name).alias(name) for name in _COUNTS]
-        self.counts.write(stack([self.read(), added]).groupBy("installation", "hour_start").agg(*sums), unseen.label)
+        lines, stored = self.lines.read_version(unseen), self._newest_of_each_day()
+        if stored:
+            days = {day for (day,) in lines.select(day_number("logged_at")).distinct().collect()}
+            stored = [part for part in stored if part.value in days]
+        totals = (
+            stack([self.counts.read_all(stored), run_log.hourly_counts(lines)])
+            .groupBy("installation", "hour_start")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        )
+        self.counts.write(totals, unseen.label, split_by=day_number("hour_start"))
+        self.counts.retain(
+            [
+                *self.counts.versions()[-KEEP_VERSIONS:],
+                *(part.version for part in self._newest_of_each_day()),
+            ]
+        )
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read_all(self._newest_of_each_day())
+
+    def _newest_of_each_day(self) -> list[Part]:
+        return list({part.value: part for part in self.counts.parts()}.values())
 
 
 class OverdueRuns(StreamJob):
@@ -96,7 +112,7 @@ class OverdueRuns(StreamJob):
     withdraws an alert that a late line disproves.
     """
 
-    # The archived batches in which a running installation is sure to have started a run.
+    # A running installation will have started a run within this many archived batches.
     RECENT_BATCHES = 12
 
     def __init__(self, spark: SparkSession, path: str, limit_seconds: int = CYCLE_SECONDS):
@@ -108,7 +124,9 @@ class OverdueRuns(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.milestones.add(batch, batch_id, keep=milestone_of(F.col("message")).isNotNull())
+        unseen = self.milestones.add(
+            batch, batch_id, keep=milestone_of(F.col("message")).isNotNull()
+        )
         if unseen is None or self.watched.labelled(unseen.label):
             return
         now = max(Span.of(version).newest for version in self.milestones.versions())
@@ -133,8 +151,12 @@ class OverdueRuns(StreamJob):
         lines = lookup_join(self.milestones.since(earliest), points, ["installation"], "inner")
         affected = lines.where(F.col("line_id") >= F.col("restart_at")).drop("restart_at")
         watched = lookup_join(self.watched.read(), points, ["installation"])
-        unaffected = watched.where(F.isnull("restart_at") | (F.col("start_line_id") < F.col("restart_at")))
-        return stack(runs.select(*WATCHED_RUN.names) for runs in (unaffected, run_log.runs(affected)))
+        unaffected = watched.where(
+            F.isnull("restart_at") | (F.col("start_line_id") < F.col("restart_at"))
+        )
+        return stack(
+            runs.select(*WATCHED_RUN.names) for runs in (unaffected, run_log.runs(affected))
+        )
 
     def _restart_points(self, unseen: Version) -> DataFrame:
         """Per installation with unseen lines, a line before them at which no run is under way.
@@ -145,17 +167,25 @@ class OverdueRuns(StreamJob):
         first_unseen = F.min("line_id").alias("first_unseen")
         touched = self.milestones.read_version(unseen).groupBy("installation").agg(first_unseen)
         versions = self.milestones.versions()
-        before = [version for version in versions if Span.of(version).last_line < Span.of(unseen).first_line]
+        before = [
+            version
+            for version in versions
+            if Span.of(version).last_line < Span.of(unseen).first_line
+        ]
         old = set(before[: -self.RECENT_BATCHES])
         points = self._last_starts(touched, [version for version in versions if version not in old])
         if old and not points.where(F.isnull("last_start")).isEmpty():
             points = self._last_starts(touched, versions)
-        return points.select("installation", F.coalesce("last_start", "first_unseen").alias("restart_at"))
+        return points.select(
+            "installation", F.coalesce("last_start", "first_unseen").alias("restart_at")
+        )
 
     def _last_starts(self, touched: DataFrame, versions: list[Version]) -> DataFrame:
         starts = self.milestones.read_all(versions).where(F.col("message").startswith("start "))
         last_starts = (
-            lookup_join(starts.select("installation", "line_id"), touched, ["installation"], "inner")
+            lookup_join(
+                starts.select("installation", "line_id"), touched, ["installation"], "inner"
+            )
             .where(F.col("line_id") < F.col("first_unseen"))
             .groupBy("installation")
             .agg(F.max("line_id").alias("last_start"))

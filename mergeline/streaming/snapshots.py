@@ -9,7 +9,9 @@ again. Batch boundaries therefore never change the outcome.
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from typing import NamedTuple, Self
+from dataclasses import dataclass
+from itertools import groupby
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,39 +19,23 @@ from pyspark.sql.types import StructType
 
 from mergeline.operators.snapshots import SNAPSHOT, SnapshotSeries
 from mergeline.operators.upsert import MergeRule, upsert
-from mergeline.schemas import INT, schema_of
 from mergeline.session import report_frame
-from mergeline.sources.audit import ERROR, OK, AuditLog
-from mergeline.sources.files import find
-from mergeline.sources.versioned import Version, VersionedTable
-from mergeline.streaming.base import StreamJob
+from mergeline.sources.audit import AuditLog
+from mergeline.sources.versioned import Part, Version, VersionedTable
+from mergeline.streaming.base import Stamp, StreamJob
 
-_FILED_UNDER = "filed_under"
+# The results kept to go back to. Rows that are later still mean starting from the first snapshot.
+KEEP_RESULTS = 12
 
 
-class Mark(NamedTuple):
-    """Labels a result that covers snapshots ``first`` to ``last`` as they stood after ``batch``."""
+@dataclass(frozen=True)
+class Mark(Stamp):
+    """Labels a result that adds snapshots ``first`` to ``last`` as they stood after ``batch``."""
 
     first: int
     last: int
     batch: int
 
-    @classmethod
-    def of(cls, version: Version) -> "Mark":
-        return cls(*map(int, version.label.split("_")))
-
-    @property
-    def label(self) -> str:
-        return "_".join(map(str, self))
-
-
-class Delivery(NamedTuple):
-    """The rows that one batch brought for one snapshot."""
-
-    snapshot: int
-    batch: int
-    path: str
-
 
 class WholeSnapshotJob(StreamJob):
     """Keeps ``results`` current with the whole snapshots of a stream with the schema ``pulls``.
@@ -62,59 +48,43 @@ class WholeSnapshotJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, pulls: StructType, settle: int = 1):
         super().__init__(spark, path)
-        self.pulls = pulls
         self.settle = settle
-        self._inbox = VersionedTable(spark, f"{self.path}/inbox", schema_of(*pulls, **{_FILED_UNDER: INT}))
+        self.inbox = VersionedTable(spark, f"{self.path}/inbox", pulls)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._inbox.labelled(str(batch_id)):
-            filed = batch.withColumn(_FILED_UNDER, F.col(SNAPSHOT))
-            self._inbox.write(filed, str(batch_id), partition_by=[_FILED_UNDER])
+        if not self.inbox.labelled(str(batch_id)):
+            self.inbox.write(batch, str(batch_id), split_by=F.col(SNAPSHOT))
         self._advance(held_back=self.settle)
 
     def finish(self) -> Self:
-        """Apply the newest snapshots too. Call it with the stream stopped and all of them landed."""
+        """Apply the newest snapshots too. Call it with the stream stopped and all rows landed."""
         self._advance(held_back=0)
         return self
 
     @abstractmethod
-    def apply(self, base: DataFrame, deliveries: Sequence[Delivery], batch_id: int) -> None:
-        """Apply the snapshots made up of ``deliveries`` to ``base``, and write marked ``results``."""
-
-    def rows_of(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        return self.spark.read.schema(self.pulls).parquet(*(item.path for item in deliveries))
+    def apply(self, base: DataFrame, parts: Sequence[Part], batch_id: int) -> None:
+        """Apply the snapshots in these inbox ``parts`` to ``base``, writing marked ``results``."""
 
     def _advance(self, held_back: int) -> None:
-        deliveries = self._deliveries()
-        present = sorted({item.snapshot for item in deliveries})
+        batch_of = {part: int(part.version.label) for part in self.inbox.parts()}
+        present = sorted({part.value for part in batch_of})
         whole = present[: max(len(present) - held_back, 0)]
-        marks = {version: Mark.of(version) for version in self.results.versions()}
+        results = self.results.versions()
         # What was applied once stays applied, even if it is among the newest snapshots.
-        through = max([*whole, *(mark.last for mark in marks.values())], default=None)
+        through = max([*whole, *(Mark.of(result).last for result in results)], default=None)
         if through is None:
             return
 
-        def still_holds(mark: Mark) -> bool:
-            return not any(item.snapshot <= mark.last and item.batch > mark.batch for item in deliveries)
-
-        base = max((version for version, mark in marks.items() if still_holds(mark)), default=None)
-        pending = [
-            item
-            for item in deliveries
-            if item.snapshot <= through and (base is None or item.snapshot > marks[base].last)
-        ]
-        if pending:
-            self.apply(self.results.read_version(base), pending, max(item.batch for item in deliveries))
-
-    def _deliveries(self) -> list[Delivery]:
-        """All that the inbox holds, in snapshot order. Folder names tell it; no data is read."""
-        batches = {version.path: int(version.label) for version in self._inbox.versions()}
-        deliveries = []
-        for path in find(self.spark, f"{self._inbox.path}/*/{_FILED_UNDER}=*"):
-            version_path, _, snapshot = path.rpartition(f"/{_FILED_UNDER}=")
-            if version_path in batches:
-                deliveries.append(Delivery(int(snapshot), batches[version_path], path))
-        return sorted(deliveries)
+        def still_holds(result: Version) -> bool:
+            mark = Mark.of(result)
+            return all(
+                batch <= mark.batch for part, batch in batch_of.items() if part.value <= mark.last
+            )
+
+        base = max(filter(still_holds, results), default=None)
+        first_open = present[0] if base is None else Mark.of(base).last + 1
+        if pending := [part for part in batch_of if first_open <= part.value <= through]:
+            self.apply(self.results.read_version(base), pending, max(batch_of.values()))
 
 
 class SnapshotUpsert(WholeSnapshotJob):
@@ -135,24 +105,21 @@ class SnapshotUpsert(WholeSnapshotJob):
         super().__init__(spark, path, pulls, settle)
         self.rule = rule
         self.audit = AuditLog(spark, f"{self.path}/audit")
-        self.results = VersionedTable(spark, f"{self.path}/target", starting_rows.schema, starting_rows=starting_rows)
-
-    def apply(self, base: DataFrame, deliveries: Sequence[Delivery], batch_id: int) -> None:
+        self.results = VersionedTable(
+            spark,
+            f"{self.path}/target",
+            starting_rows.schema,
+            starting_rows=starting_rows,
+            keep=KEEP_RESULTS,
+        )
+
+    def apply(self, base: DataFrame, parts: Sequence[Part], batch_id: int) -> None:
         with self.audit.batched():
-            for number in sorted({item.snapshot for item in deliveries}):
-                snapshot = self.rows_of([item for item in deliveries if item.snapshot == number])
-                merged = upsert(base, snapshot, self.rule)
+            for number, snapshot in groupby(parts, key=lambda part: part.value):
+                merged = upsert(base, self.inbox.read_all(list(snapshot)), self.rule)
                 written = self.results.write(merged.rows, Mark(number, number, batch_id).label)
+                self.audit.record_merge(f"snapshot{number}", "stream", "target", merged.counts)
                 base = self.results.read_version(written)
-                step, status = ("refused", ERROR) if merged.counts.refused else ("merged", OK)
-                self.audit.record(
-                    f"snapshot{number}",
-                    "snapshot_upsert",
-                    step,
-                    status,
-                    rows=merged.counts.rows_after,
-                    message=str(merged.counts),
-                )
 
     def read(self) -> DataFrame:
         return self.results.read()
@@ -161,20 +128,33 @@ class SnapshotUpsert(WholeSnapshotJob):
 class ChangeFeed(WholeSnapshotJob):
     """An appended feed of the values that changed, and each key's last state to go on from."""
 
-    def __init__(self, spark: SparkSession, path: str, pulls: StructType, series: SnapshotSeries, settle: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        pulls: StructType,
+        series: SnapshotSeries,
+        settle: int = 1,
+    ):
         super().__init__(spark, path, pulls, settle)
         self.series = series
         no_states = series.keyed(report_frame(spark, [], pulls))
-        self.results = VersionedTable(spark, f"{self.path}/state", no_states.schema)
-        self.feed = VersionedTable(spark, f"{self.path}/feed", series.value_changes(no_states).schema)
-
-    def apply(self, base: DataFrame, deliveries: Sequence[Delivery], batch_id: int) -> None:
-        label = Mark(deliveries[0].snapshot, deliveries[-1].snapshot, batch_id).label
-        states = base.unionByName(self.series.states(self.rows_of(deliveries)))
+        self.results = VersionedTable(
+            spark, f"{self.path}/state", no_states.schema, keep=KEEP_RESULTS
+        )
+        self.feed = VersionedTable(
+            spark, f"{self.path}/feed", series.value_changes(no_states).schema
+        )
+
+    def apply(self, base: DataFrame, parts: Sequence[Part], batch_id: int) -> None:
+        label = Mark(parts[0].value, parts[-1].value, batch_id).label
+        states = base.unionByName(self.series.states(self.inbox.read_all(parts)))
         if not self.feed.labelled(label):
             self.feed.write(self.series.value_changes(states), label)
         newest = F.max(F.struct(SNAPSHOT, *self.series.values)).alias("newest")
-        self.results.write(states.groupBy(self.series.key).agg(newest).select(self.series.key, "newest.*"), label)
+        self.results.write(
+            states.groupBy(self.series.key).agg(newest).select(self.series.key, "newest.*"), label
+        )
 
     def read(self) -> DataFrame:
         """The feed. A part that was written again after late rows stands in for the earlier one."""

@@ -34,7 +34,13 @@ MONEY = [None, Decimal("0.00"), Decimal("-5.25"), Decimal("12.50"), Decimal("999
 MESSAGES = [
     *("start customers", "start survey", "done customers", "done survey") * 4,
     *("failed customers: no\nluck", "failed survey:", "failed survey: ", "failed survey: a: b") * 2,
-    *("boot service", "stale billing_customer", "stale ", "load_error survey: full", "staged survey: 7"),
+    *(
+        "boot service",
+        "stale billing_customer",
+        "stale ",
+        "load_error survey: full",
+        "staged survey: 7",
+    ),
     *(None, "", "start customers\n", "start other", "Done survey", "failed survey", "done survey "),
     *("pulled survey: 12345678901", "pulled survey: ১২", "pulled Survey: 1", "pulled survey: 5\n"),
 ]
@@ -95,7 +101,12 @@ def awkward_tables(seed: int = 7, conflicts: Collection[str] = ()) -> dict[str,
             if number == KEYS - 1 or chance.random() < 0.5
         ],
         "erp_equipment": [
-            (some_key(), pick([None, "i1", "I1 ", "i2"]), pick([None, -3, 0, 2**31 - 1]), pick([None, 1, 2]))
+            (
+                some_key(),
+                pick([None, "i1", "I1 ", "i2"]),
+                pick([None, -3, 0, 2**31 - 1]),
+                pick([None, 1, 2]),
+            )
             for _ in range(90)
         ],
         "erp_employee": [
@@ -105,7 +116,13 @@ def awkward_tables(seed: int = 7, conflicts: Collection[str] = ()) -> dict[str,
         "erp_location": [(0, None), (1, " Depot")],
         "erp_designation": [(0, "Fitter"), (1, "")],
         "erp_client": [
-            (client_codes[number], *texts(2), pick(PHONES), pick(EMAILS), usually(number, 1, 0, 2, None))
+            (
+                client_codes[number],
+                *texts(2),
+                pick(PHONES),
+                pick(EMAILS),
+                usually(number, 1, 0, 2, None),
+            )
             for number in numbers
         ],
         "erp_client_service": [
@@ -113,7 +130,12 @@ def awkward_tables(seed: int = 7, conflicts: Collection[str] = ()) -> dict[str,
             for number in numbers
         ],
         "billing_customer": [
-            (code("É", number), pick(["n", "n", None]), pick(["", "", None]), pick(PHONES[number:][:2]))
+            (
+                code("É", number),
+                pick(["n", "n", None]),
+                pick(["", "", None]),
+                pick(PHONES[number:][:2]),
+            )
             + (EMAILS[number], pick([False, False, True, None]), snapshot)
             + (START + timedelta(minutes=5 * snapshot + pick([0, 0, 1, 5, 12])),)
             for snapshot in (2, 3, 5, 6)
@@ -142,10 +164,17 @@ def awkward_tables(seed: int = 7, conflicts: Collection[str] = ()) -> dict[str,
             for number in [*held("tgt_survey"), None]
         ],
         "tgt_company": [
-            (code("K", number), *texts(4), pick([None, 0, 1]), pick(TEXTS)) for number in held("tgt_company")
+            (
+                code("K", number),
+                *texts(4),
+                pick([None, 0, 1]),
+                pick(TEXTS),
+            ) for number in held("tgt_company")
         ]
         + [(None, "twin", None, "", None, 1, None)] * 2,
-        "tgt_circuit": [(pick(TEXTS), code("X", number), *texts(3)) for number in held("tgt_circuit")],
+        "tgt_circuit": [
+            (pick(TEXTS), code("X", number), *texts(3)) for number in held("tgt_circuit")
+        ],
         "tgt_user": [
             (number, pick(TEXTS), pick(EMAILS[:6]), pick(TEXTS))
             for number in [*range(0, KEYS, 3), 3, None, 111, KEYS + 6]
@@ -154,7 +183,7 @@ def awkward_tables(seed: int = 7, conflicts: Collection[str] = ()) -> dict[str,
 
 
 def awkward_log(chance: random.Random, lines: int = 500) -> list[tuple]:
-    """A log of deliberately garbled, repeated and out-of-time lines. One installation writes most."""
+    """Deliberately garbled, repeated and out-of-time lines, most of them of one installation."""
     log, line_id = [], 0
     for index in range(lines):
         line_id += chance.choice([1, 1, 2, 10**12])

@@ -60,7 +60,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, and few rows make a key hot."""
+    """Treat small tables like large ones: nothing is broadcast, and few rows make a key hot."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -15,7 +15,9 @@ from mergeline.session import report_frame
 
 
 def frame(spark, rows, schema) -> DataFrame:
-    return report_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return report_frame(
+        spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    )
 
 
 def bag(rows) -> Counter:

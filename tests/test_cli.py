@@ -43,14 +43,19 @@ def test_a_refusal_shows_in_the_exit_status(tmp_path, settings, capsys):
     assert "tgt_company: refused" in printed and "tgt_circuit: skipped" in printed
 
 
-def test_the_service_syncs_from_a_database_and_leaves_no_scratch(spark, awkward_dir, settings, monkeypatch):
+def test_the_service_syncs_from_a_database_and_leaves_no_scratch(
+    spark, awkward_dir, settings, monkeypatch
+):
     folder = ParquetFolder(spark, awkward_dir)
     database = Database(spark, f"jdbc:derby:memory:test{uuid4().hex};create=true")
     master = folder.table("billing_customer").where("snapshot_no = 6")
     database.append(master.toDF(*"abcdefgh"), "master")
     path = settings(f"""starting_targets = "{awkward_dir}"
         databases.billing.url = "{database.url}"
-        sources.billing_customer = {{ database = "billing", table = "master", columns = {list("abcdef")} }}""")
+        [sources.billing_customer]
+        database = "billing"
+        table = "master"
+        columns = {list("abcdef")}""")
     monkeypatch.setattr("mergeline.sources.files.OwnFolder.remove_on_exit", pytest.fail)
     assert cli.main(["serve", path, "--jobs", "billing", "--cycles", "1"]) == 0
     target = Installation.from_file(spark, path).warehouse.target("tgt_billing_customer")

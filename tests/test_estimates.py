@@ -20,7 +20,9 @@ def crowded_dir(tmp_path_factory):
     chance.shuffle(links)
     tables = {
         "erp_equipment": [(link, None, None, None) for link in links],
-        "erp_link_site": [(link, 1, "x" * int(chance.expovariate(0.02)), None, None) for link in links],
+        "erp_link_site": [
+            (link, 1, "x" * int(chance.expovariate(0.02)), None, None) for link in links
+        ],
         "tgt_survey": [(None, None, link, *[None] * 7) for link in range(0, 190_000, 2)],
     }
     return write_tables(tmp_path_factory.mktemp("crowded"), tables)
@@ -49,14 +51,18 @@ def test_distinct_keys_are_within_five_percent(spark, data_dir):
 def test_length_percentiles_have_nearly_the_right_rank(spark, data_dir):
     rows = estimates.approx_text_lengths(spark, data_dir).collect()
     assert len(rows) == len(estimates.LONG_TEXTS) * len(estimates.PERMILLES)
-    all_lengths = {column: sorted(map(len, values_of(data_dir, column))) for column in {row[0] for row in rows}}
+    all_lengths = {
+        column: sorted(map(len, values_of(data_dir, column))) for column in {row[0] for row in rows}
+    }
     for column, permille, count, length in rows:
         lengths = all_lengths[column]
         assert count == len(lengths)
         assert length in (lengths or [None])
         if lengths:
             rank, slack = permille / 1000 * count, 0.0005 * count + 1
-            assert bisect_left(lengths, length) + 1 - slack <= rank <= bisect_right(lengths, length) + slack
+            assert bisect_left(lengths, length) + 1 - slack <= rank <= bisect_right(
+                lengths, length
+            ) + slack
 
 
 def test_hot_keys_include_all_from_two_percent_and_none_below_one(spark, data_dir):
@@ -66,7 +72,9 @@ def test_hot_keys_include_all_from_two_percent_and_none_below_one(spark, data_di
         percent = exact.total() / 100
         reported = {key: count for name, key, count in rows if name == column}
         assert {key for key, count in exact.items() if count >= 2 * percent} <= set(reported)
-        assert all(exact[key] >= percent >= abs(count - exact[key]) for key, count in reported.items())
+        assert all(
+            exact[key] >= percent >= abs(count - exact[key]) for key, count in reported.items()
+        )
 
 
 def test_a_loaded_link_is_never_called_new_and_a_new_one_rarely_loaded(spark, data_dir):

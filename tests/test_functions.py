@@ -25,7 +25,9 @@ def test_date_labels_are_utc_and_cut_to_tenths(spark, zone):
     }
     with configured(spark, {"spark.sql.session.timeZone": zone}):
         instants = frame(spark, [(instant,) for instant in expected], "at timestamp")
-        labels = instants.select(dates.year_label("at"), dates.day_label("at"), dates.time_label("at"))
+        labels = instants.select(
+            dates.year_label("at"), dates.day_label("at"), dates.time_label("at")
+        )
         assert labels.collect() == list(expected.values())
         hours = instants.select(F.unix_seconds(dates.hour_start("at"))).collect()
     assert hours == [(instant.timestamp() // 3600 * 3600,) for instant in expected]
@@ -41,7 +43,10 @@ def test_labels_are_null_if_a_piece_is_but_not_if_it_is_empty(spark):
     ("function", "expected"),
     [
         # Made-up contact details.
-        (text.email_key, {" A@X.example ": "a@x.example", "\ta@x": "\ta@x", "n/a": None, None: None}),
+        (
+            text.email_key,
+            {" A@X.example ": "a@x.example", "\ta@x": "\ta@x", "n/a": None, None: None},
+        ),
         (text.phone_key, {"+99 (0) 12-34": "9901234", "123456": None, "১২৩৪৫৬৭": None}),
         (text.name_key, {" \tZünd & Co. ": "zündco", "গেট": "গেট", "n/a": None}),
     ],
@@ -52,7 +57,9 @@ def test_contact_keys(spark, function, expected):
 
 def test_milestones_must_be_exact(spark):
     expected = {"start survey": "start", "done customers": "done", "failed survey:": "failed"}
-    expected |= dict.fromkeys(["start survey\n", "done other", "failed survey", "Failed survey: x", None])
+    expected |= dict.fromkeys(
+        ["start survey\n", "done other", "failed survey", "Failed survey: x", None]
+    )
     assert applied(spark, messages.milestone_of, expected) == expected
 
 
@@ -63,9 +70,20 @@ def test_a_message_must_fit_its_form_from_end_to_end(spark):
         "failed survey: ": ("failed", "survey", None, ""),
         "load_error survey: a: b\nc": ("load_error", "survey", None, "a: b\nc"),
     }
-    for message in ["boot service\n", "staged survey: 12345678901", "failed survey:", "done", "", None]:
+    for message in [
+        "boot service\n",
+        "staged survey: 12345678901",
+        "failed survey:",
+        "done",
+        "",
+        None,
+    ]:
         expected[message] = ("other", None, None, message)
     now = datetime.now(UTC)
-    log = frame(spark, [(index, "a", now, message) for index, message in enumerate(expected)], SOURCES["sync_log"])
+    log = frame(
+        spark,
+        [(index, "a", now, message) for index, message in enumerate(expected)],
+        SOURCES["sync_log"],
+    )
     parsed = parsed_lines(log).orderBy("line_id").select("event", "subject", "row_count", "detail")
     assert parsed.collect() == list(expected.values())

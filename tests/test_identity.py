@@ -37,12 +37,18 @@ def flood_fill(neighbours: dict) -> list[set]:
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
-    edges = [(node, node + 1) for node in range(400)] + [(1_000, 1_000 + leaf) for leaf in range(300)]
+    edges = [(node, node + 1) for node in range(400)] + [
+        (1_000, 1_000 + leaf) for leaf in range(300)
+    ]
     edges += [(2_001, 2_000), (2_000, 2_001), (3_000, 3_000), (4_000, None)]
     found = defaultdict(set)
     for node, component in connected_components(frame(spark, edges, "a int, b int")).collect():
         found[component].add(node)
-    assert sorted(found.values(), key=min) == [set(range(401)), set(range(1_000, 1_300)), {2_000, 2_001}]
+    assert sorted(found.values(), key=min) == [
+        set(range(401)),
+        set(range(1_000, 1_300)),
+        {2_000, 2_001},
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -59,7 +65,9 @@ def test_parties_equal_a_flood_fill(spark, request, tables):
             neighbours[member].update(contacts)
             for contact in contacts:
                 neighbours[contact].add(member)
-    parties = [[node for node in nodes if isinstance(node, str)] for nodes in flood_fill(neighbours)]
+    parties = [
+        [node for node in nodes if isinstance(node, str)] for nodes in flood_fill(neighbours)
+    ]
     expected = [(member, min(party), len(party)) for party in parties for member in party]
     assert bag(customer_identity_clusters(spark, data_dir)) == bag(expected)
 
@@ -70,11 +78,18 @@ def test_counting_by_class_equals_listing_every_pair(spark, tmp_path, crowd_size
 
     def contact_details():
         phone, email = (int(chance.paretovariate(0.6)) for _ in range(2))
-        return chance.choice([f"99000{phone:03d}"] * 4 + [None]), chance.choice([f"{email}@x.example"] * 4 + ["n/a"])
+        return chance.choice([f"99000{phone:03d}"] * 4 + [None]), chance.choice(
+            [f"{email}@x.example"] * 4 + ["n/a"]
+        )
 
     tables = {
-        "erp_client": [(f"K{chance.randrange(40)}", None, None, *contact_details(), 1) for _ in range(80)],
-        "billing_customer": [(f"B{chance.randrange(60)}", None, None, *contact_details(), None, 1, START) for _ in range(110)],
+        "erp_client": [
+            (f"K{chance.randrange(40)}", None, None, *contact_details(), 1) for _ in range(80)
+        ],
+        "billing_customer": [
+            (f"B{chance.randrange(60)}", None, None, *contact_details(), None, 1, START)
+            for _ in range(110)
+        ],
     }
     data_dir = write_tables(tmp_path, tables)
     clients, pulls = ParquetFolder(spark, data_dir).tables(*tables)
@@ -89,7 +104,9 @@ def test_a_number_that_everyone_shares_is_counted_without_ten_billion_pairs(spar
         F.concat("id", F.lit("@x.example")).alias("email"),
     )
     counts = identity.shared_contact_counts(everyone, everyone)
-    summary = counts.groupBy("email_matches", "phone_matches", "any_matches", F.col("best_account") == F.col("client_id"))
+    summary = counts.groupBy(
+        "email_matches", "phone_matches", "any_matches", F.col("best_account") == F.col("client_id")
+    )
     assert summary.count().collect() == [(1, 100_000, 100_000, True, 100_000)]
 
 
@@ -98,7 +115,9 @@ def test_one_typo_is_found_anywhere_in_a_text_of_any_length(spark):
     original = "".join(chance.choices(string.ascii_lowercase, k=20_000))
     near, far = [], [original, "X" + original[1:-1] + "X"]
     for at in (0, 126, 127, 128, 129, 256, 19_998):
-        before, this, following, after = original[:at], original[at], original[at + 1], original[at + 2 :]
+        before, this, following, after = original[:at], original[at], original[at + 1], original[
+            at + 2 :
+        ]
         edits = (following, "X" + following, "X" + this + following, following + this, this)
         near += [before + edit + after for edit in edits if edit != this + following]
     texts = frame(spark, [(text,) for text in near + far], "name string")
@@ -126,7 +145,10 @@ def population(spark, seed: int, size: int = 600):
 
     known = [details() for _ in range(size)]
     known[-1] = ("Dealer Ltd", DEALER_PHONE, None)
-    clients = [(f"K{index}", name, None, phone, email, 1) for index, (name, phone, email) in enumerate(known)]
+    clients = [
+        (f"K{index}", name, None, phone, email, 1)
+        for index, (name, phone, email) in enumerate(known)
+    ]
     accounts, truth = [], {}
     for index in range(size):
         name, phone, email = details()
@@ -141,7 +163,9 @@ def population(spark, seed: int, size: int = 600):
         elif index % 10 == 1:
             name = chance.choice(known)[0]
         accounts.append((f"B{index}", name, None, phone, email, None))
-    return frame(spark, clients, SOURCES["erp_client"]), frame(spark, accounts, BILLING_CUSTOMER), truth
+    return frame(spark, clients, SOURCES["erp_client"]), frame(
+        spark, accounts, BILLING_CUSTOMER
+    ), truth
 
 
 def test_a_model_learnt_on_one_population_is_accurate_on_another(spark):

@@ -44,11 +44,15 @@ def with_table_down(read, broken: str):
 
 
 def billing_master(spark, *codes):
-    return lambda name: frame(spark, [(code, None, None, None, None, None) for code in codes], BILLING_CUSTOMER)
+    return lambda name: frame(
+        spark, [(code, None, None, None, None, None) for code in codes], BILLING_CUSTOMER
+    )
 
 
 def audit_trail(warehouse, *columns):
-    return [tuple(row) for row in warehouse.audit.read().orderBy("logged_at").select(*columns).collect()]
+    return [
+        tuple(row) for row in warehouse.audit.read().orderBy("logged_at").select(*columns).collect()
+    ]
 
 
 def stored(warehouse, job):
@@ -70,15 +74,21 @@ def test_a_run_audits_its_steps_and_counts(spark, tmp_path):
 def test_an_optional_source_that_is_down_is_merged_from_its_last_snapshot(spark, tmp_path, fails):
     def lazily_failing(name):
         code = F.raise_error("no route to host").cast("string").alias("customer_id")
-        return billing_master(spark)(name).unionByName(spark.range(1).select(code), allowMissingColumns=True)
+        return billing_master(spark)(name).unionByName(
+            spark.range(1).select(code), allowMissingColumns=True
+        )
 
     run_job(jobs.BILLING, billing_master(spark, "a", None), Warehouse(spark, str(tmp_path)))
     warehouse = Warehouse(spark, str(tmp_path))
-    down = with_table_down(None, "billing_customer") if fails == "when connecting" else lazily_failing
+    down = with_table_down(
+        None, "billing_customer"
+    ) if fails == "when connecting" else lazily_failing
     (step,) = run_job(jobs.BILLING, down, warehouse).steps
     assert step.staged.stale
     assert (step.counts.updated_rows, step.counts.inserted_rows) == (1, 1)
-    (cause,) = [message for name, message in audit_trail(warehouse, "step", "message") if name == "stale"]
+    (cause,) = [
+        message for name, message in audit_trail(warehouse, "step", "message") if name == "stale"
+    ]
     assert "no route to host" in cause
 
 
@@ -91,7 +101,9 @@ def test_an_empty_pull_clears_staging_but_not_the_target(spark, tmp_path):
 
 
 def test_a_source_that_was_never_up_merges_nothing(spark, tmp_path):
-    (step,) = run_job(jobs.BILLING, with_table_down(None, "billing_customer"), Warehouse(spark, str(tmp_path))).steps
+    (step,) = run_job(
+        jobs.BILLING, with_table_down(None, "billing_customer"), Warehouse(spark, str(tmp_path))
+    ).steps
     assert step.staged.stale and step.counts.rows_after == 0
 
 
@@ -100,7 +112,9 @@ def test_a_failed_load_stops_the_job_before_any_target_changes(folder, reopen):
     with pytest.raises(JobFailed, match="no route to host"):
         run_job(jobs.CORPORATE, with_table_down(folder.table, "erp_client_service"), warehouse)
     assert warehouse.target("tgt_company").versions() == []
-    assert {("load_error", "error"), ("failed", "error")} <= set(audit_trail(warehouse, "step", "status"))
+    assert {("load_error", "error"), ("failed", "error")} <= set(
+        audit_trail(warehouse, "step", "status")
+    )
 
 
 def test_a_failed_job_does_not_end_the_cycle(folder, reopen):
@@ -121,7 +135,9 @@ def test_a_paused_run_is_finished_from_storage_alone_and_only_once(folder, reope
     assert [step for _, step in trail if step in ("paused", "done")] == ["paused", "done", "done"]
 
 
-def test_a_crash_just_after_a_target_is_written_does_not_repeat_its_merge(spark, folder, reopen, tmp_path):
+def test_a_crash_just_after_a_target_is_written_does_not_repeat_its_merge(
+    spark, folder, reopen, tmp_path
+):
     crashing = reopen()
     save = crashing.save_progress
 
@@ -154,20 +170,26 @@ def test_the_caller_can_supply_a_follow_up_with_a_target_of_its_own(spark, tmp_p
         rule=MergeRule(["login"]),
     )
     job = Job("portal", (feeds.BILLING_CUSTOMERS, follow_up))
-    run_job(job, billing_master(spark, "a"), Warehouse(spark, str(tmp_path), targets={"logins": logins}))
+    run_job(
+        job, billing_master(spark, "a"), Warehouse(spark, str(tmp_path), targets={"logins": logins})
+    )
     assert bag(logins.read()) == bag([("A",)])
 
 
 def test_cycles_repeat_after_a_pause_until_stopped(spark, tmp_path):
     warehouse, stop, sizes = Warehouse(spark, str(tmp_path)), Event(), []
-    for (report,) in repeat_cycles(billing_master(spark, None), warehouse, [jobs.BILLING], pause_seconds=1, stop=stop):
+    for (report,) in repeat_cycles(
+        billing_master(spark, None), warehouse, [jobs.BILLING], pause_seconds=1, stop=stop
+    ):
         sizes.append(report.steps[0].counts.rows_after)
         if len(sizes) == 2:
             stop.set()
             stopped_at = time.monotonic()
     assert time.monotonic() - stopped_at < 1
     assert sizes == [1, 2]
-    _, first_end, second_start, _ = [at for step, at in audit_trail(warehouse, "step", "logged_at") if step in ("start", "done")]
+    _, first_end, second_start, _ = [
+        at for step, at in audit_trail(warehouse, "step", "logged_at") if step in ("start", "done")
+    ]
     assert (second_start - first_end).total_seconds() >= 1
 
 
@@ -183,6 +205,17 @@ def test_replaying_pulls_equals_merging_them_by_hand(spark, request, tables):
         merged = plain_merge(target, pulls[used])
         target, updated, inserted = merged or (target, 0, 0)
         outcome = "merged" if merged else "refused"
-        expected.append((run_no, used, used != run_no, outcome, len(pulls[used]), updated, inserted, len(target)))
+        expected.append(
+            (
+                run_no,
+                used,
+                used != run_no,
+                outcome,
+                len(pulls[used]),
+                updated,
+                inserted,
+                len(target),
+            )
+        )
     assert any(stale for _, _, stale, *_ in expected)
     assert bag(syncs.sync_last_good_snapshot(spark, data_dir)) == bag(expected)

@@ -29,8 +29,12 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one(spark, as_if_large, how,
         rows = [(key, 1, index % 5) for key, size in sizes.items() for index in range(size)]
         return frame(spark, rows + [("both", None, 0)], f"k string, part int, {value} int")
 
-    left = side("x", {"both": 14, "left": 14, "right": 2, "only left": 14, None: 14, "a": 1, "b": 1})
-    right = side("y", {"both": 14, "left": 2, "right": 14, "only right": 14, None: 14, "b": 1, "c": 1})
+    left = side(
+        "x", {"both": 14, "left": 14, "right": 2, "only left": 14, None: 14, "a": 1, "b": 1}
+    )
+    right = side(
+        "y", {"both": 14, "left": 2, "right": 14, "only right": 14, None: 14, "b": 1, "c": 1}
+    )
     joined = balanced_join(left, right, on, how)
     assert "_left_piece" in plan_of(joined) and "_right_piece" in plan_of(joined)
     assert joined.columns == left.join(right, on, how).columns
@@ -63,5 +67,7 @@ def test_a_table_is_broadcast_only_within_the_sessions_size_limit(spark):
 def test_matches_never_repeat_a_row(spark):
     rows = frame(spark, [(1,), (1,), (2,), (None,)], "k int")
     other = frame(spark, [(1,), (1,), (None,)], "k int")
-    assert bag(mark_matches(rows, other, ["k"], "known")) == bag([(1, True), (1, True), (2, False), (None, False)])
+    assert bag(mark_matches(rows, other, ["k"], "known")) == bag(
+        [(1, True), (1, True), (2, False), (None, False)]
+    )
     assert bag(without_matches(rows, other, ["k"])) == bag([(2,), (None,)])

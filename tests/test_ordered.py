@@ -38,11 +38,17 @@ def test_earlier_max_crosses_blocks(series, as_if_large):
 
 @pytest.mark.parametrize("count", [1, 5, 20])
 def test_preceding_values_cross_several_blocks(series, as_if_large, count):
-    blocked = with_preceding(with_blocks(series, ["g"], F.col("at")), ["g"], "at", "v", count, "before")
+    blocked = with_preceding(
+        with_blocks(series, ["g"], F.col("at")), ["g"], "at", "v", count, "before"
+    )
     expected = F.collect_list("v").over(whole_groups().rowsBetween(-count, -1))
-    assert dict(blocked.select("at", "before").collect()) == dict(series.select("at", expected).collect())
+    assert dict(blocked.select("at", "before").collect()) == dict(
+        series.select("at", expected).collect()
+    )
 
 
 def test_without_a_hot_group_a_plain_window_remains(series):
-    plan = plan_of(with_earlier_max(with_blocks(series, ["g"], F.col("at")), ["g"], "at", last=F.col("v")))
+    plan = plan_of(
+        with_earlier_max(with_blocks(series, ["g"], F.col("at")), ["g"], "at", last=F.col("v"))
+    )
     assert "Join" not in plan and "Aggregate" not in plan

@@ -23,7 +23,10 @@ def test_fingerprints_agree_with_comparing_the_rows_themselves(spark, request, t
         pulled[loose(row["customer_id"])][tuple(row.values())] += 1
     for *row, _ in table_rows(data_dir, "tgt_customer_link"):
         stored[loose(row[2])][tuple(row)] += 1
-    expected = [(key, pulled[key].total(), stored[key].total(), pulled[key] == stored[key]) for key in {*pulled, *stored}]
+    expected = [
+        (key, pulled[key].total(), stored[key].total(), pulled[key] == stored[key])
+        for key in {*pulled, *stored}
+    ]
     result = reconcile_fingerprints(spark, data_dir).collect()
     assert bag(row[:4] for row in result) == bag(expected)
     assert all(row.in_sync == (row.source_print == row.target_print) for row in result)
@@ -41,34 +44,73 @@ def test_fingerprints_ignore_order_and_nothing_else(spark):
         "swapped between rows": ([("a", "b"), ("c", "d")], [("a", "d"), ("c", "b")]),
     }
     source, target = (
-        frame(spark, [(name, *row) for name, sides in cases.items() for row in sides[side]], ROW) for side in (0, 1)
+        frame(
+            spark, [(name, *row) for name, sides in cases.items() for row in sides[side]], ROW
+        ) for side in (0, 1)
     )
-    assert [row.k for row in fingerprints(target, source, F.col("k"), ["x", "y"]).where("in_sync").collect()] == ["reordered"]
+    assert [
+        row.k
+        for row in fingerprints(target, source, F.col("k"), ["x", "y"]).where("in_sync").collect()
+    ] == ["reordered"]
 
 
 def test_a_key_is_equal_if_both_sides_have_the_same_set_of_rows(spark):
-    source = [("same", "a", None), ("SAME ", "a", None), ("more", "a", ""), ("more", "b", ""), ("moved", "a", None)]
-    target = [("same", "a", None), ("more", "a", ""), ("moved", None, "a"), ("extra", "", ""), (None, "", "")]
-    counts = key_agreement(frame(spark, target, ROW), frame(spark, [*source, ("missing", "", "")], ROW), BY_K)
+    source = [
+        ("same", "a", None),
+        ("SAME ", "a", None),
+        ("more", "a", ""),
+        ("more", "b", ""),
+        ("moved", "a", None),
+    ]
+    target = [
+        ("same", "a", None),
+        ("more", "a", ""),
+        ("moved", None, "a"),
+        ("extra", "", ""),
+        (None, "", ""),
+    ]
+    counts = key_agreement(
+        frame(spark, target, ROW), frame(spark, [*source, ("missing", "", "")], ROW), BY_K
+    )
     assert counts.collect() == [(1, 2, 1, 1, 0, 1)]
 
 
 def test_merging_only_the_change_set_gives_the_same_target(spark):
-    target = frame(spark, [("same", "a", None), ("twins", "a", ""), ("twins", "b", ""), ("case", "a", "")], ROW)
-    source = frame(spark, [("same", "a", None), ("twins", "a", ""), ("CASE", "a", ""), (None, None, None)], ROW)
+    target = frame(
+        spark, [("same", "a", None), ("twins", "a", ""), ("twins", "b", ""), ("case", "a", "")], ROW
+    )
+    source = frame(
+        spark, [("same", "a", None), ("twins", "a", ""), ("CASE", "a", ""), (None, None, None)], ROW
+    )
     changes = change_set(target, source, BY_K)
-    assert bag(changes.select("k", "action", "target_rows")) == bag([("twins", "update", 2), ("CASE", "update", 1), (None, "insert", 0)])
+    assert bag(changes.select("k", "action", "target_rows")) == bag(
+        [("twins", "update", 2), ("CASE", "update", 1), (None, "insert", 0)]
+    )
     whole, reduced = (upsert(target, rows, BY_K).rows.drop("action") for rows in (source, changes))
     assert bag(reduced) == bag(whole)
 
 
 def test_column_changes_count_ten_billion_pairs_without_forming_them(spark):
     rows = spark.range(100_000).select(F.lit("hot").alias("k"), F.col("id").alias("x"))
-    assert bag(column_changes(rows, rows, BY_K)) == bag([("k", 10**10, 0, 0, 0), ("x", 10**5, 0, 0, 10**10 - 10**5)])
+    assert bag(column_changes(rows, rows, BY_K)) == bag(
+        [("k", 10**10, 0, 0, 0), ("x", 10**5, 0, 0, 10**10 - 10**5)]
+    )
 
 
 def test_a_second_repair_removes_nothing(spark):
-    target = frame(spark, [("a", None, "1"), ("A ", "note", "2"), (None, "", "3"), (None, "", "3"), (None, None, "3")], ROW)
+    target = frame(
+        spark,
+        [
+            ("a", None, "1"),
+            ("A ", "note", "2"),
+            (None, "", "3"),
+            (None, "", "3"),
+            (None, None, "3"),
+        ],
+        ROW,
+    )
     once = deduplicated(target, BY_K, ["x"])
     assert bag(once) == bag([("A ", "note", "2", 2), (None, "", "3", 2), (None, None, "3", 1)])
-    assert bag(deduplicated(once.drop("copies"), BY_K, ["x"])) == bag(once.withColumn("copies", F.lit(1)))
+    assert bag(deduplicated(once.drop("copies"), BY_K, ["x"])) == bag(
+        once.withColumn("copies", F.lit(1))
+    )
