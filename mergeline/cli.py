@@ -110,5 +110,5 @@ def _show(reports: Sequence[JobReport]) -> int:
         for step in report.steps:
             print(f"  {step.target}: {step.counts or step.outcome}")
         if report.error:
-            print(f"  failed: {report.error}")
+            print(f"  {report.error}")
     return 0 if all(report.succeeded for report in reports) else 1

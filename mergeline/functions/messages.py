@@ -16,14 +16,12 @@ _WELL_FORMED = (
     rf"|(?:{'|'.join(_COUNT_EVENTS)}) {_NAME}: {_ROWS}\z"
     rf"|(?:{'|'.join(_ERROR_EVENTS)}) {_NAME}: )"
 )
-_PULL = rf"\Apulled {_NAME}: {_ROWS}\z"
 
 
 def event_of(message: Column) -> Column:
     """The EVENT of a well-formed message, and ``other`` for any other or null message."""
-    return F.when(
-        message.rlike(_WELL_FORMED), F.substring_index(message, " ", 1)
-    ).otherwise("other")
+    first_word = F.substring_index(message, " ", 1)
+    return F.when(message.rlike(_WELL_FORMED), first_word).otherwise("other")
 
 
 def subject_of(message: Column) -> Column:
@@ -41,9 +39,10 @@ def event_fields(message: Column, event: Column) -> dict[str, Column]:
     }
 
 
-def pulled_rows(message: Column) -> Column:
-    """ROWS of a ``pulled NAME: ROWS`` message, otherwise null."""
-    return F.when(message.rlike(_PULL), F.substring_index(message, " ", -1).try_cast("long"))
+def logged_rows(message: Column, event: str) -> Column:
+    """ROWS of an ``EVENT NAME: ROWS`` message for this event, otherwise null."""
+    fits = message.rlike(rf"\A{event} {_NAME}: {_ROWS}\z")
+    return F.when(fits, F.substring_index(message, " ", -1).try_cast("long"))
 
 
 def is_warning(message: Column) -> Column:

@@ -24,12 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         choice, _ = materialize(_choose(edges, seed=len(choices)), "contraction")
         choices.append(choice)
-        contracted = _renamed(_renamed(edges, "a", choice), "b", choice)
-        edges, remaining = materialize(_simplified(contracted), "edges")
+        edges, remaining = materialize(_simplified(_renamed(edges, ["a", "b"], choice)), "edges")
 
     components = edges.toDF("node", "component")
     for choice in reversed(choices):
-        components = _renamed(choice, "component", components)
+        components = _renamed(choice, ["component"], components)
     return components
 
 
@@ -50,7 +49,10 @@ def _choose(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, choice: DataFrame) -> DataFrame:
-    """``rows`` with each node in ``column`` replaced by its choice, where it has made one."""
-    chosen = lookup_join(rows, choice.toDF(column, "_chosen"), [column])
-    return chosen.withColumn(column, F.coalesce("_chosen", column)).select(*rows.columns)
+def _renamed(rows: DataFrame, columns: list[str], choice: DataFrame) -> DataFrame:
+    """``rows`` with each node in ``columns`` replaced by its choice, where it has made one."""
+    renamed = rows
+    for name in columns:
+        chosen = lookup_join(renamed, choice.toDF(name, "_chosen"), [name], skewed_like=rows)
+        renamed = chosen.withColumn(name, F.coalesce("_chosen", name)).select(*rows.columns)
+    return renamed

@@ -33,14 +33,65 @@ def balanced_join(
     each piece, so every pair still meets exactly once. Hot keys are looked for unless given;
     pass ``NO_HOT_KEYS`` for a side that is known to have none.
     """
-    on = list(on)
-    if how != "full" and (fits_broadcast(right) or (how == "inner" and fits_broadcast(left))):
-        return left.join(right, on, how)
+    if _needs_no_shuffle(left, right, how):
+        return left.join(right, list(on), how)
     left_hot = find_hot_keys(left, on) if left_hot is None else left_hot
     right_hot = find_hot_keys(right, on) if right_hot is None else right_hot
-    if not left_hot and not right_hot:
-        return left.join(right, on, how)
+    return _salted_join(left, right, on, how, left_hot, right_hot)
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """``balanced_join`` with a ``table`` that has one row per key.
+
+    Looking for hot keys computes ``rows`` once more. If that takes a join, name the plain table
+    that their key comes from as ``skewed_like``, and it is scanned instead.
+    """
+    if _needs_no_shuffle(rows, table, how):
+        return rows.join(table, list(on), how)
+    hot = find_hot_keys(rows if skewed_like is None else skewed_like, on)
+    return _salted_join(rows, table, on, how, hot, NO_HOT_KEYS)
+
+
+def mark_matches(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    flag: str,
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """``rows``, each once, with a boolean column that tells whether ``other`` has its key."""
+    known = other.select(*on).distinct().withColumn(flag, F.lit(True))
+    marked = lookup_join(rows, known, on, skewed_like=skewed_like)
+    return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
+
+
+def without_matches(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key ``other`` lacks, those with a null key included."""
+    return mark_matches(rows, other, on, "_known").where(~F.col("_known")).drop("_known")
 
+
+def _needs_no_shuffle(left: DataFrame, right: DataFrame, how: JoinType) -> bool:
+    return how != "full" and (fits_broadcast(right) or (how == "inner" and fits_broadcast(left)))
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: JoinType,
+    left_hot: HotKeys,
+    right_hot: HotKeys,
+) -> DataFrame:
+    if not left_hot and not right_hot:
+        return left.join(right, list(on), how)
     key = key_text(on)
     left = _copy(_cut(left, key, left_hot, "_left_piece"), key, right_hot, "_right_piece")
     right = _copy(_cut(right, key, right_hot, "_right_piece"), key, left_hot, "_left_piece")
@@ -56,24 +107,6 @@ def balanced_join(
     )
 
 
-def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "left"
-) -> DataFrame:
-    """``balanced_join`` with a ``table`` that has one row per key."""
-    return balanced_join(rows, table, on, how, right_hot=NO_HOT_KEYS)
-
-
-def mark_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """``rows``, each once, with a boolean column that tells whether ``other`` has its key."""
-    known = other.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, known, on).select(*rows.columns, F.isnotnull(flag).alias(flag))
-
-
-def without_matches(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key ``other`` lacks, those with a null key included."""
-    return mark_matches(rows, other, on, "_known").where(~F.col("_known")).drop("_known")
-
-
 def _matchable(hot: HotKeys) -> HotKeys:
     return {key: pieces for key, pieces in hot.items() if key is not None}
 

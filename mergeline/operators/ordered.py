@@ -46,28 +46,19 @@ def with_earlier_max(rows: DataFrame, by: Sequence[str], order: str, **values: C
     ``rows`` come from ``with_blocks``, and ``order`` is unique within a group.
     """
     block = [*by, BLOCK]
-    earlier_rows = Window.partitionBy(*block).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = earlier.partitionBy(*block).orderBy(order)
+    earlier_blocks = earlier.partitionBy(*by).orderBy(BLOCK)
+    carry = F.struct(*(F.max(name).over(earlier_blocks).alias(name) for name in values))
     handed_over = (
         rows.where(F.col(BLOCK) > 0)
         .groupBy(*block)
         .agg(*(F.max(value).alias(name) for name, value in values.items()))
-        .select(
-            *block,
-            F.struct(
-                *(F.max(name).over(earlier_blocks).alias(name) for name in values)
-            ).alias("_carry"),
-        )
-    )
-    within = rows.withColumns(
-        {name: F.max(value).over(earlier_rows) for name, value in values.items()}
+        .select(*block, carry.alias("_carry"))
     )
     return (
-        within.join(handed_over, block, "left")
+        rows.withColumns({name: F.max(value).over(earlier_rows) for name, value in values.items()})
+        .join(handed_over, block, "left")
         .withColumns({name: F.greatest(name, f"_carry.{name}") for name in values})
         .drop("_carry")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions.values import most_frequent
-from mergeline.operators.joins import lookup_join
 
 # 2**14 registers give a standard error below 1%.
 _DISTINCT_SKETCH_BITS = 14
@@ -77,10 +76,10 @@ class KeyFilter:
         return cls(words, word_count)
 
     def mark(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
-        """``rows`` with ``flag``, which is false only if the filter surely lacks the value."""
+        """``rows``, one per value, with a ``flag`` that is false only if the filter lacks it."""
         word, bits = self._position(column, self.word_count)
         all_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
-        probed = lookup_join(rows.select("*", word), self.words, ["_word"])
+        probed = rows.select("*", word).join(self.words, "_word", "left")
         return probed.select(*rows.columns, (F.isnotnull(column) & all_set).alias(flag))
 
     @classmethod

@@ -19,23 +19,20 @@ HotKeys = Mapping[str | None, int]
 NO_HOT_KEYS: HotKeys = {}
 
 MIN_HOT_ROWS = 5_000
+MIN_PROBED_BYTES = 32 * 1024
 MAX_HOT_KEYS = 256
 _SKETCH_SIZE = 2_048
 _CANDIDATE_SLOTS = 65_536
-_ONE_TASK_BYTES = 1 << 20
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
 
 
 def key_text(keys: Sequence[str]) -> Column:
@@ -64,16 +61,15 @@ def candidate_slot(key: Column, key_rows: Column) -> Column:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hot keys of ``rows``, from one pass of a fixed-size sketch over the key columns.
 
-    Every key returned does occur in ``rows``. Input that a single task would take anyway is
-    not scanned. Lesser skew, beyond the heaviest keys, is left to adaptive execution.
+    Every key returned does occur in ``rows``. Tiny input is not scanned. Lesser skew, beyond the
+    heaviest keys, is left to adaptive execution.
     """
     spark = rows.sparkSession
     key_columns = rows.select(*keys)
-    if _estimated_bytes(key_columns) <= min(_ONE_TASK_BYTES, _broadcast_limit(spark)):
+    if _estimated_bytes(key_columns) < MIN_PROBED_BYTES:
         return NO_HOT_KEYS
     sketch = most_frequent(key_text(keys), MAX_HOT_KEYS, _SKETCH_SIZE)
     # Each task sends one sketch, so their number must not grow with the number of files.
-    heaviest, all_rows = key_columns.coalesce(shuffle_width(spark)).agg(
-        sketch, F.count("*")
-    ).first()
+    sketched = key_columns.coalesce(shuffle_width(spark)).agg(sketch, F.count("*"))
+    heaviest, all_rows = sketched.first()
     return hot_among(spark, dict(heaviest), all_rows)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mergeline.functions.keys import KeyComparison, loose_key
@@ -41,8 +41,7 @@ class SnapshotSeries:
 
     def keyed(self, pulls: DataFrame) -> DataFrame:
         """Key, snapshot and values of every row that has an id."""
-        key = self.compare(F.col(self.id_column)).alias(self.key)
-        return pulls.where(F.isnotnull(self.id_column)).select(key, SNAPSHOT, *self.values)
+        return pulls.where(F.isnotnull(self.id_column)).select(self._key(), SNAPSHOT, *self.values)
 
     def states(self, pulls: DataFrame) -> DataFrame:
         """One row per key and snapshot."""
@@ -50,11 +49,9 @@ class SnapshotSeries:
 
     def differences(self, pulls: DataFrame) -> DataFrame:
         """The keys ``added``, ``changed`` and ``removed`` from each snapshot to the next one."""
-        steps = list(pairwise(snapshot_numbers(pulls)))
-        number, state = F.col(SNAPSHOT), F.struct(*self.values)
-        before = lookup(number, {later: earlier for earlier, later in steps}).cast("int")
-        after = lookup(number, dict(steps)).cast("int")
-        order = self._in_order()
+        numbers = snapshot_numbers(pulls)
+        before, after = _next_in(numbers[::-1]), _next_in(numbers)
+        number, state, order = F.col(SNAPSHOT), F.struct(*self.values), self._in_order()
         arrival = F.when(~F.lag(number).over(order).eqNullSafe(before), "added").when(
             F.lag(state).over(order) != state, "changed"
         )
@@ -128,21 +125,43 @@ class SnapshotSeries:
         A row is late if it landed after a later snapshot had begun. A snapshot ``looks_cut`` if
         it lost more than a tenth of the keys of the one before it.
         """
-        landed, number = F.unix_micros(landed_at), F.col(SNAPSHOT)
-        began = dict(sorted(pulls.groupBy(SNAPSHOT).agg(F.min(landed)).collect(), reverse=True))
-        newest_first = list(began)
-        deadlines = dict(zip(newest_first[1:], accumulate(began.values(), min), strict=False))
-        successors = {earlier: later for later, earlier in pairwise(newest_first)}
-        after = lookup(number, successors).cast("int")
+        began = dict(pulls.groupBy(SNAPSHOT).agg(F.min(F.unix_micros(landed_at))).collect())
+        newest_first = sorted(began, reverse=True)
+        earliest_so_far = accumulate((began[number] for number in newest_first), min)
+        deadlines = dict(zip(newest_first[1:], earliest_so_far, strict=False))
+        is_late = F.unix_micros(landed_at) > lookup(F.col(SNAPSHOT), deadlines)
+        after = _next_in(sorted(began))
+        figures = self._figures(pulls, is_late, after)
 
-        has_key, rows = F.isnotnull(self.key), F.col("rows")
-        per_snapshot = (
-            pulls.groupBy(self.compare(F.col(self.id_column)).alias(self.key), SNAPSHOT)
-            .agg(
-                F.count("*").alias("rows"),
-                F.count_if(landed > lookup(number, deadlines)).alias("late"),
+        # Each snapshot's figures are filed under itself and, as "previous", under its successor.
+        own, nothing = F.struct(*figures.columns), F.lit(None)
+        filed = F.stack(F.lit(2), F.col(SNAPSHOT), own, nothing, after, nothing, own)
+        lost = F.coalesce("previous.leaving_keys", F.lit(0))
+        looks_cut = lost * CUT_SHARE_DIVISOR > F.coalesce("previous.keys", F.lit(0))
+        return (
+            figures.select(filed.alias(SNAPSHOT, "own", "previous"))
+            .where(F.isnotnull(SNAPSHOT))
+            .groupBy(SNAPSHOT)
+            .agg(F.max("own").alias("own"), F.max("previous").alias("previous"))
+            .select(
+                SNAPSHOT,
+                "own.row_count",
+                "own.null_key_rows",
+                "own.keys",
+                "own.repeated_keys",
+                lost.alias("lost_keys"),
+                "own.late_rows",
+                looks_cut.alias("looks_cut"),
             )
-            .withColumn("stays", F.lead(number).over(self._in_order()).eqNullSafe(after))
+        )
+
+    def _figures(self, pulls: DataFrame, is_late: Column, after: Column) -> DataFrame:
+        """Each snapshot's counts. Its ``leaving_keys`` are those that the one ``after`` lacks."""
+        has_key, rows = F.isnotnull(self.key), F.col("rows")
+        return (
+            pulls.groupBy(self._key(), SNAPSHOT)
+            .agg(F.count("*").alias("rows"), F.count_if(is_late).alias("late"))
+            .withColumn("stays", F.lead(SNAPSHOT).over(self._in_order()).eqNullSafe(after))
             .groupBy(SNAPSHOT)
             .agg(
                 F.sum(rows).alias("row_count"),
@@ -153,27 +172,14 @@ class SnapshotSeries:
                 F.sum("late").alias("late_rows"),
             )
         )
-        # Each snapshot's figures are filed under itself and, as "previous", under its successor.
-        figures, nothing = F.struct(*per_snapshot.columns), F.lit(None)
-        filed = F.stack(F.lit(2), number, figures, nothing, after, nothing, figures)
-        lost = F.coalesce("previous.leaving_keys", F.lit(0))
-        return (
-            per_snapshot.select(filed.alias("_at", "own", "previous"))
-            .where(F.isnotnull("_at"))
-            .groupBy("_at")
-            .agg(F.max("own").alias("own"), F.max("previous").alias("previous"))
-            .select(
-                *(
-                    f"own.{name}"
-                    for name in (SNAPSHOT, "row_count", "null_key_rows", "keys", "repeated_keys")
-                ),
-                lost.alias("lost_keys"),
-                "own.late_rows",
-                (
-                    lost * CUT_SHARE_DIVISOR > F.coalesce("previous.keys", F.lit(0))
-                ).alias("looks_cut"),
-            )
-        )
+
+    def _key(self) -> Column:
+        return self.compare(F.col(self.id_column)).alias(self.key)
 
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(SNAPSHOT)
+
+
+def _next_in(numbers: Sequence[int]) -> Column:
+    """The entry of ``numbers`` that follows a row's snapshot; null after the last."""
+    return lookup(F.col(SNAPSHOT), dict(pairwise(numbers))).cast("int")

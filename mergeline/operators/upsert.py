@@ -172,10 +172,10 @@ def upsert(target: DataFrame, source: DataFrame, rule: MergeRule) -> MergeResult
         logger.warning("merge on %s %s", ", ".join(rule.keys), counts)
         return MergeResult(target.withColumn(ACTION, F.lit(KEPT)), counts)
 
-    source = chosen_rows(source, rule, target.schema)
     if rule.insert_only:
         keyed_source, keyed_target = (rule.keyed(rows, target.schema) for rows in (source, target))
-        source = without_matches(keyed_source, keyed_target, [KEY])
+        source = without_matches(keyed_source, keyed_target, [KEY]).drop(KEY)
+    source = chosen_rows(source, rule, target.schema)
     if counts.matched_rows == 0:
         return MergeResult(_appended(target, source, rule), counts)
     rows = merged_rows(target, source, rule, target_hot=target_hot, source_hot=source_hot)

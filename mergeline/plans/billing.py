@@ -17,6 +17,8 @@ ACCOUNTS = SnapshotSeries(
     values=("customer_name", "address", "mobile", "email", "is_without_onu"),
 )
 
+_RUN = "pull"
+
 REPLAY_SUMMARY = schema_of(
     run_no=INT,
     snapshot_used=INT,
@@ -43,20 +45,17 @@ def replay_pulls(pulls: DataFrame, warehouse: Warehouse) -> DataFrame:
             raise ConnectionError(f"{table} could not be pulled in run {number}")
         return pulls.where(F.col(SNAPSHOT) == number).drop(SNAPSHOT)
 
-    lines, staged_number = [], None
+    lines = []
     with warehouse.audit.batched():
         for number in numbers:
             read = partial(read_pull, number)
-            (step,) = jobs.run_job(jobs.BILLING, read, warehouse, run_id=f"pull{number}").steps
-            if not step.staged.stale:
-                staged_number = number
-            counts = step.counts
-            sizes = (
-                counts.updated_rows,
-                counts.inserted_rows,
-                counts.rows_after,
-            ) if counts else (None,) * 3
-            lines.append(
-                (number, staged_number, step.staged.stale, step.outcome, step.staged.rows, *sizes)
-            )
+            (step,) = jobs.run_job(jobs.BILLING, read, warehouse, run_id=f"{_RUN}{number}").steps
+            lines.append((number, *_described(step)))
     return report_frame(pulls.sparkSession, lines, REPLAY_SUMMARY)
+
+
+def _described(step: jobs.StepReport) -> tuple:
+    staged, counts = step.staged, step.counts
+    pull_used = int(staged.label.rpartition(_RUN)[2])
+    sizes = (counts.updated_rows, counts.inserted_rows, counts.rows_after) if counts else [None] * 3
+    return pull_used, staged.stale, step.outcome, staged.rows, *sizes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mergeline import schemas
 from mergeline.functions.text import contact_label, link_label
 from mergeline.operators.joins import balanced_join, lookup_join
-from mergeline.operators.skew import NO_HOT_KEYS, fits_broadcast
+from mergeline.operators.skew import NO_HOT_KEYS, find_hot_keys, fits_broadcast
 
 # Codes with a fixed meaning in the ERP.
 SYSTEM_EMPLOYEE_ID = 111
@@ -92,7 +92,7 @@ def with_place_and_title(
     """Every employment record with ``location_name`` and ``designation_name``, null if unknown."""
     titles = designations.withColumnRenamed("designation_id", "func_designation_id")
     placed = lookup_join(employments, locations, ["location_id"])
-    return lookup_join(placed, titles, ["func_designation_id"])
+    return lookup_join(placed, titles, ["func_designation_id"], skewed_like=employments)
 
 
 def employees(
@@ -125,8 +125,11 @@ def with_links_and_sites(equipment: DataFrame, links: DataFrame, sites: DataFram
     if fits_broadcast(addresses):
         return lookup_join(equipment, links, LINK, "inner").join(addresses, LINK, "left")
     # Joining the two smaller tables first lets the equipment be shuffled just once.
-    link_sites = balanced_join(links, addresses, LINK, "left", left_hot=NO_HOT_KEYS)
-    return balanced_join(equipment, link_sites, LINK)
+    many_sites = find_hot_keys(addresses, LINK)
+    link_sites = balanced_join(
+        links, addresses, LINK, "left", left_hot=NO_HOT_KEYS, right_hot=many_sites
+    )
+    return balanced_join(equipment, link_sites, LINK, right_hot=many_sites)
 
 
 def survey(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> DataFrame:

@@ -20,10 +20,18 @@ def stale_links(target: DataFrame, links: DataFrame, customers: DataFrame) -> Da
     current = rule.keyed(extracts.with_customers(links, customers), target.schema)
     stale = without_matches(rule.keyed(target, target.schema), current, [KEY])
     code = loose_key("link_id").alias("_code")
-    marked = mark_matches(stale.select("*", code), links.select(code), ["_code"], "_exists")
-    reason = F.when(F.isnull(KEY), "null_key").when(
-        F.col("_exists"), "reassigned"
-    ).otherwise("link_gone")
+    marked = mark_matches(
+        stale.select("*", code),
+        links.select(code),
+        ["_code"],
+        "_exists",
+        skewed_like=target.select(code),
+    )
+    reason = (
+        F.when(F.isnull(KEY), "null_key")
+        .when(F.col("_exists"), "reassigned")
+        .otherwise("link_gone")
+    )
     return marked.select(*target.columns, reason.alias("reason"))
 
 
@@ -93,9 +101,8 @@ def outdated_users(
         .when(F.col("_employed"), "email_differs")
         .otherwise("left")
     )
-    return mark_matches(unconfirmed, employed, ["employee_id"], "_employed").select(
-        "employee_id", "full_name", "official_email", finding.alias("finding")
-    )
+    marked = mark_matches(unconfirmed, employed, ["employee_id"], "_employed", skewed_like=users)
+    return marked.select("employee_id", "full_name", "official_email", finding.alias("finding"))
 
 
 def with_current_status(companies: DataFrame, clients: DataFrame) -> DataFrame:
@@ -108,8 +115,8 @@ def with_current_status(companies: DataFrame, clients: DataFrame) -> DataFrame:
         companies.withColumn(KEY, trimmed_key("company_id")), active, [KEY], "_active"
     )
     old = F.col("status")
-    new = F.when(F.isnull(KEY), old).when(
-        F.col("_active"), ACTIVE_STATUS
-    ).otherwise(INACTIVE_STATUS)
+    new = (
+        F.when(F.isnull(KEY), old).when(F.col("_active"), ACTIVE_STATUS).otherwise(INACTIVE_STATUS)
+    )
     judged = marked.withColumns({"status": new, "old_status": old, "changed": ~new.eqNullSafe(old)})
     return judged.drop(KEY, "_active")

@@ -35,16 +35,18 @@ def shared_contact_counts(
     listed. Holders of such crowded contacts are counted in classes that hold the same ones.
     Other contacts are paired directly, and each pair adds only what its classes did not.
     """
-    ours = contacts_of(clients, F.col("customer_id").alias("client_id"))
-    theirs = contacts_of(accounts, loose_key("customer_id").alias("account"))
+    ours, _ = materialize(contacts_of(clients, F.col("customer_id").alias("client_id")), "contacts")
+    theirs, _ = materialize(
+        contacts_of(accounts, loose_key("customer_id").alias("account")), "contacts"
+    )
     crowded = F.col("contact").isin(_crowded_contacts(ours, theirs, crowd_size))
     held = F.sort_array(F.collect_set("contact"))
     client_classes = ours.where(crowded).groupBy("client_id").agg(held.alias("client_class"))
     account_classes = theirs.where(crowded).groupBy("account").agg(held.alias("account_class"))
 
-    pairs = _ways_shared(ours.where(~crowded), theirs.where(~crowded))
-    pairs = lookup_join(
-        lookup_join(pairs, client_classes, ["client_id"]), account_classes, ["account"]
+    pairs = _ways_shared(
+        lookup_join(ours.where(~crowded), client_classes, ["client_id"]),
+        lookup_join(theirs.where(~crowded), account_classes, ["account"]),
     )
     by_class = _class_tallies(client_classes, account_classes)
     tallies = stack(

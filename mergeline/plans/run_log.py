@@ -5,13 +5,14 @@ installation. One installation may write much of the log, so looking back along
 through ``operators.ordered``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions import messages
 from mergeline.functions.dates import MICROS_PER_SECOND, hour_start, micros_between
 from mergeline.functions.messages import LOGGED_JOBS
 from mergeline.functions.values import total
+from mergeline.operators.joins import lookup_join
 from mergeline.operators.ordered import BLOCK, with_blocks, with_earlier_max, with_preceding
 
 BASELINE_PULLS = 5
@@ -27,6 +28,7 @@ HOURLY_COUNTS = {
 }
 
 _LINE = ("line_id", "installation", "logged_at")
+_RUN = ("start_line_id", "installation", "job")
 
 
 def parsed_lines(log: DataFrame) -> DataFrame:
@@ -46,50 +48,89 @@ def runs(log: DataFrame) -> DataFrame:
     A run ends at its job's next ``done`` or ``failed``. If any job starts first, or the log
     runs out, it is ``unfinished``.
     """
-    message, milestone, job, line = map(F.col, ("message", "milestone", "job", "line_id"))
+    message, milestone, time = F.col("message"), F.col("milestone"), F.col("logged_at")
+    lines = lines_of_runs(
+        log,
+        pulled=messages.logged_rows(message, "pulled"),
+        warning=F.when(messages.is_warning(message), True),
+    )
+    started_at = F.max(F.when(milestone == "start", time))
+    ended_at = F.max(F.when(milestone != "start", time))
+    outcome = (
+        F.when(F.bool_or(milestone == "done"), "done")
+        .when(F.bool_or(milestone == "failed"), "failed")
+        .otherwise("unfinished")
+    )
+    return lines.groupBy(*_RUN).agg(
+        started_at.alias("started_at"),
+        ended_at.alias("ended_at"),
+        micros_between(started_at, ended_at).alias("duration_us"),
+        outcome.alias("outcome"),
+        total("pulled").alias("pulled_rows"),
+        F.count("warning").alias("warnings"),
+    )
+
+
+def lines_of_runs(log: DataFrame, **details: Column) -> DataFrame:
+    """The start and end of each run, and the lines between them that have any of ``details``.
+
+    Each comes once, with its run's ``start_line_id`` and ``job``. ``milestone`` marks the start
+    and the end. Messages are reduced to the details before anything is shuffled.
+    """
+    line, milestone, job = F.col("line_id"), F.col("milestone"), F.col("job")
     lines = (
         _with_milestones(_in_blocks(log))
-        .withColumns(
-            {"pulled": messages.pulled_rows(message), "warning": messages.is_warning(message)}
-        )
-        .where(milestone.isNotNull() | F.isnotnull("pulled") | F.col("warning"))
+        .withColumns(details)
+        .dropna(how="all", subset=["milestone", *details])
         .drop("message")
         .distinct()
     )
-    is_start, is_end = milestone == "start", milestone != "start"
-    start = F.when(is_start, F.struct(line, job))
-    last_ends = {f"last_end_{name}": F.when(is_end & (job == name), line) for name in LOGGED_JOBS}
-    placed = with_earlier_max(lines, ["installation"], "line_id", last_start=start, **last_ends)
+    start = F.when(milestone == "start", F.struct(line, job))
+    ends = {name: F.when((milestone != "start") & (job == name), line) for name in LOGGED_JOBS}
+    placed = with_earlier_max(lines, ["installation"], "line_id", last_start=start, **ends)
 
-    run_line, run_job = F.col("run.line_id"), F.col("run.job")
-    last_own_end = F.coalesce(
-        *(F.when(run_job == name, F.col(f"last_end_{name}")) for name in LOGGED_JOBS)
+    # A line belongs to the last run started, unless that run's job has ended since.
+    run = F.coalesce(start, "last_start")
+    last_end = F.coalesce(*(F.when(run["job"] == name, F.col(name)) for name in ends))
+    is_open = last_end.isNull() | (last_end < run["line_id"])
+    return placed.where(run.isNotNull() & is_open).select(
+        run["line_id"].alias("start_line_id"),
+        run["job"].alias("job"),
+        F.when(job == run["job"], milestone).alias("milestone"),
+        *_LINE,
+        *details,
     )
-    ends_run = is_end & (job == run_job)
-    outcome = F.when(
-        F.isnull("ended_at"), "unfinished"
-    ).when(F.col("failed"), "failed").otherwise("done")
+
+
+def short_loads(log: DataFrame) -> DataFrame:
+    """The tables whose staged rows differ from the pulled ones in a run that ended ``done``."""
+    message = F.col("message")
+    pulled, staged = (messages.logged_rows(message, event) for event in ("pulled", "staged"))
+    table = F.when(F.coalesce(pulled, staged).isNotNull(), messages.subject_of(message))
+    lines = lines_of_runs(log, table_name=table, pulled=pulled, staged=staged)
+    per_table = lines.groupBy(*_RUN, "table_name").agg(
+        F.sum("pulled").alias("pulled_rows"),
+        total("staged").alias("staged_rows"),
+        F.bool_or(F.col("milestone") == "done").alias("done"),
+    )
+    uneven = per_table.where(F.col("pulled_rows") != F.col("staged_rows")).drop("done")
+    done_runs = per_table.where("done").select("start_line_id")
+    return lookup_join(uneven, done_runs, ["start_line_id"], "inner")
+
+
+def error_causes(log: DataFrame) -> DataFrame:
+    """Each distinct error: how often and in how many installations it occurred, and when."""
+    message = F.col("message")
+    errors = log.where(message.startswith("failed ") | message.startswith("load_error "))
     return (
-        placed.withColumn("run", F.coalesce(start, "last_start"))
-        .where(run_line.isNotNull() & (last_own_end.isNull() | (last_own_end < run_line)))
-        .groupBy(run_line.alias("start_line_id"), "installation", run_job.alias("job"))
+        parsed_lines(errors)
+        .where(F.col("event") != "other")
+        .groupBy("event", "subject", "detail")
         .agg(
-            F.max(F.when(is_start, F.col("logged_at"))).alias("started_at"),
-            F.max(F.when(ends_run, F.col("logged_at"))).alias("ended_at"),
-            F.bool_or(ends_run & (milestone == "failed")).alias("failed"),
-            total("pulled").alias("pulled_rows"),
-            F.count_if("warning").alias("warnings"),
-        )
-        .select(
-            "start_line_id",
-            "installation",
-            "job",
-            "started_at",
-            "ended_at",
-            micros_between("started_at", "ended_at").alias("duration_us"),
-            outcome.alias("outcome"),
-            "pulled_rows",
-            "warnings",
+            F.count("*").alias("occurrences"),
+            F.count_distinct("installation").alias("installations"),
+            F.min("logged_at").alias("first_seen_at"),
+            F.max("logged_at").alias("last_seen_at"),
         )
     )
 
@@ -134,7 +175,7 @@ def count_jumps(log: DataFrame) -> DataFrame:
             *_LINE,
             BLOCK,
             messages.subject_of(message).alias("table_name"),
-            messages.pulled_rows(message).alias("row_count"),
+            messages.logged_rows(message, "pulled").alias("row_count"),
         )
         .where(F.isnotnull("row_count"))
         .distinct()
@@ -162,13 +203,15 @@ def freshness(log: DataFrame) -> DataFrame:
         .groupBy(*series, BLOCK, "logged_at")
         .agg(F.count_distinct("line_id").alias("lines"))
     )
+    # Successes logged at the same instant are neighbours too, no time apart.
+    gap = F.coalesce(micros_between("previous_at", "logged_at"), F.when(F.col("lines") > 1, 0))
     successes = (
         with_earlier_max(moments, series, "logged_at", previous_at=F.col("logged_at"))
         .groupBy(*series)
         .agg(
             F.sum("lines").alias("successes"),
             F.max("logged_at").alias("last_success_at"),
-            F.max(micros_between("previous_at", "logged_at")).alias("longest_gap_us"),
+            F.max(gap).alias("longest_gap_us"),
         )
     )
     expected = log.select("installation").distinct().withColumn(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeline import schemas
-from mergeline.functions.keys import loose_key
+from mergeline.functions.keys import composite_key, loose_key
 from mergeline.functions.values import total
 from mergeline.operators.grouping import first_per_key, stack
 from mergeline.operators.joins import lookup_join, mark_matches, without_matches
-from mergeline.operators.skew import NO_HOT_KEYS
+from mergeline.operators.skew import NO_HOT_KEYS, fits_broadcast
 from mergeline.operators.upsert import ACTION, INSERTED, KEPT, merged_rows
 from mergeline.plans import feeds
 from mergeline.plans.extracts import LINK, LINK_END, link_details, with_links_and_sites
@@ -72,8 +72,21 @@ def with_links_replaced(
 
 def site_matched(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> DataFrame:
     """Each piece of equipment once, with the first address of the end that it is meant for."""
-    known = lookup_join(equipment, link_details(links), LINK, "inner")
-    placed = lookup_join(known, _site_summary(sites, LINK_END), LINK_END)
+    per_end = _site_summary(sites, LINK_END)
+
+    def described(rows: DataFrame) -> DataFrame:
+        known = lookup_join(rows, link_details(links), LINK, "inner", skewed_like=equipment)
+        return known.join(per_end, LINK_END, "left")
+
+    if fits_broadcast(per_end):
+        placed = described(equipment)
+    else:
+        # Describing each end that occurs, and only then its equipment, shuffles that just once.
+        end = composite_key([F.col(name) for name in LINK_END], null_safe=True)
+        ends = described(equipment.select(*LINK_END).distinct()).withColumn("_end", end)
+        placed = lookup_join(
+            equipment.withColumn("_end", end).drop(*LINK_END), ends, ["_end"], "inner"
+        )
     return placed.select(*schemas.SURVEY.names, "site_rows").fillna({"site_rows": 0})
 
 

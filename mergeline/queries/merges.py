@@ -14,6 +14,7 @@ from mergeline.plans import feeds, findings, survey
 from mergeline.plans.feeds import Feed, FollowUp
 from mergeline.queries import sql
 from mergeline.sources.parquet import ParquetFolder
+from mergeline.sources.scratch import materialize
 
 
 def merge_feed(feed: Feed, folder: ParquetFolder) -> MergeResult:
@@ -98,7 +99,7 @@ def post_merge_insert(
 ) -> DataFrame:
     """Merge the employees, then run ``follow_up`` on them: by default, add the missing users."""
     folder = ParquetFolder(spark, data_dir)
-    employees = merge_feed(feeds.EMPLOYEES, folder).rows.drop(ACTION)
+    employees, _ = materialize(merge_feed(feeds.EMPLOYEES, folder).rows.drop(ACTION), "employees")
     return upsert(folder.target(follow_up.target), follow_up.derive(employees), follow_up.rule).rows
 
 
@@ -153,9 +154,8 @@ def merge_trimmed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         first_by=["circuit_id", "company_id", "location_name", "address"]
     )
     cleaned = as_inserted(feed.pull(folder.table), feed.rule, schemas.CIRCUIT)
-    return upsert(
-        folder.target(feed.target), cleaned.where(F.isnotnull("circuit_id")), feed.rule
-    ).rows
+    with_code = cleaned.where(F.isnotnull("circuit_id"))
+    return upsert(folder.target(feed.target), with_code, feed.rule).rows
 
 
 MERGE_TRIMMED_KEYS_SQL = sql.over_views(

@@ -1,7 +1,9 @@
-"""Checks of the source data that explain lost rows, empty values and cut text."""
+"""Checks of the data that explain lost rows, empty values and cut text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mergeline.functions.keys import loose_key
 from mergeline.operators import profile
 from mergeline.operators.grouping import stack_named
 from mergeline.plans import findings
@@ -26,6 +28,12 @@ FOREIGN_KEYS = (
     ("erp_employee", "func_designation_id", "erp_designation", "designation_id"),
     ("erp_client_service", "customer_id", "erp_client", "customer_id"),
 )
+# Child target, the column that both have, and parent target.
+TARGET_FOREIGN_KEYS = (
+    ("tgt_circuit", "company_id", "tgt_company"),
+    ("tgt_user", "employee_id", "tgt_employee"),
+    ("tgt_survey", "link_id", "tgt_customer_link"),
+)
 PROFILED_TABLES = (
     "erp_customer",
     "erp_link",
@@ -83,6 +91,34 @@ ORPHAN_REFERENCES_SQL = sql.union_all(
 )
 
 
+def target_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids in one target that its parent target lacks, compared as targets compare them.
+
+    Targets are merged one by one, so a refused or interrupted run can leave them out of step.
+    """
+    folder = ParquetFolder(spark, data_dir)
+
+    def ids(target: str, column: str) -> DataFrame:
+        return folder.target(target).select(loose_key(F.col(column).cast("string")).alias(column))
+
+    orphans = {
+        f"{child}.{key}": profile.orphans(ids(child, key), key, ids(parent, key), key)
+        for child, key, parent in TARGET_FOREIGN_KEYS
+    }
+    return stack_named("child_column", orphans)
+
+
+TARGET_ORPHANS_SQL = sql.over_views(
+    sql.union_all(
+        f"""SELECT '{child}.{key}' AS child_column,
+                   {sql.comparable(f"c.{key}")}::VARCHAR AS missing_value, count(*) AS child_rows
+            FROM {child} c ANTI JOIN {parent} p
+              ON {sql.comparable(f"c.{key}")} = {sql.comparable(f"p.{key}")} GROUP BY ALL"""
+        for child, key, parent in TARGET_FOREIGN_KEYS
+    )
+)
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source text column: nulls, blanks, padding, non-ASCII text and lengths."""
     folder = ParquetFolder(spark, data_dir)

@@ -9,7 +9,9 @@ RUN_VIEWS = """
 lines AS (
     SELECT DISTINCT *,
            CASE WHEN regexp_full_match(message, 'pulled [a-z_]+: [0-9]{1,10}')
-                THEN try_cast(split_part(message, ': ', 2) AS BIGINT) END AS pulled
+                THEN try_cast(split_part(message, ': ', 2) AS BIGINT) END AS pulled,
+           CASE WHEN regexp_full_match(message, 'staged [a-z_]+: [0-9]{1,10}')
+                THEN try_cast(split_part(message, ': ', 2) AS BIGINT) END AS staged
     FROM sync_log),
 starts AS (
     SELECT line_id AS start_line_id, installation, message[7:] AS job, logged_at AS started_at
@@ -60,6 +62,31 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_HISTORY_SQL = f"WITH {RUN_VIEWS} FROM runs"
 
 
+def silent_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that reported success although a table's staged rows were not the pulled ones."""
+    return run_log.short_loads(ParquetFolder(spark, data_dir).table("sync_log"))
+
+
+SILENT_LOAD_FAILURES_SQL = f"""
+WITH {RUN_VIEWS}
+SELECT start_line_id, installation, job, regexp_extract(message, ' ([a-z_]+)', 1) AS table_name,
+       sum(pulled)::BIGINT AS pulled_rows, coalesce(sum(staged), 0)::BIGINT AS staged_rows
+FROM placed SEMI JOIN (FROM runs WHERE outcome = 'done') USING (start_line_id)
+WHERE line_id < end_line_id GROUP BY ALL HAVING pulled_rows <> staged_rows"""
+
+
+def error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct job or load error, with how often, how widely and when it occurred."""
+    return run_log.error_causes(ParquetFolder(spark, data_dir).table("sync_log"))
+
+
+ERROR_CAUSES_SQL = f"""
+SELECT event, subject, detail, count(*) AS occurrences,
+       count(DISTINCT installation) AS installations,
+       min(logged_at) AS first_seen_at, max(logged_at) AS last_seen_at
+FROM ({LOG_PARSE_SQL}) WHERE event IN ('failed', 'load_error') GROUP BY ALL"""
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an installation's job kept failing, and when each one ended."""
     return run_log.failure_streaks(ParquetFolder(spark, data_dir).table("sync_log"))

@@ -48,9 +48,8 @@ class LineArchive(VersionedTable):
         stored = self.current()
         if stored and Span.of(stored).batch == batch_id:
             return stored
-        bounds = batch.agg(
-            F.min("line_id"), F.max("line_id"), F.max(F.unix_micros("logged_at"))
-        ).first()
+        newest = F.max(F.unix_micros("logged_at"))
+        bounds = batch.agg(F.min("line_id"), F.max("line_id"), newest).first()
         if bounds[0] is None:
             return None
         span = Span(batch_id, *bounds)

@@ -164,12 +164,8 @@ def awkward_tables(seed: int = 7, conflicts: Collection[str] = ()) -> dict[str,
             for number in [*held("tgt_survey"), None]
         ],
         "tgt_company": [
-            (
-                code("K", number),
-                *texts(4),
-                pick([None, 0, 1]),
-                pick(TEXTS),
-            ) for number in held("tgt_company")
+            (code("K", number), *texts(4), pick([None, 0, 1]), pick(TEXTS))
+            for number in held("tgt_company")
         ]
         + [(None, "twin", None, "", None, 1, None)] * 2,
         "tgt_circuit": [

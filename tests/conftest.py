@@ -62,5 +62,6 @@ def empty_dir(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch):
     """Treat small tables like large ones: nothing is broadcast, and few rows make a key hot."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "MIN_PROBED_BYTES", 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -60,9 +60,8 @@ def test_length_percentiles_have_nearly_the_right_rank(spark, data_dir):
         assert length in (lengths or [None])
         if lengths:
             rank, slack = permille / 1000 * count, 0.0005 * count + 1
-            assert bisect_left(lengths, length) + 1 - slack <= rank <= bisect_right(
-                lengths, length
-            ) + slack
+            first, last = bisect_left(lengths, length) + 1, bisect_right(lengths, length)
+            assert first - slack <= rank <= last + slack
 
 
 def test_hot_keys_include_all_from_two_percent_and_none_below_one(spark, data_dir):

@@ -17,6 +17,7 @@ from mergeline import (
     run_job,
 )
 from mergeline.plans import feeds, jobs
+from mergeline.plans.service import cycle_summary
 from mergeline.queries import syncs
 from mergeline.schemas import BILLING_CUSTOMER, TEXT, schema_of
 from mergeline.sources.targets import ParquetTarget
@@ -43,6 +44,10 @@ def with_table_down(read, broken: str):
     return read_or_fail
 
 
+def billing_down(name):
+    raise ConnectionError("no route to host")
+
+
 def billing_master(spark, *codes):
     return lambda name: frame(
         spark, [(code, None, None, None, None, None) for code in codes], BILLING_CUSTOMER
@@ -80,9 +85,7 @@ def test_an_optional_source_that_is_down_is_merged_from_its_last_snapshot(spark,
 
     run_job(jobs.BILLING, billing_master(spark, "a", None), Warehouse(spark, str(tmp_path)))
     warehouse = Warehouse(spark, str(tmp_path))
-    down = with_table_down(
-        None, "billing_customer"
-    ) if fails == "when connecting" else lazily_failing
+    down = billing_down if fails == "when connecting" else lazily_failing
     (step,) = run_job(jobs.BILLING, down, warehouse).steps
     assert step.staged.stale
     assert (step.counts.updated_rows, step.counts.inserted_rows) == (1, 1)
@@ -96,14 +99,12 @@ def test_an_empty_pull_clears_staging_but_not_the_target(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     run_job(jobs.BILLING, billing_master(spark, "a"), warehouse)
     run_job(jobs.BILLING, billing_master(spark), warehouse)
-    (step,) = run_job(jobs.BILLING, with_table_down(None, "billing_customer"), warehouse).steps
+    (step,) = run_job(jobs.BILLING, billing_down, warehouse).steps
     assert (step.staged.rows, step.counts.rows_after) == (0, 1)
 
 
 def test_a_source_that_was_never_up_merges_nothing(spark, tmp_path):
-    (step,) = run_job(
-        jobs.BILLING, with_table_down(None, "billing_customer"), Warehouse(spark, str(tmp_path))
-    ).steps
+    (step,) = run_job(jobs.BILLING, billing_down, Warehouse(spark, str(tmp_path))).steps
     assert step.staged.stale and step.counts.rows_after == 0
 
 
@@ -121,6 +122,8 @@ def test_a_failed_job_does_not_end_the_cycle(folder, reopen):
     customers, survey = run_cycle(with_table_down(folder.table, "erp_employee"), reopen())
     assert "no route to host" in customers.error
     assert survey.succeeded
+    summary = cycle_summary([customers, survey], reopen()).collect()
+    assert [row.outcome for row in summary] == ["failed"] * 4 + ["merged"]
 
 
 def test_a_paused_run_is_finished_from_storage_alone_and_only_once(folder, reopen):

@@ -44,9 +44,8 @@ def test_fingerprints_ignore_order_and_nothing_else(spark):
         "swapped between rows": ([("a", "b"), ("c", "d")], [("a", "d"), ("c", "b")]),
     }
     source, target = (
-        frame(
-            spark, [(name, *row) for name, sides in cases.items() for row in sides[side]], ROW
-        ) for side in (0, 1)
+        frame(spark, [(name, *row) for name, sides in cases.items() for row in sides[side]], ROW)
+        for side in (0, 1)
     )
     assert [
         row.k

@@ -163,9 +163,8 @@ def test_latest_state_ignores_order_and_redelivery(spark, awkward_dir, tmp_path)
     landing = Landing(spark, tmp_path, "billing_customer")
     parts = in_parts(table_rows(awkward_dir, landing.table), 3)
     for part in (parts[2], parts[0], parts[1] + parts[0]):
-        job = LatestState(
-            spark, str(tmp_path / "job"), PULLS, ACCOUNTS
-        ).catch_up(landing.deliver(part))
+        job = LatestState(spark, str(tmp_path / "job"), PULLS, ACCOUNTS)
+        job.catch_up(landing.deliver(part))
     assert_matches_sql(job.read(), awkward_dir, streams.STREAM_LATEST_STATE_SQL)
 
 
