@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import islice
 from threading import Event
 
-from mergeline.plans.jobs import JOBS, JobFailed, JobReport, run_job
+from mergeline.plans.jobs import JOBS, Job, JobFailed, JobReport, run_job
 from mergeline.plans.service import CYCLE_SECONDS, SERVICE_JOBS, repeat_cycles
 from mergeline.queries.catalog import QUERIES
 from mergeline.session import build_session
@@ -30,13 +30,13 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one sync job once")
     run.add_argument("job", choices=JOBS)
-    run.add_argument("settings", help="the installation's TOML file")
+    _add_sync_arguments(run)
     run.add_argument("--run-id", help="finish this earlier run instead of starting a new one")
     run.add_argument("--stop-after", metavar="TARGET", help="pause after merging this target")
     run.set_defaults(command=_run)
 
     serve = commands.add_parser("serve", help="repeat a cycle of sync jobs until terminated")
-    serve.add_argument("settings", help="the installation's TOML file")
+    _add_sync_arguments(serve)
     serve.add_argument(
         "--jobs", nargs="+", choices=JOBS, default=[job.name for job in SERVICE_JOBS]
     )
@@ -54,15 +54,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_sync_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("settings", help="the installation's TOML file")
+    parser.add_argument(
+        "--repeatable",
+        action="store_true",
+        help="merge one row per cleaned key and let null keys match, instead of refusing repeats",
+    )
+
+
 def _installation(arguments: argparse.Namespace) -> Installation:
-    return Installation.from_file(build_session(local_cores=arguments.local), arguments.settings)
+    spark = build_session(local_cores=arguments.local)
+    try:
+        return Installation.from_file(spark, arguments.settings)
+    except (OSError, ValueError) as error:
+        raise SystemExit(f"cannot use {arguments.settings}: {error}") from error
+
+
+def _job(name: str, arguments: argparse.Namespace) -> Job:
+    return JOBS[name].repeatable() if arguments.repeatable else JOBS[name]
 
 
 def _run(arguments: argparse.Namespace) -> int:
     installation = _installation(arguments)
     try:
         report = run_job(
-            JOBS[arguments.job],
+            _job(arguments.job, arguments),
             installation.read,
             installation.warehouse,
             run_id=arguments.run_id,
@@ -79,14 +96,14 @@ def _serve(arguments: argparse.Namespace) -> int:
     cycles = repeat_cycles(
         installation.read,
         installation.warehouse,
-        [JOBS[name] for name in arguments.jobs],
+        [_job(name, arguments) for name in arguments.jobs],
         pause_seconds=arguments.pause,
         stop=stop,
     )
     status = 0
     for reports in islice(cycles, arguments.cycles):
         status = _show(reports)
-    return status
+    return 0 if stop.is_set() else status
 
 
 def _query(arguments: argparse.Namespace) -> int:

@@ -41,26 +41,28 @@ class LinkageModel:
     @classmethod
     def fit(cls, fields: Sequence[str], pairs: np.ndarray) -> "LinkageModel":
         """Learn from ``pairs``, the pair counts with one axis per field and one entry per level."""
-        levels = np.indices(pairs.shape).reshape(len(fields), -1)
+        levels = dict(zip(fields, np.indices(pairs.shape).reshape(len(fields), -1), strict=True))
         counts = pairs.ravel()
 
-        def shares(weights: np.ndarray) -> np.ndarray:
-            tallies = np.array([np.bincount(level, weights) for level in levels]) + _PSEUDO_COUNT
-            return tallies / tallies.sum(axis=1, keepdims=True)
+        def shares(weights: np.ndarray) -> dict[str, list[float]]:
+            tallies = {
+                field: np.bincount(levels[field], weights) + _PSEUDO_COUNT for field in fields
+            }
+            return {field: (tally / tally.sum()).tolist() for field, tally in tallies.items()}
 
         def expected(weights: np.ndarray) -> np.ndarray:
-            likelihood = np.take_along_axis(shares(weights), levels, axis=1).prod(axis=0)
-            return (weights.sum() + _PSEUDO_COUNT) * likelihood
+            per_field = [np.take(share, levels[field]) for field, share in shares(weights).items()]
+            return (weights.sum() + _PSEUDO_COUNT) * np.prod(per_field, axis=0)
 
         # First guess: all pairs that agree on two fields match, and half of those that do on one.
-        matches = counts * np.minimum((levels != DIFFERENT).sum(axis=0) / 2, 1)
+        matches = counts * np.minimum(sum(level != DIFFERENT for level in levels.values()) / 2, 1)
         for _ in range(_EM_STEPS):
             as_match, as_chance = expected(matches), expected(counts - matches)
             matches = counts * (as_match / (as_match + as_chance))
         return cls(
             match_share=float((matches.sum() + _PSEUDO_COUNT) / (counts.sum() + 2 * _PSEUDO_COUNT)),
-            same_party=dict(zip(fields, shares(matches).tolist(), strict=True)),
-            by_chance=dict(zip(fields, shares(counts - matches).tolist(), strict=True)),
+            same_party=shares(matches),
+            by_chance=shares(counts - matches),
         )
 
     def odds(self) -> Column:
@@ -77,10 +79,11 @@ class Linkage:
 
     Both have an ``id`` and the same cleaned text fields, null where nothing is known. An id may
     have several rows. In ``typo_field``, values one edit apart count as a level of their own.
+    The shared values are found and stored on construction, once for learning and scoring.
     """
 
     def __init__(self, known: DataFrame, incoming: DataFrame, typo_field: str):
-        self.known, self.incoming = known, incoming
+        self.known, self.incoming, self.typo_field = known, incoming, typo_field
         self.fields = [name for name in known.columns if name != "id"]
         near, _ = materialize(near_values(incoming, known, typo_field), "near-values")
         self._probes = self._filed(incoming, {typo_field: near})
@@ -96,7 +99,7 @@ class Linkage:
         """Fit a model to these records."""
         bucket_pairs = F.col("known_ids").cast("double") * F.col("incoming_ids")
         telling = self._buckets.where(bucket_pairs <= _TELLING_PAIRS)
-        pairs = np.zeros([len(LEVELS)] * len(self.fields))
+        pairs = np.zeros([1 + (TYPO if name == self.typo_field else SAME) for name in self.fields])
         for *pattern, count in telling.groupBy(*self.fields).agg(F.sum(bucket_pairs)).collect():
             pairs[tuple(pattern)] = count
         pairs.flat[0] = self.known.count() * self.incoming.count()
@@ -104,7 +107,7 @@ class Linkage:
         # turns "agree at least on these" into "agree on just these".
         for axis in range(pairs.ndim):
             by_level = np.moveaxis(pairs, axis, 0)
-            by_level[DIFFERENT] -= by_level[SAME] + by_level[TYPO]
+            by_level[DIFFERENT] -= by_level[SAME:].sum(axis=0)
         return LinkageModel.fit(self.fields, pairs.clip(min=0))
 
     def best_matches(self, model: LinkageModel) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mergeline import schemas
-from mergeline.operators.upsert import MergeRule
+from mergeline.operators.upsert import MergeRule, as_inserted
 from mergeline.plans import extracts
 from mergeline.sources.parquet import TableReader
 
@@ -42,6 +42,19 @@ class Feed:
         """The same feed with some fields of its rule changed."""
         return replace(self, rule=replace(self.rule, **changes))
 
+    def repeatable(self) -> "Feed":
+        """A variant that is never refused, and adds nothing if the same snapshot comes again.
+
+        Rows are cleaned before they are matched, null keys match, and one row per key counts.
+        """
+
+        def cleaned(*tables: DataFrame) -> DataFrame:
+            rows = as_inserted(self.extract(*tables), self.rule, self.columns)
+            return rows.select(*self.columns.names)
+
+        first_by = self.rule.first_by or self.columns.names
+        return replace(self.with_rule(null_safe=True, first_by=first_by), extract=cleaned)
+
 
 @dataclass(frozen=True, eq=False)
 class FollowUp:

@@ -187,6 +187,18 @@ SERVICE_CYCLE_SQL = sql.over_views(
 )
 
 
+def sync_repeatable(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Sync customers and corporate accounts so that running it again neither fails nor adds rows.
+
+    Keys are cleaned first, null keys match and one row per key counts. Reports on each target.
+    """
+    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    cycle = [jobs.CUSTOMERS.repeatable(), jobs.CORPORATE.repeatable()]
+    return cycle_summary(run_cycle(folder.table, warehouse, cycle), warehouse)
+
+
 def sync_last_good_snapshot(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -22,6 +22,8 @@ def build_session(app_name: str = "mergeline", local_cores: int | None = None) -
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        # Every cycle runs the same plans, more than the default cache of compiled code holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local_cores is not None:

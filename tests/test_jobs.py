@@ -19,9 +19,10 @@ from mergeline import (
 from mergeline.plans import feeds, jobs
 from mergeline.plans.service import cycle_summary
 from mergeline.queries import syncs
-from mergeline.schemas import BILLING_CUSTOMER, TEXT, schema_of
+from mergeline.schemas import BILLING_CUSTOMER, TARGETS, TEXT, schema_of
 from mergeline.sources.targets import ParquetTarget
-from tests.support import bag, frame, plain_merge, table_rows
+from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import bag, frame, loose, plain_merge, table_rows
 
 
 @pytest.fixture
@@ -164,6 +165,31 @@ def test_a_second_survey_sync_changes_nothing(spark, awkward_dir, tmp_path):
     assert bag(syncs.sync_survey(spark, awkward_dir, str(tmp_path))) == first
 
 
+def test_a_repeatable_sync_loads_each_key_once_and_then_settles(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", awkward_tables(conflicts=TARGETS))
+    path = str(tmp_path / "warehouse")
+
+    def sync():
+        report = {
+            row.target_table: row for row in syncs.sync_repeatable(spark, data_dir, path).collect()
+        }
+        return report, [
+            stored(Warehouse(spark, path), job) for job in (jobs.CUSTOMERS, jobs.CORPORATE)
+        ]
+
+    (first, rows), (second, rows_again) = sync(), sync()
+    active = {
+        row[0] and loose(row[0].strip(" "))
+        for row in table_rows(data_dir, "erp_client")
+        if row[5] == 1
+    }
+    held = [loose(row[0]) for row in table_rows(data_dir, "tgt_company")]
+    assert first["tgt_company"].inserted_rows == len(active - set(held))
+    assert first["tgt_company"].updated_rows == sum(code in active for code in held)
+    assert {(row.outcome, row.inserted_rows) for row in second.values()} == {("merged", 0)}
+    assert rows_again == rows
+
+
 def test_the_caller_can_supply_a_follow_up_with_a_target_of_its_own(spark, tmp_path):
     logins = ParquetTarget(spark, str(tmp_path / "logins"), schema_of(login=TEXT))
     follow_up = FollowUp(
