@@ -1,12 +1,12 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour with the least hash, and the edges are rewritten
-between the nodes so chosen. A constant share of the nodes goes each time, so a chain of any
-length takes logarithmically many passes, and finished components leave the work at once.
-See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+Each pass ranks the nodes by a fresh hash. Every node is renamed to a well-ranked one within two
+steps, and the edges are rewritten between the new names. A star of any size closes in one pass,
+a chain loses a constant share of its nodes in each, and finished components leave the work at
+once. The idea is from Bögeholz, Brand and Todor, "In-database connected component analysis".
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.operators.joins import lookup_join
@@ -39,14 +39,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
-    ]
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    """Each node's ``component`` in this pass: its best neighbour, or that one's if it is better."""
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("id"))
+
+    arcs = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    best = arcs.groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("neighbour"))
+    onward = lookup_join(best, best.toDF("neighbour", "beyond"), ["neighbour"], skewed_like=arcs)
+    chosen = F.least(ranked("neighbour"), ranked("beyond"))
+    return onward.select("node", chosen["id"].alias("component"))
 
 
 def _renamed(rows: DataFrame, columns: list[str], choice: DataFrame) -> DataFrame:

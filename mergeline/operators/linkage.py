@@ -93,7 +93,8 @@ class Linkage:
         sought = self._probes.groupBy("bucket", *self.fields).agg(
             F.count_distinct("id").alias("incoming_ids")
         )
-        self._buckets, _ = materialize(sought.join(held, "bucket"), "shared-values")
+        shared = sought.join(_never_broadcast(held), "bucket")
+        self._buckets, _ = materialize(shared, "shared-values")
 
     def learn(self) -> LinkageModel:
         """Fit a model to these records."""
@@ -162,13 +163,17 @@ def near_values(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     one missing, extra or wrong character and two swapped ones. Only distinct values take part,
     so the spellings that meet on one key are limited by the alphabet, not by the data.
     """
-    candidates = _typo_keys(rows, column).join(
-        _typo_keys(others, column).toDF("other", "key"), "key"
-    )
+    theirs = _typo_keys(others, column).toDF("other", "key")
+    candidates = _typo_keys(rows, column).join(_never_broadcast(theirs), "key")
     different = candidates.where(F.col("value") != F.col("other"))
     return different.groupBy("value").agg(F.collect_set("other").alias("near"))
 
 
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark sizes exploded rows like the rows that they came from, and might broadcast them."""
+    return exploded.hint("merge")
+
+
 def _typo_keys(rows: DataFrame, column: str) -> DataFrame:
     """A ``key`` for each distinct text as it is and with each single character dropped.
 

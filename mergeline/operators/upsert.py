@@ -305,5 +305,6 @@ def _typed_values(
     assignments: Assignments | None, source: DataFrame, target: StructType
 ) -> dict[str, Column]:
     if assignments is None:
-        assignments = {name: F.col(name) for name in source.columns if name in target.names}
+        offered = {name.lower() for name in source.columns}
+        assignments = {name: F.col(name) for name in target.names if name.lower() in offered}
     return {name: _column(value).cast(target[name].dataType) for name, value in assignments.items()}

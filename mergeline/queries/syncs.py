@@ -1,7 +1,8 @@
 """Whole sync jobs, from a folder of source tables into a warehouse.
 
 Targets start as ``sync_target`` holds them. Pass ``warehouse_dir`` to keep what is written, and
-to go on from there on the next call.
+to go on from there on the next call. A refused merge is logged as an error and audited; call
+``run_job`` to get it as a report.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,9 +145,8 @@ def sync_corporate_resume(
         feed.target: reopened.target(feed.target).read().select(*feed.rule.keys).toDF("key_value")
         for feed in jobs.CORPORATE.feeds
     }
-    return stack_named("target_table", keys).groupBy("target_table", "key_value").agg(
-        F.count("*").alias("row_count")
-    )
+    stored = stack_named("target_table", keys)
+    return stored.groupBy("target_table", "key_value").agg(F.count("*").alias("row_count"))
 
 
 SYNC_CORPORATE_RESUME_SQL = sql.over_views(f"""

@@ -158,7 +158,7 @@ class OverdueRuns(StreamJob):
         )
 
     def _restart_points(self, unseen: Version) -> DataFrame:
-        """Per installation with unseen lines, a line before them at which no run is under way.
+        """Per installation with unseen lines, the line from which its runs must be rebuilt.
 
         Any earlier start will do, so recent batches are searched first, and older ones only if
         an installation has none there. Without any, its first unseen line is the place.

@@ -1,5 +1,6 @@
 """Building small frames, comparing results, and plain Python versions of what Spark computes."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -43,6 +44,11 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_in(rows: DataFrame, carrying: str = "") -> int:
+    """How many shuffles the plan has; with ``carrying``, only those that move this column."""
+    return len(re.findall(rf"\) Exchange\nInput.*{carrying}", plan_of(rows)))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in [*SOURCES, "sync_target"]:

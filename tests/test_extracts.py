@@ -1,9 +1,9 @@
 import pytest
 
 from mergeline import ParquetFolder
-from mergeline.plans import extracts, feeds
+from mergeline.plans import extracts, feeds, survey
 from mergeline.schemas import SOURCES
-from tests.support import bag, configured, frame, plan_of
+from tests.support import bag, configured, frame, plan_of, shuffles_in
 
 BOTH_ENDS = [(1, 1, "near", "Ann", "1"), (1, 2, "far", "Bo", "2")]
 
@@ -73,3 +73,15 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, feed, push
 def test_no_extract_forces_a_broadcast(spark, sample_dir, feed):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(feed.pull(ParquetFolder(spark, sample_dir).table))
+
+
+@pytest.mark.parametrize("view", [extracts.survey, survey.site_matched])
+def test_equipment_is_shuffled_once_even_with_a_hot_link(spark, sample_dir, as_if_large, view):
+    rows = view(*ParquetFolder(spark, sample_dir).tables(*feeds.SURVEY.reads))
+    assert shuffles_in(rows, carrying="item_code") == 1
+
+
+def test_first_rows_are_chosen_without_shuffling_raw_equipment(spark, sample_dir, as_if_large):
+    rows = survey.first_row_per_link(*ParquetFolder(spark, sample_dir).tables(*feeds.SURVEY.reads))
+    assert shuffles_in(rows, carrying="item_code") == 0
+    assert "partial_min" in plan_of(rows)

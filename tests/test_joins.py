@@ -51,6 +51,22 @@ def test_no_task_gets_a_hot_key_whole(spark, hot_key, hot_side):
         assert largest_task_share(balanced_join(left, right, ["k"], "full")) < 0.2
 
 
+def test_a_recomputed_task_sends_each_row_to_the_same_place(spark):
+    """A task that is run again after a lost executor may see its rows in another order."""
+    rows, table = spark.range(12_000).withColumn(
+        "k", F.least("id", F.lit(0))
+    ), spark.range(3).toDF("k")
+
+    def placement(order):
+        joined = lookup_join(rows.sortWithinPartitions(order), table, ["k"])
+        return dict(joined.select("id", F.spark_partition_id()).collect())
+
+    with configured(spark, UNCOALESCED):
+        forwards, backwards = placement(F.asc("id")), placement(F.desc("id"))
+    assert forwards == backwards
+    assert len(set(forwards.values())) > 1
+
+
 def test_only_hot_keys_are_found(spark):
     with configured(spark, UNCOALESCED):
         assert list(find_hot_keys(a_third_on(spark, -5), ["k"])) == ["-5"]
