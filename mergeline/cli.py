@@ -5,6 +5,7 @@ import inspect
 import logging
 import signal
 from collections.abc import Sequence
+from functools import partial
 from itertools import islice
 from threading import Event
 
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result; without it, show a preview")
+    query.add_argument("--state", help="a folder in which a sync or stream goes on between calls")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
@@ -107,7 +109,12 @@ def _serve(arguments: argparse.Namespace) -> int:
 
 
 def _query(arguments: argparse.Namespace) -> int:
-    result = QUERIES[arguments.name](build_session(local_cores=arguments.local), arguments.data_dir)
+    query = QUERIES[arguments.name]
+    if arguments.state:
+        if "state_dir" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{arguments.name} keeps no state")
+        query = partial(query, state_dir=arguments.state)
+    result = query(build_session(local_cores=arguments.local), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

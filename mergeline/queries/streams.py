@@ -1,6 +1,6 @@
 """Streaming jobs over the files of a source table.
 
-Each call processes the files that have landed and returns the stored result. Pass ``job_dir``
+Each call processes the files that have landed and returns the stored result. Pass ``state_dir``
 to keep the job's checkpoint and tables, so that the next call takes only the new files.
 """
 
@@ -18,21 +18,21 @@ from mergeline.streaming.rows import LatestState, SurveyExtract
 from mergeline.streaming.snapshots import ChangeFeed, SnapshotUpsert
 
 
-def stream_upsert(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The billing target after each landed pull has been merged once, whole and in order."""
     folder, feed = ParquetFolder(spark, data_dir), feeds.BILLING_CUSTOMERS
     pulls = folder.stream("billing_customer")
-    path = job_dir or scratch_folder(spark, "stream")
+    path = state_dir or scratch_folder(spark, "stream")
     job = SnapshotUpsert(spark, path, pulls.schema, folder.target(feed.target), feed.rule)
     return job.catch_up(pulls).finish().read()
 
 
 def stream_latest_state(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Each billing account's newest values, however late and out of order its rows arrive."""
     pulls = ParquetFolder(spark, data_dir).stream("billing_customer")
-    job = LatestState(spark, job_dir or scratch_folder(spark, "stream"), pulls.schema, ACCOUNTS)
+    job = LatestState(spark, state_dir or scratch_folder(spark, "stream"), pulls.schema, ACCOUNTS)
     return job.catch_up(pulls).read()
 
 
@@ -42,10 +42,12 @@ SELECT account, state.*, min(snapshot_no) OVER own AS first_snapshot, snapshot_n
 FROM states WINDOW own AS (PARTITION BY account) QUALIFY snapshot_no = max(snapshot_no) OVER own"""
 
 
-def stream_change_feed(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_change_feed(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """A feed of each billing value that changed from one appearance of its account to the next."""
     pulls = ParquetFolder(spark, data_dir).stream("billing_customer")
-    job = ChangeFeed(spark, job_dir or scratch_folder(spark, "stream"), pulls.schema, ACCOUNTS)
+    job = ChangeFeed(spark, state_dir or scratch_folder(spark, "stream"), pulls.schema, ACCOUNTS)
     return job.catch_up(pulls).finish().read()
 
 
@@ -60,20 +62,22 @@ STREAM_CHANGE_FEED_SQL = f"WITH {ACCOUNT_STATE_VIEWS} " + " UNION ALL ".join(
 
 
 def stream_survey_extract(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """The survey extract, built up from equipment rows as they arrive."""
     folder = ParquetFolder(spark, data_dir)
-    job = SurveyExtract(spark, job_dir or scratch_folder(spark, "stream"), folder.table)
+    job = SurveyExtract(spark, state_dir or scratch_folder(spark, "stream"), folder.table)
     return job.catch_up(folder.stream("erp_equipment")).read()
 
 
 STREAM_SURVEY_EXTRACT_SQL = EXTRACT_SURVEY_SQL
 
 
-def stream_log_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_log_counts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Hourly counts of lines, runs, failures, stale sources and load errors per installation."""
-    job = LogCounts(spark, job_dir or scratch_folder(spark, "stream"))
+    job = LogCounts(spark, state_dir or scratch_folder(spark, "stream"))
     return job.catch_up(ParquetFolder(spark, data_dir).stream("sync_log")).read()
 
 
@@ -89,10 +93,10 @@ FROM (SELECT DISTINCT * FROM sync_log) GROUP BY ALL"""
 
 
 def stream_overdue_runs(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """An alert for each run that took over five minutes, or has had no end for that long."""
-    job = OverdueRuns(spark, job_dir or scratch_folder(spark, "stream"))
+    job = OverdueRuns(spark, state_dir or scratch_folder(spark, "stream"))
     return job.catch_up(ParquetFolder(spark, data_dir).stream("sync_log")).read()
 
 

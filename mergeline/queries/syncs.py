@@ -1,6 +1,6 @@
 """Whole sync jobs, from a folder of source tables into a warehouse.
 
-Targets start as ``sync_target`` holds them. Pass ``warehouse_dir`` to keep what is written, and
+Targets start as ``sync_target`` holds them. Pass ``state_dir`` to keep what is written, and
 to go on from there on the next call. A refused merge is logged as an error and audited; call
 ``run_job`` to get it as a report.
 """
@@ -32,10 +32,10 @@ STRICT_SUMMARY = schema_of(
 
 
 def _open(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+    spark: SparkSession, data_dir: str, state_dir: str | None
 ) -> tuple[ParquetFolder, Warehouse]:
     folder = ParquetFolder(spark, data_dir)
-    path = warehouse_dir or scratch_folder(spark, "warehouse")
+    path = state_dir or scratch_folder(spark, "warehouse")
     return folder, Warehouse(spark, path, starting_targets=folder.target)
 
 
@@ -46,10 +46,10 @@ def _stored_targets(job: Job, warehouse: Warehouse) -> DataFrame:
 
 
 def sync_customers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Sync customer links, billing customers and employees, add missing users; return all four."""
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     run_job(jobs.CUSTOMERS, folder.table, warehouse)
     return _stored_targets(jobs.CUSTOMERS, warehouse).select(
         "target_table",
@@ -72,9 +72,9 @@ _CUSTOMER_TARGETS = {
 SYNC_CUSTOMERS_SQL = sql.over_views(sql.stored_together(_CUSTOMER_TARGETS))
 
 
-def sync_survey(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sync_survey(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stage the whole equipment survey, upsert one row per link, and return the stored target."""
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     run_job(jobs.SURVEY, folder.table, warehouse)
     return warehouse.target("tgt_survey").read()
 
@@ -84,10 +84,10 @@ SYNC_SURVEY_SQL = sql.over_views(f"SELECT * EXCLUDE (action) FROM ({_SURVEY_TARG
 
 
 def sync_survey_strict(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Sync every survey row under the strict rule, and report whether and why that is refused."""
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     (step,) = run_job(jobs.SURVEY_STRICT, folder.table, warehouse).steps
     counts = step.counts
     line = (
@@ -112,10 +112,10 @@ FROM (SELECT count(*) AS n FROM survey SEMI JOIN tgt_survey USING (link_record_i
 
 
 def sync_corporate(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Sync active companies and then their circuits to billing, and return both stored targets."""
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     run_job(jobs.CORPORATE, folder.table, warehouse)
     stored = _stored_targets(jobs.CORPORATE, warehouse)
     return stored.select(*stored.drop("remark").columns, "remark")
@@ -131,13 +131,13 @@ SYNC_CORPORATE_SQL = sql.over_views(_CORPORATE_TARGETS)
 
 
 def sync_corporate_resume(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Pause the corporate sync after the companies, finish it from storage, and count rows per key.
 
     Merging the companies twice would show here, as null and space-led codes would be doubled.
     """
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     paused = run_job(jobs.CORPORATE, folder.table, warehouse, stop_after="tgt_company")
     _, reopened = _open(spark, data_dir, warehouse.path)
     run_job(jobs.CORPORATE, folder.table, reopened, run_id=paused.run_id)
@@ -156,10 +156,10 @@ FROM ({_CORPORATE_TARGETS}) GROUP BY ALL""")
 
 
 def service_cycle(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Run one cycle of the service, customers and then survey, and report on each target."""
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     return cycle_summary(run_cycle(folder.table, warehouse), warehouse)
 
 
@@ -188,31 +188,31 @@ SERVICE_CYCLE_SQL = sql.over_views(
 
 
 def sync_repeatable(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Sync customers and corporate accounts so that running it again neither fails nor adds rows.
 
     Keys are cleaned first, null keys match and one row per key counts. Reports on each target.
     """
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     cycle = [jobs.CUSTOMERS.repeatable(), jobs.CORPORATE.repeatable()]
     return cycle_summary(run_cycle(folder.table, warehouse, cycle), warehouse)
 
 
 def sync_last_good_snapshot(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Sync billing once per past run. A run whose pull is missing merges the last staged one."""
-    folder, warehouse = _open(spark, data_dir, warehouse_dir)
+    folder, warehouse = _open(spark, data_dir, state_dir)
     return replay_pulls(folder.table("billing_customer"), warehouse)
 
 
 def sync_initial_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Fill the seven empty targets of a new installation, and report their rows and keys."""
     folder = ParquetFolder(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, state_dir or scratch_folder(spark, "warehouse"))
     with warehouse.audit.batched():
         map_concurrently(
             spark,

@@ -35,6 +35,14 @@ def test_queries_are_listed_and_can_be_written_out(spark, awkward_dir, tmp_path,
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
 
 
+def test_a_stream_with_a_state_folder_takes_each_file_once(awkward_dir, tmp_path):
+    for _ in range(2):
+        cli.main(["query", "stream_survey_extract", awkward_dir, "--state", str(tmp_path)])
+    assert len(list(tmp_path.glob("survey/v*"))) == 1
+    with pytest.raises(SystemExit, match="keeps no state"):
+        cli.main(["query", "row_counts", awkward_dir, "--state", str(tmp_path)])
+
+
 def test_a_refusal_shows_in_the_exit_status(tmp_path, settings, capsys):
     data_dir = write_tables(tmp_path / "data", awkward_tables(conflicts=["tgt_company"]))
     path = settings(f'source_folder = "{data_dir}"\nstarting_targets = "{data_dir}"')
