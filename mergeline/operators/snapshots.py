@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mergeline.functions.keys import KeyComparison, loose_key
 from mergeline.functions.values import lookup, total
 from mergeline.operators.grouping import first_per_key
+from mergeline.operators.skew import find_hot_keys
 
 SNAPSHOT = "snapshot_no"
 CUT_SHARE_DIVISOR = 10
@@ -43,9 +44,17 @@ class SnapshotSeries:
         """Key, snapshot and values of every row that has an id."""
         return pulls.where(F.isnotnull(self.id_column)).select(self._key(), SNAPSHOT, *self.values)
 
-    def states(self, pulls: DataFrame) -> DataFrame:
-        """One row per key and snapshot."""
-        return first_per_key(self.keyed(pulls), [self.key, SNAPSHOT], self.values)
+    def states(self, pulls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """One row per key and snapshot of ``pulls``, together with any ``earlier`` states."""
+        rows = self.keyed(pulls)
+        hot = find_hot_keys(rows, [self.key])
+        if earlier is not None:
+            rows = rows.unionByName(earlier)
+        if not hot:
+            # One shuffle then serves both this and the windows over it. A hot key's rows must
+            # instead be reduced before they are shuffled.
+            rows = rows.repartition(self.key)
+        return first_per_key(rows, [self.key, SNAPSHOT], self.values)
 
     def differences(self, pulls: DataFrame) -> DataFrame:
         """The keys ``added``, ``changed`` and ``removed`` from each snapshot to the next one."""

@@ -14,6 +14,7 @@ from mergeline.functions.messages import LOGGED_JOBS
 from mergeline.functions.values import total
 from mergeline.operators.joins import lookup_join
 from mergeline.operators.ordered import BLOCK, with_blocks, with_earlier_max, with_preceding
+from mergeline.sources.scratch import materialize
 
 BASELINE_PULLS = 5
 JUMP_SHARE_DIVISOR = 5
@@ -113,8 +114,10 @@ def short_loads(log: DataFrame) -> DataFrame:
         total("staged").alias("staged_rows"),
         F.bool_or(F.col("milestone") == "done").alias("done"),
     )
-    uneven = per_table.where(F.col("pulled_rows") != F.col("staged_rows")).drop("done")
-    done_runs = per_table.where("done").select("start_line_id")
+    is_uneven = F.col("pulled_rows") != F.col("staged_rows")
+    notable, _ = materialize(per_table.where(is_uneven | F.col("done")), "loads")
+    done_runs = notable.where("done").select("start_line_id")
+    uneven = notable.where(is_uneven).drop("done")
     return lookup_join(uneven, done_runs, ["start_line_id"], "inner")
 
 

@@ -16,6 +16,7 @@ from mergeline.operators.skew import NO_HOT_KEYS, fits_broadcast
 from mergeline.operators.upsert import ACTION, INSERTED, KEPT, merged_rows
 from mergeline.plans import feeds
 from mergeline.plans.extracts import LINK, LINK_END, link_details, with_links_and_sites
+from mergeline.sources.scratch import materialize
 
 REPLACED = "replaced"
 
@@ -61,7 +62,9 @@ def with_links_replaced(
 
     The ``action`` is settled per link, before the join, so the survey rows need no extra shuffle.
     """
-    marked_links = mark_matches(link_details(links), target, LINK, "loaded")
+    marked = mark_matches(link_details(links), target, LINK, "loaded")
+    # Stored, the links have a known size, and Spark does not take them for the larger side.
+    marked_links, _ = materialize(marked, "links")
     pulled = with_links_and_sites(equipment, marked_links, sites).select(
         *schemas.SURVEY.names, F.when(F.col("loaded"), REPLACED).otherwise(INSERTED).alias(ACTION)
     )

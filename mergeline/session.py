@@ -10,22 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Settings that must be in place before Spark starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Every cycle runs the same plans, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the deployment has made its own.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spares sorting the large side of a join when the other's partitions prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(app_name: str = "mergeline", local_cores: int | None = None) -> SparkSession:
-    """A session for sync jobs.
+    """A session for sync jobs. The library works with any other session too.
 
     On a cluster, leave ``local_cores`` out: the master, the shuffle width and
     ``spark.checkpoint.dir`` then come from ``spark-submit``.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        # Every cycle runs the same plans, more than the default cache of compiled code holds.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS)
     if local_cores is not None:
         builder = (
             builder.master(f"local[{local_cores}]")
@@ -34,7 +40,10 @@ def build_session(app_name: str = "mergeline", local_cores: int | None = None) -
             .config("spark.sql.files.openCostInBytes", "512k")
             .config("spark.ui.showConsoleProgress", "false")
         )
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, value in _DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

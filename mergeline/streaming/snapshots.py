@@ -148,7 +148,7 @@ class ChangeFeed(WholeSnapshotJob):
 
     def apply(self, base: DataFrame, parts: Sequence[Part], batch_id: int) -> None:
         label = Mark(parts[0].value, parts[-1].value, batch_id).label
-        states = base.unionByName(self.series.states(self.inbox.read_all(parts)))
+        states = self.series.states(self.inbox.read_all(parts), earlier=base)
         if not self.feed.labelled(label):
             self.feed.write(self.series.value_changes(states), label)
         newest = F.max(F.struct(SNAPSHOT, *self.series.values)).alias("newest")

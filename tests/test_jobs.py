@@ -139,6 +139,13 @@ def test_a_paused_run_is_finished_from_storage_alone_and_only_once(folder, reope
     assert [step for _, step in trail if step in ("paused", "done")] == ["paused", "done", "done"]
 
 
+def test_a_paused_run_cannot_put_its_old_snapshot_over_a_later_one(folder, reopen):
+    run_job(jobs.CORPORATE, folder.table, reopen(), run_id="old", stop_after="tgt_company")
+    run_job(jobs.CORPORATE, folder.table, reopen(), run_id="new")
+    with pytest.raises(JobFailed, match="a later run"):
+        run_job(jobs.CORPORATE, folder.table, reopen(), run_id="old")
+
+
 def test_a_crash_just_after_a_target_is_written_does_not_repeat_its_merge(
     spark, folder, reopen, tmp_path
 ):

@@ -1,12 +1,14 @@
 """Hand-made logs for the rules by which lines become runs. The lines are made up."""
 
+import random
+import re
 from datetime import timedelta
 
 import pytest
 
 from mergeline.plans import run_log
 from mergeline.schemas import SOURCES
-from tests.awkward_tables import START
+from tests.awkward_tables import START, awkward_log
 from tests.support import bag, frame
 
 
@@ -44,6 +46,27 @@ def test_a_run_ends_at_its_own_jobs_first_end_or_at_the_next_start(spark):
     )
 
 
+def test_runs_equal_reading_the_log_line_by_line(spark, as_if_large):
+    log = awkward_log(random.Random(9), lines=1_500)
+    expected, running = [], {}
+    for line_id, installation, _, message in sorted(set(log)):
+        run, message = running.get(installation), message or ""
+        if message in ("start customers", "start survey"):
+            run = {"start_line_id": line_id, "job": message.removeprefix("start ")}
+            running[installation] = run | {"outcome": "unfinished", "pulled_rows": 0, "warnings": 0}
+            expected.append(running[installation])
+        elif run is None:
+            continue
+        elif message == f"done {run['job']}" or message.startswith(f"failed {run['job']}:"):
+            running.pop(installation)["outcome"] = message.split()[0]
+        elif pull := re.fullmatch("pulled [a-z_]+: ([0-9]{1,10})", message):
+            run["pulled_rows"] += int(pull[1])
+        elif message.startswith(("stale ", "load_error ")):
+            run["warnings"] += 1
+    runs = run_log.runs(frame(spark, log, SOURCES["sync_log"]))
+    assert bag(runs.select(*expected[0])) == bag(run.values() for run in expected)
+
+
 def test_two_successes_at_one_instant_have_a_gap_of_zero(spark):
     log = log_of(spark, (5, "done survey"), (5, "done survey"), (6, "done customers"))
     report = run_log.freshness(log.union(log)).drop("installation", "last_success_at")
