@@ -123,8 +123,8 @@ def _query(arguments: argparse.Namespace) -> int:
 
 
 def _list(arguments: argparse.Namespace) -> int:
-    for name, query in QUERIES.items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    print("".join(f"{name:28}{summary}\n" for name, summary in summaries.items()), end="")
     return 0
 
 
