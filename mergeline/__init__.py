@@ -1,6 +1,13 @@
 """Keep keyed tables in step with their sources on Spark: extract, stage, upsert and audit."""
 
-from mergeline.operators.upsert import MergeCounts, MergeRefused, MergeResult, MergeRule, upsert
+from mergeline.operators.upsert import (
+    MergeCounts,
+    MergeRefused,
+    MergeResult,
+    MergeRule,
+    SyncWarning,
+    upsert,
+)
 from mergeline.plans.feeds import Feed, FollowUp
 from mergeline.plans.jobs import Job, JobFailed, JobReport, run_job
 from mergeline.plans.service import repeat_cycles, run_cycle
@@ -23,6 +30,7 @@ __all__ = [
     "MergeResult",
     "MergeRule",
     "ParquetFolder",
+    "SyncWarning",
     "Warehouse",
     "build_session",
     "repeat_cycles",

@@ -2,18 +2,23 @@
 
 Adaptive execution does not split a full outer join, the right side of a left join, or a join
 fed by an aggregate, and a sync needs all three. These joins salt hot keys themselves. They
-never force a broadcast: a side within Spark's size limit is left for Spark to broadcast, and
-then nothing is shuffled and nothing needs salting.
+never force the broadcast of a side: one within Spark's size limit is left for Spark to
+broadcast, and then nothing is shuffled and nothing needs salting.
 """
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergeline.functions.values import lookup
-from mergeline.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fits_broadcast, key_text
+from mergeline.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    fits_broadcast,
+    with_piece_counts,
+)
 
 JoinType = Literal["inner", "left", "full"]
 
@@ -47,16 +52,20 @@ def lookup_join(
     how: Literal["inner", "left"] = "left",
     *,
     skewed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """``balanced_join`` with a ``table`` that has one row per key.
 
     Looking for hot keys computes ``rows`` once more. If that takes a join, name the plain table
     that their key comes from as ``skewed_like``, and it is scanned instead.
+
+    A hot key's rows are spread by all their columns, which Spark then has to read. Naming a few
+    that tell the rows apart as ``spread_by`` lets it skip those that the result does not need.
     """
     if _needs_no_shuffle(rows, table, how):
         return rows.join(table, list(on), how)
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, on)
-    return _salted_join(rows, table, on, how, hot, NO_HOT_KEYS)
+    return _salted_join(rows, table, on, how, hot, NO_HOT_KEYS, spread_by)
 
 
 def mark_matches(
@@ -89,12 +98,14 @@ def _salted_join(
     how: JoinType,
     left_hot: HotKeys,
     right_hot: HotKeys,
+    spread_left_by: Sequence[str] = (),
 ) -> DataFrame:
     if not left_hot and not right_hot:
         return left.join(right, list(on), how)
-    key = key_text(on)
-    left = _copy(_cut(left, key, left_hot, "_left_piece"), key, right_hot, "_right_piece")
-    right = _copy(_cut(right, key, right_hot, "_right_piece"), key, left_hot, "_left_piece")
+    left = _cut(left, on, left_hot, "_left_piece", spread_left_by or left.columns)
+    right = _cut(right, on, right_hot, "_right_piece", right.columns)
+    left = _copy(left, on, right_hot, "_right_piece")
+    right = _copy(right, on, left_hot, "_left_piece")
     joined = left.withColumnRenamed("_copies", "_left_copies").join(
         right.withColumnRenamed("_copies", "_right_copies"),
         [*on, "_left_piece", "_right_piece"],
@@ -107,11 +118,9 @@ def _salted_join(
     )
 
 
-def _matchable(hot: HotKeys) -> HotKeys:
-    return {key: pieces for key, pieces in hot.items() if key is not None}
-
-
-def _cut(rows: DataFrame, key: Column, hot: HotKeys, piece: str) -> DataFrame:
+def _cut(
+    rows: DataFrame, on: Sequence[str], hot: HotKeys, piece: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Assign each row of a hot key to one of the key's pieces, and other rows to piece 0.
 
     The choice depends on the row's values and its input partition, not on row order, so a
@@ -119,12 +128,12 @@ def _cut(rows: DataFrame, key: Column, hot: HotKeys, piece: str) -> DataFrame:
     """
     if not hot:
         return rows.withColumn(piece, F.lit(0))
-    pieces = F.when(key.isNull(), hot.get(None)).otherwise(lookup(key, _matchable(hot)))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    return rows.withColumn(piece, F.coalesce(salt, F.lit(0)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), "_pieces")
+    counted = with_piece_counts(rows, on, hot, "_pieces")
+    return counted.withColumn(piece, F.coalesce(salt, F.lit(0))).drop("_pieces")
 
 
-def _copy(rows: DataFrame, key: Column, hot: HotKeys, piece: str) -> DataFrame:
+def _copy(rows: DataFrame, on: Sequence[str], hot: HotKeys, piece: str) -> DataFrame:
     """Repeat each row once per piece that the other side cut its key into.
 
     If only the null key was cut, nothing is repeated. The piece still must not be a literal, or
@@ -132,5 +141,5 @@ def _copy(rows: DataFrame, key: Column, hot: HotKeys, piece: str) -> DataFrame:
     """
     if not hot:
         return rows.withColumns({"_copies": F.lit(1), piece: F.lit(0)})
-    counted = rows.withColumn("_copies", F.coalesce(lookup(key, _matchable(hot)), F.lit(1)))
+    counted = with_piece_counts(rows, on, {**hot, None: 1}, "_copies").fillna({"_copies": 1})
     return counted.withColumn(piece, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))

@@ -13,10 +13,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mergeline.operators.skew import find_hot_keys, key_text
+from mergeline.operators.skew import find_hot_keys, with_piece_counts
 
 BLOCK = "_block"
-_MAX_BLOCKS = 2_000
 
 
 def with_blocks(rows: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
@@ -29,9 +28,10 @@ def with_blocks(rows: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
     hot = find_hot_keys(rows, by)
     if not hot:
         return rows.withColumn(BLOCK, F.lit(0))
-    is_hot = key_text(by).isin(list(hot))
-    blocks = min(_MAX_BLOCKS, sum(hot.values()))
-    placed = rows.withColumn("_place", F.when(is_hot, order.cast("double")).otherwise(-math.inf))
+    is_hot, blocks = F.isnotnull("_pieces"), sum(hot.values())
+    placed = with_piece_counts(rows, by, hot, "_pieces").withColumn(
+        "_place", F.when(is_hot, order.cast("double")).otherwise(-math.inf)
+    )
     shares = [index / blocks for index in range(blocks)]
     starts = placed.where(is_hot).approxQuantile("_place", shares, 0.25 / blocks)
     # The first start is the exact minimum, which leaves block 0 to the groups that are not hot.

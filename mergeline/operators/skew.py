@@ -1,18 +1,18 @@
 """Finding the keys that hold too many rows for one task.
 
-What is found here only decides how rows are spread over tasks. It never changes a result.
+What is found here only decides how rows are spread over tasks. It never changes a result. A key is
+hot from half of a task's even share on, so there are at most twice as many as shuffle partitions.
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.functions.keys import composite_key
-from mergeline.functions.values import most_frequent
-from mergeline.session import shuffle_width
+from mergeline.schemas import INT, TEXT, schema_of
+from mergeline.session import report_frame, shuffle_width
 
 # The text of each hot key (None for the null key) and the number of pieces to cut it into.
 HotKeys = Mapping[str | None, int]
@@ -20,9 +20,10 @@ NO_HOT_KEYS: HotKeys = {}
 
 MIN_HOT_ROWS = 5_000
 MIN_PROBED_BYTES = 32 * 1024
-MAX_HOT_KEYS = 256
-_SKETCH_SIZE = 2_048
-_CANDIDATE_SLOTS = 65_536
+# The smallest hot key is expected this often in the probe, which estimates it to within a tenth.
+_PROBED_ROWS_PER_KEY = 100
+# Hot keys are cut well below the limit, since several pieces may hash to the same task.
+_PIECES_PER_LIMIT = 4
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -35,41 +36,41 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def key_text(keys: Sequence[str]) -> Column:
-    """The text under which ``HotKeys`` lists a row's key."""
-    return composite_key([F.col(key) for key in keys]).cast("string")
-
-
-def hot_among(spark: SparkSession, key_rows: Mapping[str | None, int], all_rows: int) -> HotKeys:
-    """The counted keys that hold over half of one task's even share of ``all_rows``.
-
-    They are cut well below that size, since several pieces may hash to the same task.
-    """
-    limit = max(MIN_HOT_ROWS, all_rows / shuffle_width(spark) / 2)
-    heaviest = Counter(key_rows).most_common(MAX_HOT_KEYS)
-    return {key: math.ceil(4 * rows / limit) for key, rows in heaviest if rows > limit}
-
-
-def candidate_slot(key: Column, key_rows: Column) -> Column:
-    """Sorts counted keys into a fixed number of slots, and those too small to be hot into null.
-
-    Totals taken per slot, each with its largest key, show the hot keys without a further pass.
-    """
-    return F.when(key_rows > MIN_HOT_ROWS, F.pmod(F.hash(key), F.lit(_CANDIDATE_SLOTS)))
+def hot_limit(spark: SparkSession, all_rows: float) -> float:
+    """The number of rows above which a key is hot."""
+    return max(MIN_HOT_ROWS, all_rows / shuffle_width(spark) / 2)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The hot keys of ``rows``, from one pass of a fixed-size sketch over the key columns.
+    """All hot keys of ``rows``, however many, from counting a seeded probe of the key columns.
 
-    Every key returned does occur in ``rows``. Tiny input is not scanned. Lesser skew, beyond the
-    heaviest keys, is left to adaptive execution.
+    Every key returned does occur in ``rows``. Tiny input is not scanned.
     """
     spark = rows.sparkSession
     key_columns = rows.select(*keys)
     if _estimated_bytes(key_columns) < MIN_PROBED_BYTES:
         return NO_HOT_KEYS
-    sketch = most_frequent(key_text(keys), MAX_HOT_KEYS, _SKETCH_SIZE)
-    # Each task sends one sketch, so their number must not grow with the number of files.
-    sketched = key_columns.coalesce(shuffle_width(spark)).agg(sketch, F.count("*"))
-    heaviest, all_rows = sketched.first()
-    return hot_among(spark, dict(heaviest), all_rows)
+    share = min(1.0, _PROBED_ROWS_PER_KEY / MIN_HOT_ROWS)
+    sizes = (
+        key_columns.sample(share, seed=0)
+        .groupBy(_key_text(keys).alias("key"))
+        .agg((F.count("*") / share).alias("rows"))
+    )
+    large = sizes.where(F.col("rows") > MIN_HOT_ROWS)
+    weighed = large.withColumn("all_rows", sizes.agg(F.sum("rows")).scalar())
+    hot = weighed.where(F.col("rows") * 2 * shuffle_width(spark) > F.col("all_rows"))
+    return {
+        key: math.ceil(_PIECES_PER_LIMIT * key_rows / hot_limit(spark, all_rows))
+        for key, key_rows, all_rows in hot.collect()
+    }
+
+
+def with_piece_counts(rows: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
+    """``rows`` with the column ``name``: the pieces of a row's key, or null if that is not hot."""
+    table = report_frame(rows.sparkSession, hot.items(), schema_of(_hot_key=TEXT, **{name: INT}))
+    same_key = _key_text(keys).eqNullSafe(F.col("_hot_key"))
+    return rows.join(F.broadcast(table), same_key, "left").drop("_hot_key")
+
+
+def _key_text(keys: Sequence[str]) -> Column:
+    return composite_key([F.col(key) for key in keys]).cast("string")

@@ -6,22 +6,23 @@ repeats in the input, a window over its states holds no more rows than there are
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mergeline.functions.keys import KeyComparison, loose_key
-from mergeline.functions.values import lookup, total
+from mergeline.functions.values import total
 from mergeline.operators.grouping import first_per_key
+from mergeline.operators.joins import lookup_join
 from mergeline.operators.skew import find_hot_keys
+from mergeline.sources.scratch import materialize
 
 SNAPSHOT = "snapshot_no"
 CUT_SHARE_DIVISOR = 10
 
 
 def snapshot_numbers(pulls: DataFrame) -> list[int]:
-    """The snapshots present, ascending. There is one number per pull, whatever its size."""
+    """The snapshots present, ascending, for a caller that runs a job of its own for each."""
     return sorted(number for (number,) in pulls.select(SNAPSHOT).distinct().collect())
 
 
@@ -58,14 +59,15 @@ class SnapshotSeries:
 
     def differences(self, pulls: DataFrame) -> DataFrame:
         """The keys ``added``, ``changed`` and ``removed`` from each snapshot to the next one."""
-        numbers = snapshot_numbers(pulls)
-        before, after = _next_in(numbers[::-1]), _next_in(numbers)
+        before, after = F.col("_before"), F.col("_after")
         number, state, order = F.col(SNAPSHOT), F.struct(*self.values), self._in_order()
         arrival = F.when(~F.lag(number).over(order).eqNullSafe(before), "added").when(
             F.lag(state).over(order) != state, "changed"
         )
         departure = F.when(~F.lead(number).over(order).eqNullSafe(after), "removed")
-        judged = self.states(pulls).withColumns({"_arrival": arrival, "_departure": departure})
+        timeline = _timeline(pulls.select(SNAPSHOT).distinct())
+        states = lookup_join(self.states(pulls), timeline, [SNAPSHOT], skewed_like=pulls)
+        judged = states.withColumns({"_arrival": arrival, "_departure": departure})
         events = F.stack(F.lit(2), number, before, "_arrival", after, number, "_departure")
         return (
             judged.select(self.key, *self.values, events.alias("_at", "previous_no", "change_type"))
@@ -134,13 +136,11 @@ class SnapshotSeries:
         A row is late if it landed after a later snapshot had begun. A snapshot ``looks_cut`` if
         it lost more than a tenth of the keys of the one before it.
         """
-        began = dict(pulls.groupBy(SNAPSHOT).agg(F.min(F.unix_micros(landed_at))).collect())
-        newest_first = sorted(began, reverse=True)
-        earliest_so_far = accumulate((began[number] for number in newest_first), min)
-        deadlines = dict(zip(newest_first[1:], earliest_so_far, strict=False))
-        is_late = F.unix_micros(landed_at) > lookup(F.col(SNAPSHOT), deadlines)
-        after = _next_in(sorted(began))
-        figures = self._figures(pulls, is_late, after)
+        began = pulls.groupBy(SNAPSHOT).agg(F.min(landed_at).alias("_began"))
+        later = Window.orderBy(F.desc(SNAPSHOT)).rowsBetween(Window.unboundedPreceding, -1)
+        timeline = _timeline(began.select(SNAPSHOT, F.min("_began").over(later).alias("_deadline")))
+        placed, after = lookup_join(pulls, timeline, [SNAPSHOT]), F.col("_after")
+        figures = self._figures(placed, is_late=F.col(landed_at) > F.col("_deadline"))
 
         # Each snapshot's figures are filed under itself and, as "previous", under its successor.
         own, nothing = F.struct(*figures.columns), F.lit(None)
@@ -164,14 +164,14 @@ class SnapshotSeries:
             )
         )
 
-    def _figures(self, pulls: DataFrame, is_late: Column, after: Column) -> DataFrame:
-        """Each snapshot's counts. Its ``leaving_keys`` are those that the one ``after`` lacks."""
-        has_key, rows = F.isnotnull(self.key), F.col("rows")
+    def _figures(self, pulls: DataFrame, is_late: Column) -> DataFrame:
+        """Each snapshot's counts. Its ``leaving_keys`` are those that the one ``_after`` lacks."""
+        has_key, rows, after = F.isnotnull(self.key), F.col("rows"), F.col("_after")
         return (
-            pulls.groupBy(self._key(), SNAPSHOT)
+            pulls.groupBy(self._key(), SNAPSHOT, after)
             .agg(F.count("*").alias("rows"), F.count_if(is_late).alias("late"))
             .withColumn("stays", F.lead(SNAPSHOT).over(self._in_order()).eqNullSafe(after))
-            .groupBy(SNAPSHOT)
+            .groupBy(SNAPSHOT, after)
             .agg(
                 F.sum(rows).alias("row_count"),
                 total(F.when(~has_key, rows)).alias("null_key_rows"),
@@ -189,6 +189,8 @@ class SnapshotSeries:
         return Window.partitionBy(self.key).orderBy(SNAPSHOT)
 
 
-def _next_in(numbers: Sequence[int]) -> Column:
-    """The entry of ``numbers`` that follows a row's snapshot; null after the last."""
-    return lookup(F.col(SNAPSHOT), dict(pairwise(numbers))).cast("int")
+def _timeline(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot, stored with the numbers ``_before`` and ``_after`` its own."""
+    order = Window.orderBy(SNAPSHOT)
+    neighbours = {"_before": F.lag(SNAPSHOT).over(order), "_after": F.lead(SNAPSHOT).over(order)}
+    return materialize(snapshots.withColumns(neighbours), "snapshots")[0]

@@ -5,10 +5,11 @@ matches, and its nulls overwrite values. Unmatched source rows are all inserted,
 included. If two source rows match one target row, the whole merge is refused.
 
 A merge takes two passes. The first reads only the keys. Before anything is written, it tells what
-would happen and which keys are hot. The second shuffles each side once, for a full outer join.
+would happen and if any key is hot. The second shuffles each side once, for a full outer join.
 """
 
 import logging
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql.types import StringType, StructType
 from mergeline.functions.keys import KeyComparison, composite_key, loose_key
 from mergeline.operators.grouping import count_by_key, first_per_key
 from mergeline.operators.joins import balanced_join, without_matches
-from mergeline.operators.skew import HotKeys, candidate_slot, hot_among, key_text
+from mergeline.operators.skew import NO_HOT_KEYS, HotKeys, hot_limit
 
 logger = logging.getLogger(__name__)
 
@@ -149,6 +150,25 @@ class MergeRefused(Exception):
         self.counts = counts
 
 
+class SyncWarning(UserWarning):
+    """A merge was refused or a job failed, and the call that ran it still returned.
+
+    ``outcome`` holds the ``MergeCounts`` or the ``JobReport``. This reaches callers that only get
+    rows back; ``warnings.catch_warnings`` collects it, and a filter can make it an error.
+    """
+
+    def __init__(self, message: str, outcome: object):
+        super().__init__(message)
+        self.outcome = outcome
+
+
+def report_refusal(rule: MergeRule, counts: MergeCounts) -> None:
+    """Log a refusal and warn the caller of it."""
+    message = f"merge on {', '.join(rule.keys)} {counts}"
+    logger.warning(message)
+    warnings.warn(SyncWarning(message, counts), stacklevel=3)
+
+
 @dataclass(frozen=True)
 class MergeResult:
     """The target after a merge, with an ``action`` per row. If refused, every row is kept."""
@@ -169,7 +189,7 @@ def upsert(target: DataFrame, source: DataFrame, rule: MergeRule) -> MergeResult
         raise ValueError(f"the target must not have a column named {ACTION!r}")
     counts, target_hot, source_hot = _count_keys(target, source, rule)
     if counts.refused:
-        logger.warning("merge on %s %s", ", ".join(rule.keys), counts)
+        report_refusal(rule, counts)
         return MergeResult(target.withColumn(ACTION, F.lit(KEPT)), counts)
 
     if rule.insert_only:
@@ -249,9 +269,11 @@ def as_inserted(source: DataFrame, rule: MergeRule, target: StructType) -> DataF
 
 
 class _KeyCounts(NamedTuple):
+    """A merge's counts, and per side ``NO_HOT_KEYS``, or ``None`` if it has some to look for."""
+
     counts: MergeCounts
-    target_hot: HotKeys
-    source_hot: HotKeys
+    target_hot: HotKeys | None
+    source_hot: HotKeys | None
 
 
 def _count_keys(target: DataFrame, source: DataFrame, rule: MergeRule) -> _KeyCounts:
@@ -273,22 +295,13 @@ def _count_keys(target: DataFrame, source: DataFrame, rule: MergeRule) -> _KeyCo
         "conflict_keys": F.when(conflict, 1),
         "conflict_rows": F.when(conflict, pulled),
     }
-    sizes = F.struct(key_text([KEY]).alias("text"), stored, taken.alias("taken"))
-    slots = (
-        per_key.groupBy(candidate_slot(F.col(KEY), stored + taken))
-        .agg(
-            F.max_by(sizes, stored + taken).alias("largest"),
-            *(F.sum(rows).alias(name) for name, rows in figures.items()),
-        )
-        .collect()
-    )
-    counts = MergeCounts(**{name: sum(slot[name] or 0 for slot in slots) for name in figures})
-
-    def hot(side: str) -> HotKeys:
-        key_rows = {slot.largest.text: slot.largest[side] for slot in slots}
-        return hot_among(target.sparkSession, key_rows, counts.rows_after)
-
-    return _KeyCounts(counts, target_hot=hot("stored"), source_hot=hot("taken"))
+    *sums, most_stored, most_taken = per_key.agg(
+        *(F.sum(rows) for rows in figures.values()), F.max(stored), F.max(taken)
+    ).collect()[0]
+    counts = MergeCounts(**{name: rows or 0 for name, rows in zip(figures, sums, strict=True)})
+    limit = hot_limit(target.sparkSession, counts.rows_after)
+    hot = [None if (most or 0) > limit else NO_HOT_KEYS for most in (most_stored, most_taken)]
+    return _KeyCounts(counts, *hot)
 
 
 def _appended(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:

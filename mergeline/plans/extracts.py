@@ -50,7 +50,7 @@ def with_served_end(links: DataFrame, far_end_service: int = FAR_END_SERVICE) ->
 
 def with_customers(links: DataFrame, customers: DataFrame) -> DataFrame:
     """Every link with its customer's columns, null if it has none."""
-    return lookup_join(links, customers, ["cust_record_id"])
+    return lookup_join(links, customers, ["cust_record_id"], spread_by=LINK)
 
 
 def with_served_sites(
@@ -119,6 +119,12 @@ def link_details(links: DataFrame) -> DataFrame:
     return links.select("link_record_id", "link_name", "link_id", "otc", "mrc")
 
 
+def link_sites(links: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ``link_details`` once per site ``address``, or once with null if there is no site."""
+    addresses = sites.select("link_record_id", "address")
+    return balanced_join(link_details(links), addresses, LINK, "left", left_hot=NO_HOT_KEYS)
+
+
 def with_links_and_sites(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> DataFrame:
     """Equipment of known links with the columns of ``links``, once per site ``address``."""
     addresses = sites.select("link_record_id", "address")

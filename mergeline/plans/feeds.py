@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mergeline import schemas
-from mergeline.operators.upsert import MergeRule, as_inserted
+from mergeline.operators.skew import fits_broadcast
+from mergeline.operators.upsert import Assignments, MergeRule, as_inserted
 from mergeline.plans import extracts
 from mergeline.sources.parquet import TableReader
+from mergeline.sources.scratch import materialize
 
 # The billing system's name and address columns hold this many characters.
 TEXT_WIDTH = 500
@@ -25,6 +27,7 @@ class Feed:
         reads: The source tables that ``extract`` takes, in order.
         columns: The staging table's schema.
         optional: If the source is down, merge the last staged snapshot instead of failing.
+        sets_aside: Keep the rows that the rule's ``first_by`` leaves out in a table of their own.
     """
 
     name: str
@@ -34,10 +37,21 @@ class Feed:
     target: str
     rule: MergeRule
     optional: bool = False
+    sets_aside: bool = False
 
     def pull(self, read: TableReader) -> DataFrame:
         return self.extract(*map(read, self.reads))
 
+    def pull_for_reuse(self, read: TableReader) -> DataFrame:
+        """``pull`` for a caller that makes several passes. An extract that shuffles is stored."""
+        tables = [read(name) for name in self.reads]
+        rows = self.extract(*tables)
+        return rows if all(map(fits_broadcast, tables[1:])) else materialize(rows, self.name)[0]
+
+    def evaluated_at_source(self) -> "Feed":
+        """A variant that reads its finished extract, as one table under the feed's own name."""
+        return replace(self, reads=(self.name,), extract=lambda rows: rows)
+
     def with_rule(self, **changes) -> "Feed":
         """The same feed with some fields of its rule changed."""
         return replace(self, rule=replace(self.rule, **changes))
@@ -46,14 +60,23 @@ class Feed:
         """A variant that is never refused, and adds nothing if the same snapshot comes again.
 
         Rows are cleaned before they are matched, null keys match, and one row per key counts.
+        The other rows, with or without a key, are set aside.
         """
 
         def cleaned(*tables: DataFrame) -> DataFrame:
             rows = as_inserted(self.extract(*tables), self.rule, self.columns)
             return rows.select(*self.columns.names)
 
-        first_by = self.rule.first_by or self.columns.names
-        return replace(self.with_rule(null_safe=True, first_by=first_by), extract=cleaned)
+        def as_they_are(assignments: Assignments | None) -> Assignments | None:
+            return assignments and {name: F.col(name) for name in assignments}
+
+        lenient = self.with_rule(
+            update=as_they_are(self.rule.update),
+            insert=as_they_are(self.rule.insert),
+            null_safe=True,
+            first_by=self.rule.first_by or self.columns.names,
+        )
+        return replace(lenient, extract=cleaned, sets_aside=True)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,7 +1,7 @@
 """Single upserts into the targets of ``sync_target``. Each result row tells its ``action``.
 
-A refused merge logs a warning and returns the target with every row ``kept``. To act on a
-refusal, use ``merge_feed``, whose result has the counts and can raise.
+A refused merge issues a ``SyncWarning`` and returns the target with every row ``kept``. The
+result of ``merge_feed`` also has the counts and can raise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ from mergeline.sources.scratch import materialize
 
 
 def merge_feed(feed: Feed, folder: ParquetFolder) -> MergeResult:
-    """Upsert a feed's extract into its target, both from ``folder``, without storing anything."""
-    return upsert(folder.target(feed.target), feed.pull(folder.table), feed.rule)
+    """Upsert a feed's extract into its target, both from ``folder``, and store no target."""
+    return upsert(folder.target(feed.target), feed.pull_for_reuse(folder.table), feed.rule)
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def merge_trimmed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feeds.CIRCUITS.with_rule(
         first_by=["circuit_id", "company_id", "location_name", "address"]
     )
-    cleaned = as_inserted(feed.pull(folder.table), feed.rule, schemas.CIRCUIT)
+    cleaned = as_inserted(feed.pull_for_reuse(folder.table), feed.rule, schemas.CIRCUIT)
     with_code = cleaned.where(F.isnotnull("circuit_id"))
     return upsert(folder.target(feed.target), with_code, feed.rule).rows
 

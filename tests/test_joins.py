@@ -1,8 +1,14 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from mergeline import ParquetFolder
+from mergeline.operators import skew
 from mergeline.operators.joins import balanced_join, lookup_join, mark_matches, without_matches
 from mergeline.operators.skew import find_hot_keys
+from mergeline.plans import feeds
+from tests.awkward_tables import write_tables
 from tests.support import bag, configured, frame, plan_of
 
 UNCOALESCED = {
@@ -73,11 +79,31 @@ def test_only_hot_keys_are_found(spark):
         assert not find_hot_keys(spark.range(90_000), ["id"])
 
 
+def test_thousands_of_hot_keys_are_all_found_and_split(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_width", lambda _: 20_000)
+    rows = spark.range(120_000).withColumn("k", F.col("id") % 4_000)
+    assert len(find_hot_keys(rows, ["k"])) == 4_000
+    with configured(spark, UNCOALESCED):
+        joined = lookup_join(rows, spark.range(4_000).toDF("k"), ["k"])
+        tasks = joined.select("k", F.spark_partition_id()).distinct().groupBy("k").count()
+        assert tasks.where("count > 1").count() == 4_000
+
+
+def test_a_hot_customer_does_not_make_the_extract_read_unused_columns(spark, as_if_large, tmp_path):
+    links = [(number, 1, *[None] * 6) for number in range(50)]
+    folder = ParquetFolder(spark, write_tables(tmp_path, {"erp_link": links}))
+    plan = plan_of(feeds.CUSTOMER_LINKS.pull(folder.table))
+    assert "_left_piece" in plan
+    assert "otc" not in plan and "mrc" not in plan
+    assert "Join" not in plan_of(feeds.CUSTOMER_LINKS.pull_for_reuse(folder.table))
+
+
 def test_a_table_is_broadcast_only_within_the_sessions_size_limit(spark):
     rows, table = a_third_on(spark, 0), spark.range(1_000).select(F.col("id").alias("k"), "id")
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, table, ["k"]))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert "Broadcast" not in plan_of(lookup_join(rows, table, ["k"]))
+        plan = plan_of(lookup_join(rows, table, ["k"]))
+    assert all("_hot_key" in sent for sent in re.findall(r"\) BroadcastExchange\nInput.*", plan))
 
 
 def test_matches_never_repeat_a_row(spark):

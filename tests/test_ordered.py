@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from mergeline.operators import skew
 from mergeline.operators.ordered import BLOCK, with_blocks, with_earlier_max, with_preceding
 from tests.support import bag, frame, plan_of
 
@@ -29,6 +30,14 @@ def test_only_the_hot_group_is_cut_and_its_blocks_are_even(series, as_if_large):
     assert max(size for *_, size in sizes) < 25
 
 
+def test_hundreds_of_hot_groups_are_all_cut(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_width", lambda _: 300)
+    rows = spark.range(30_000).withColumn("g", F.floor(F.col("id") / 100))
+    sizes = with_blocks(rows, ["g"], F.col("id")).groupBy(BLOCK).count().collect()
+    assert len(sizes) > 2_000
+    assert max(size for _, size in sizes) < 25
+
+
 def test_earlier_max_crosses_blocks(series, as_if_large):
     rare = F.when(F.col("v") < 20, F.col("at"))
     blocked = with_earlier_max(with_blocks(series, ["g"], F.col("at")), ["g"], "at", last=rare)
