@@ -23,8 +23,6 @@ from mergeline.sources.scratch import materialize
 LEVELS = ("different", "same", "typo")
 DIFFERENT, SAME, TYPO = range(len(LEVELS))
 
-# A bucket with more pairs stands for a shared desk or dealer. It is scored, but teaches nothing.
-_TELLING_PAIRS = 25
 _TYPO_WINDOW = 128
 _EM_STEPS = 200
 _PSEUDO_COUNT = 0.5
@@ -39,10 +37,10 @@ class LinkageModel:
     by_chance: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, fields: Sequence[str], pairs: np.ndarray) -> "LinkageModel":
-        """Learn from ``pairs``, the pair counts with one axis per field and one entry per level."""
+    def fit(cls, fields: Sequence[str], pairs: np.ndarray, parties: np.ndarray) -> "LinkageModel":
+        """Learn from the two arrays of ``Linkage.pair_counts``."""
         levels = dict(zip(fields, np.indices(pairs.shape).reshape(len(fields), -1), strict=True))
-        counts = pairs.ravel()
+        counts, possible = pairs.ravel(), np.minimum(pairs, parties).ravel()
 
         def shares(weights: np.ndarray) -> dict[str, list[float]]:
             tallies = {
@@ -54,11 +52,11 @@ class LinkageModel:
             per_field = [np.take(share, levels[field]) for field, share in shares(weights).items()]
             return (weights.sum() + _PSEUDO_COUNT) * np.prod(per_field, axis=0)
 
-        # First guess: all pairs that agree on two fields match, and half of those that do on one.
-        matches = counts * np.minimum(sum(level != DIFFERENT for level in levels.values()) / 2, 1)
+        # First guess: all possible pairs that agree on two fields match, and half of those on one.
+        matches = possible * np.minimum(sum(level != DIFFERENT for level in levels.values()) / 2, 1)
         for _ in range(_EM_STEPS):
             as_match, as_chance = expected(matches), expected(counts - matches)
-            matches = counts * (as_match / (as_match + as_chance))
+            matches = np.minimum(counts * (as_match / (as_match + as_chance)), possible)
         return cls(
             match_share=float((matches.sum() + _PSEUDO_COUNT) / (counts.sum() + 2 * _PSEUDO_COUNT)),
             same_party=shares(matches),
@@ -77,18 +75,19 @@ class LinkageModel:
 class Linkage:
     """The agreements between ``known`` and ``incoming`` records.
 
-    Both have an ``id`` and the same cleaned text fields, null where nothing is known. An id may
-    have several rows. In ``typo_field``, values one edit apart count as a level of their own.
-    The shared values are found and stored on construction, once for learning and scoring.
+    Both have an ``id``, the ``code`` under which a record is reported, and the same cleaned text
+    fields, null where nothing is known. An id may have several rows. In ``typo_field``, values
+    one edit apart count as a level of their own. The shared values are found and stored on
+    construction, once for learning and scoring.
     """
 
     def __init__(self, known: DataFrame, incoming: DataFrame, typo_field: str):
         self.known, self.incoming, self.typo_field = known, incoming, typo_field
-        self.fields = [name for name in known.columns if name != "id"]
+        self.fields = [name for name in known.columns if name not in ("id", "code")]
         near, _ = materialize(near_values(incoming, known, typo_field), "near-values")
         self._probes = self._filed(incoming, {typo_field: near})
         held = self._filed(known, {}).groupBy("bucket").agg(
-            F.count_distinct("id").alias("known_ids"), F.min("id").alias("known_id")
+            F.count_distinct("id").alias("known_ids"), F.min("code").alias("known_code")
         )
         sought = self._probes.groupBy("bucket", *self.fields).agg(
             F.count_distinct("id").alias("incoming_ids")
@@ -97,22 +96,32 @@ class Linkage:
         self._buckets, _ = materialize(shared, "shared-values")
 
     def learn(self) -> LinkageModel:
-        """Fit a model to these records."""
-        bucket_pairs = F.col("known_ids").cast("double") * F.col("incoming_ids")
-        telling = self._buckets.where(bucket_pairs <= _TELLING_PAIRS)
-        pairs = np.zeros([1 + (TYPO if name == self.typo_field else SAME) for name in self.fields])
-        for *pattern, count in telling.groupBy(*self.fields).agg(F.sum(bucket_pairs)).collect():
-            pairs[tuple(pattern)] = count
-        pairs.flat[0] = self.known.count() * self.incoming.count()
+        """Fit a model to all pairs of these records."""
+        return LinkageModel.fit(self.fields, *self.pair_counts())
+
+    def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that show each pattern of agreement, and how many parties they can stand for.
+
+        Both have one axis per field and one entry per level. The second discounts common values:
+        the ``k * m`` pairs that share a dealer's number hold at most ``min(k, m)`` parties.
+        """
+        known, incoming = F.col("known_ids").cast("double"), F.col("incoming_ids")
+        sums = F.sum(known * incoming), F.sum(F.least(known, incoming))
+        shape = [1 + (TYPO if name == self.typo_field else SAME) for name in self.fields]
+        counts = np.zeros([*shape, len(sums)])
+        for *pattern, pairs, parties in self._buckets.groupBy(*self.fields).agg(*sums).collect():
+            counts[tuple(pattern)] = pairs, parties
+        ids = [rows.select("id").distinct().count() for rows in (self.known, self.incoming)]
+        counts[(DIFFERENT,) * len(shape)] = ids[0] * ids[1], min(ids)
         # A bucket says nothing of its other fields. Removing the pairs that agree there as well
         # turns "agree at least on these" into "agree on just these".
-        for axis in range(pairs.ndim):
-            by_level = np.moveaxis(pairs, axis, 0)
+        for axis in range(len(shape)):
+            by_level = np.moveaxis(counts, axis, 0)
             by_level[DIFFERENT] -= by_level[SAME:].sum(axis=0)
-        return LinkageModel.fit(self.fields, pairs.clip(min=0))
+        return counts[..., 0].clip(min=0), counts[..., 1].clip(min=0)
 
     def best_matches(self, model: LinkageModel) -> DataFrame:
-        """Per incoming ``id``: the likeliest ``known_id``, its ``probability`` and the levels.
+        """Per incoming ``id``: the likeliest ``known_code``, its ``probability`` and the levels.
 
         Values that many incoming records share count for less, and known records that fit
         equally well share the probability. An id that agrees with nobody has probability 0.
@@ -121,7 +130,7 @@ class Linkage:
         scored = self._buckets.withColumn("probability", odds / (1 + F.col("known_ids") * odds))
         candidates = lookup_join(self._probes, scored, ["bucket", *self.fields], "inner").select(
             "id",
-            "known_id",
+            "known_code",
             "probability",
             *(F.lit(list(LEVELS))[F.col(field)].alias(field) for field in self.fields),
         )
@@ -151,6 +160,7 @@ class Linkage:
             )
         return rows.select(
             "id",
+            "code",
             F.xxhash64(*(f"{field}.value" for field in self.fields)).alias("bucket"),
             *(F.col(f"{field}.level").alias(field) for field in self.fields),
         ).where(sum(map(F.col, self.fields)) > DIFFERENT)

@@ -16,7 +16,6 @@ MATCH_PROBABILITY = 0.5
 
 # A contact is crowded if more clients than this, and more accounts too, have it.
 CROWD_SIZE = 16
-_MAX_CROWDED_CONTACTS = 4_096
 _MATCH_COUNTS = ("email_matches", "phone_matches", "any_matches")
 
 
@@ -39,15 +38,13 @@ def shared_contact_counts(
     theirs, _ = materialize(
         contacts_of(accounts, loose_key("customer_id").alias("account")), "contacts"
     )
-    crowded = F.col("contact").isin(_crowded_contacts(ours, theirs, crowd_size))
-    held = F.sort_array(F.collect_set("contact"))
-    client_classes = ours.where(crowded).groupBy("client_id").agg(held.alias("client_class"))
-    account_classes = theirs.where(crowded).groupBy("account").agg(held.alias("account_class"))
-
-    pairs = _ways_shared(
-        lookup_join(ours.where(~crowded), client_classes, ["client_id"]),
-        lookup_join(theirs.where(~crowded), account_classes, ["account"]),
-    )
+    holders = count_by_key(["contact"], clients=ours, accounts=theirs)
+    crowded = holders.where(F.least("clients", "accounts") > crowd_size)
+    crowds, _ = materialize(crowded.select("contact", F.col("accounts").alias("crowd")), "crowds")
+    client_classes, our_others = _classes_and_others(ours, crowds, "client_id", "client_class")
+    account_classes, their_others = _classes_and_others(theirs, crowds, "account", "account_class")
+
+    pairs = _ways_shared(our_others, their_others).withColumn("accounts", F.lit(1))
     by_class = _class_tallies(client_classes, account_classes)
     tallies = stack(
         [
@@ -64,11 +61,16 @@ def _is_email(contact: Column) -> Column:
     return contact.contains("@")
 
 
-def _crowded_contacts(ours: DataFrame, theirs: DataFrame, crowd_size: int) -> list[str]:
-    """The most crowded contacts. Any left off the list are still counted exactly, pair by pair."""
-    crowd = F.least("clients", "accounts")
-    holders = count_by_key(["contact"], clients=ours, accounts=theirs).where(crowd > crowd_size)
-    return [row.contact for row in holders.orderBy(crowd.desc()).take(_MAX_CROWDED_CONTACTS)]
+def _classes_and_others(
+    held: DataFrame, crowds: DataFrame, owner: str, class_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each owner's class, its crowded contacts from the largest down; and its other contacts."""
+    sized = lookup_join(held, crowds, ["contact"])
+    largest_first = F.sort_array(F.collect_list(F.struct("crowd", "contact")), asc=False)
+    classes = sized.dropna().groupBy(owner).agg(largest_first["contact"].alias(class_name))
+    classes, _ = materialize(classes, "classes")
+    others = sized.where(F.isnull("crowd")).drop("crowd")
+    return classes, lookup_join(others, classes, [owner], skewed_like=held)
 
 
 def _ways_shared(ours: DataFrame, theirs: DataFrame) -> DataFrame:
@@ -82,39 +84,50 @@ def _ways_shared(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
 def _class_tallies(client_classes: DataFrame, account_classes: DataFrame) -> DataFrame:
     """Per class of clients, the accounts that it matches through crowded contacts."""
-    ours = client_classes.select("client_class").distinct().withColumn(
-        "contact", F.explode("client_class")
+    steps = _class_steps(client_classes)
+    added = _added_up(_tallies_beyond_class(_class_overlaps(steps, account_classes)), "step")
+    return _added_up(lookup_join(steps, added, ["step"], "inner"), "client_class")
+
+
+def _class_steps(client_classes: DataFrame) -> DataFrame:
+    """Each class once per ``step``: its largest contact, its two largest, and so on."""
+    steps = F.transform("client_class", lambda _, index: F.slice("client_class", 1, index + 1))
+    return client_classes.select("client_class").distinct().withColumn("step", F.explode(steps))
+
+
+def _class_overlaps(steps: DataFrame, account_classes: DataFrame) -> DataFrame:
+    """Each distinct step with the classes of accounts that hold the contact which it adds.
+
+    Classes that begin alike share those steps, so the accounts of a dealer's number are gone
+    through once, not once for every office that also gives that number.
+    """
+    ours = steps.select(
+        "step",
+        F.element_at("step", -1).alias("contact"),
+        F.slice("step", 1, F.size("step") - 1).alias("client_class"),
     )
     theirs = (
         account_classes.groupBy("account_class")
         .agg(F.min("account").alias("account"), F.count("*").alias("accounts"))
-        .select("account", "accounts", F.explode("account_class").alias("contact"))
+        .withColumn("contact", F.explode("account_class"))
     )
-    by_email, by_phone, accounts = F.col("by_email"), F.col("by_phone"), F.col("accounts")
-    tallies = _ways_shared(ours, theirs).withColumns(
-        {
-            "email_matches": F.when(by_email, accounts),
-            "phone_matches": F.when(by_phone, accounts),
-            "any_matches": accounts,
-            "first_both_ways": F.when(by_email & by_phone, F.col("account")),
-            "first_any_way": F.col("account"),
-        }
-    )
-    return _added_up(tallies, "client_class")
+    is_email = _is_email(F.col("contact"))
+    overlaps = balanced_join(ours.distinct(), theirs, ["contact"])
+    return overlaps.withColumns({"by_email": is_email, "by_phone": ~is_email})
 
 
 def _tallies_beyond_class(pairs: DataFrame) -> DataFrame:
-    """What each directly matched pair adds to the counts of its classes."""
+    """What each match with ``accounts`` adds to those through the contacts of ``client_class``."""
     common = F.array_intersect("client_class", "account_class")
     class_email = F.exists(common, _is_email).eqNullSafe(True)
     class_phone = F.forall(common, _is_email).eqNullSafe(False)
-    by_email, by_phone = F.col("by_email"), F.col("by_phone")
+    by_email, by_phone, accounts = F.col("by_email"), F.col("by_phone"), F.col("accounts")
     both_ways = (by_email | class_email) & (by_phone | class_phone)
     return pairs.withColumns(
         {
-            "email_matches": (by_email & ~class_email).cast("long"),
-            "phone_matches": (by_phone & ~class_phone).cast("long"),
-            "any_matches": (~class_email & ~class_phone).cast("long"),
+            "email_matches": F.when(by_email & ~class_email, accounts),
+            "phone_matches": F.when(by_phone & ~class_phone, accounts),
+            "any_matches": F.when(~class_email & ~class_phone, accounts),
             "first_both_ways": F.when(both_ways, F.col("account")),
             "first_any_way": F.col("account"),
         }
@@ -163,17 +176,18 @@ def parties(clients: DataFrame, accounts: DataFrame) -> DataFrame:
 def account_linkage(clients: DataFrame, accounts: DataFrame) -> Linkage:
     """The agreements of billing accounts with ERP clients in name, email and phone."""
 
-    def records(rows: DataFrame, code: Column, name: str) -> DataFrame:
+    def records(rows: DataFrame, name: str) -> DataFrame:
         return rows.where(F.isnotnull("customer_id")).select(
-            code.alias("id"),
+            loose_key("customer_id").alias("id"),
+            F.col("customer_id").alias("code"),
             name_key(name).alias("name"),
             email_key("email").alias("email"),
             phone_key("mobile").alias("phone"),
         )
 
     return Linkage(
-        known=records(clients, loose_key("customer_id"), "company_name"),
-        incoming=records(accounts, loose_key("customer_id"), "customer_name"),
+        known=records(clients, "company_name"),
+        incoming=records(accounts, "customer_name"),
         typo_field="name",
     )
 
@@ -183,12 +197,13 @@ def likely_clients(
 ) -> DataFrame:
     """Per billing account, its likeliest client, the evidence, and whether that ``is_match``.
 
-    Without a ``model`` from earlier data, one is learnt from these records.
+    The ``client`` is the code exactly as the matching ERP record spells it. Without a ``model``
+    from earlier data, one is learnt from these records.
     """
     linkage = account_linkage(clients, accounts)
     return linkage.best_matches(model or linkage.learn()).select(
         F.col("id").alias("account"),
-        F.col("known_id").alias("client"),
+        F.col("known_code").alias("client"),
         *(F.col(field).alias(f"{field}_agreement") for field in linkage.fields),
         "probability",
         (F.col("probability") > MATCH_PROBABILITY).alias("is_match"),

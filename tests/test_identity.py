@@ -5,10 +5,12 @@ import re
 import string
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mergeline.operators.components import connected_components
+from mergeline.operators.joins import balanced_join
 from mergeline.operators.linkage import near_values
 from mergeline.plans import extracts, identity
 from mergeline.queries.identity import (
@@ -110,6 +112,26 @@ def test_a_number_that_everyone_shares_is_counted_without_ten_billion_pairs(spar
     assert summary.count().collect() == [(1, 100_000, 100_000, True, 100_000)]
 
 
+def test_offices_that_share_a_dealers_number_are_not_paired_with_each_other(spark, monkeypatch):
+    joined_rows = []
+
+    def counting_join(*arguments):
+        joined = balanced_join(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(identity, "balanced_join", counting_join)
+    offices, staff = 500, 17
+    everyone = spark.range(offices * staff).select(
+        F.col("id").cast("string").alias("customer_id"),
+        F.lit(DEALER_PHONE).alias("mobile"),
+        F.concat(F.col("id") % offices, F.lit("@x.example")).alias("email"),
+    )
+    counts = identity.shared_contact_counts(everyone, everyone).drop("client_id", "best_account")
+    assert counts.distinct().collect() == [(staff, offices * staff, offices * staff)]
+    assert sum(joined_rows) == 2 * offices
+
+
 def test_one_typo_is_found_anywhere_in_a_text_of_any_length(spark):
     chance = random.Random(2)
     original = "".join(chance.choices(string.ascii_lowercase, k=20_000))
@@ -153,7 +175,7 @@ def population(spark, seed: int, size: int = 600):
     for index in range(size):
         name, phone, email = details()
         if index < size // 3:
-            truth[f"b{index}"] = f"k{index}"
+            truth[f"b{index}"] = f"K{index}"
             own_name, own_phone, own_email = known[index]
             name = chance.choices([own_name.upper(), with_typo(own_name), name], [6, 3, 1])[0]
             phone = chance.choices([own_phone.replace(" ", "-"), phone, None], [7, 2, 1])[0]
@@ -168,6 +190,26 @@ def population(spark, seed: int, size: int = 600):
     ), truth
 
 
+def test_learning_counts_every_pair_even_those_of_a_dealers_number(spark):
+    linkage = identity.account_linkage(*population(spark, seed=3, size=300)[:2])
+
+    def same(first, second) -> int:
+        return int(first is not None and first == second)
+
+    def shortened(name):
+        return {name[:at] + name[at + 1 :] for at in range(len(name) + 1)}
+
+    expected, accounts = np.zeros((3, 2, 2)), linkage.incoming.collect()
+    for ours in linkage.known.collect():
+        for theirs in accounts:
+            is_near = bool(shortened(ours.name) & shortened(theirs.name))
+            name = same(ours.name, theirs.name) or 2 * is_near
+            expected[name, same(ours.email, theirs.email), same(ours.phone, theirs.phone)] += 1
+    pairs, parties = linkage.pair_counts()
+    assert pairs.tolist() == expected.tolist()
+    assert pairs[0, 0, 1] - parties[0, 0, 1] == 49
+
+
 def test_a_model_learnt_on_one_population_is_accurate_on_another(spark):
     clients, accounts, _ = population(spark, seed=1)
     model = identity.account_linkage(clients, accounts).learn()
