@@ -4,16 +4,18 @@ import argparse
 import inspect
 import logging
 import signal
+import warnings
 from collections.abc import Sequence
-from functools import partial
 from itertools import islice
 from threading import Event
 
+from mergeline.operators.upsert import SyncWarning
 from mergeline.plans.jobs import JOBS, Job, JobFailed, JobReport, run_job
 from mergeline.plans.service import CYCLE_SECONDS, SERVICE_JOBS, repeat_cycles
 from mergeline.queries.catalog import QUERIES
 from mergeline.session import build_session
 from mergeline.settings import Installation
+from mergeline.sources.versioned import KEEP_VERSIONS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,8 +52,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result; without it, show a preview")
     query.add_argument("--state", help="a folder in which a sync or stream goes on between calls")
+    query.add_argument(
+        "--all-landed", action="store_true", help="tell a stream that its newest snapshot is whole"
+    )
     query.set_defaults(command=_query)
 
+    superseded = commands.add_parser("superseded", help="list old versions that may be deleted")
+    superseded.add_argument("settings", help="the installation's TOML file")
+    superseded.add_argument("--keep", type=int, default=KEEP_VERSIONS, help="versions per table")
+    superseded.set_defaults(command=_superseded)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
@@ -73,15 +83,16 @@ def _installation(arguments: argparse.Namespace) -> Installation:
         raise SystemExit(f"cannot use {arguments.settings}: {error}") from error
 
 
-def _job(name: str, arguments: argparse.Namespace) -> Job:
-    return JOBS[name].repeatable() if arguments.repeatable else JOBS[name]
+def _job(name: str, installation: Installation, arguments: argparse.Namespace) -> Job:
+    job = installation.adapted(JOBS[name])
+    return job.repeatable() if arguments.repeatable else job
 
 
 def _run(arguments: argparse.Namespace) -> int:
     installation = _installation(arguments)
     try:
         report = run_job(
-            _job(arguments.job, arguments),
+            _job(arguments.job, installation, arguments),
             installation.read,
             installation.warehouse,
             run_id=arguments.run_id,
@@ -98,7 +109,7 @@ def _serve(arguments: argparse.Namespace) -> int:
     cycles = repeat_cycles(
         installation.read,
         installation.warehouse,
-        [_job(name, arguments) for name in arguments.jobs],
+        [_job(name, installation, arguments) for name in arguments.jobs],
         pause_seconds=arguments.pause,
         stop=stop,
     )
@@ -110,15 +121,25 @@ def _serve(arguments: argparse.Namespace) -> int:
 
 def _query(arguments: argparse.Namespace) -> int:
     query = QUERIES[arguments.name]
-    if arguments.state:
-        if "state_dir" not in inspect.signature(query).parameters:
-            raise SystemExit(f"{arguments.name} keeps no state")
-        query = partial(query, state_dir=arguments.state)
-    result = query(build_session(local_cores=arguments.local), arguments.data_dir)
+    given = {"state_dir": arguments.state, "all_landed": arguments.all_landed}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        reason = "keeps no state" if "state_dir" in unknown else "waits for no snapshot"
+        raise SystemExit(f"{arguments.name} {reason}")
+    with warnings.catch_warnings(record=True, action="always", category=SyncWarning) as caught:
+        result = query(build_session(local_cores=arguments.local), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=40)
+    for warning in caught:
+        print(warning.message)
+    return int(any(warning.category is SyncWarning for warning in caught))
+
+
+def _superseded(arguments: argparse.Namespace) -> int:
+    for path in _installation(arguments).warehouse.superseded(arguments.keep):
+        print(path)
     return 0
 
 

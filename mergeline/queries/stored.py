@@ -28,7 +28,7 @@ def _store_target(name: str, rows: DataFrame) -> DataFrame:
 
 def stage_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each billing pull in turn into one staging table whose columns have other names."""
-    pulls = ParquetFolder(spark, data_dir).table("billing_customer")
+    pulls = ParquetFolder(spark, data_dir).verified_table("billing_customer")
     warehouse = Warehouse(spark, scratch_folder(spark, "staging"))
     staging = warehouse.staging("accounts", ACCOUNT_STAGING)
     with warehouse.audit.batched():
@@ -69,9 +69,8 @@ def merge_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, feed = ParquetFolder(spark, data_dir), feeds.CUSTOMER_LINKS
     target = folder.target(feed.target)
-    screened, _ = materialize(
-        with_key_faults(feed.pull(folder.table), feed.rule, target.schema), "screened"
-    )
+    source = feed.pull_for_reuse(folder.verified_table)
+    screened, _ = materialize(with_key_faults(source, feed.rule, target.schema), "screened")
     quarantine = VersionedTable(spark, scratch_folder(spark, "quarantine"), screened.schema)
     quarantine.write(screened.where(F.isnotnull("reason")))
     merged = upsert(target, screened.where(F.isnull("reason")), feed.rule).or_raise()
@@ -93,7 +92,8 @@ UNION ALL BY NAME FROM screened WHERE action IS NOT NULL""")
 def merge_survey_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the survey without losing equipment, by replacing all rows of each surveyed link."""
     folder, feed = ParquetFolder(spark, data_dir), feeds.SURVEY
-    rows = survey.with_links_replaced(folder.target(feed.target), *folder.tables(*feed.reads))
+    sources = map(folder.verified_table, feed.reads)
+    rows = survey.with_links_replaced(folder.target(feed.target), *sources)
     return _store_target(feed.target, rows)
 
 

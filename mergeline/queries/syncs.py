@@ -1,8 +1,8 @@
 """Whole sync jobs, from a folder of source tables into a warehouse.
 
 Targets start as ``sync_target`` holds them. Pass ``state_dir`` to keep what is written, and
-to go on from there on the next call. A refused merge is logged as an error and audited; call
-``run_job`` to get it as a report.
+to go on from there on the next call. A refused merge is audited and reaches the caller as a
+``SyncWarning``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ def sync_customers(
 ) -> DataFrame:
     """Sync customer links, billing customers and employees, add missing users; return all four."""
     folder, warehouse = _open(spark, data_dir, state_dir)
-    run_job(jobs.CUSTOMERS, folder.table, warehouse)
+    run_job(jobs.CUSTOMERS, folder.verified_table, warehouse)
     return _stored_targets(jobs.CUSTOMERS, warehouse).select(
         "target_table",
         *("location_name", "link_id", "customer_id", "customer_name", "link_name"),
@@ -75,7 +75,7 @@ SYNC_CUSTOMERS_SQL = sql.over_views(sql.stored_together(_CUSTOMER_TARGETS))
 def sync_survey(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stage the whole equipment survey, upsert one row per link, and return the stored target."""
     folder, warehouse = _open(spark, data_dir, state_dir)
-    run_job(jobs.SURVEY, folder.table, warehouse)
+    run_job(jobs.SURVEY, folder.verified_table, warehouse)
     return warehouse.target("tgt_survey").read()
 
 
@@ -88,7 +88,7 @@ def sync_survey_strict(
 ) -> DataFrame:
     """Sync every survey row under the strict rule, and report whether and why that is refused."""
     folder, warehouse = _open(spark, data_dir, state_dir)
-    (step,) = run_job(jobs.SURVEY_STRICT, folder.table, warehouse).steps
+    (step,) = run_job(jobs.SURVEY_STRICT, folder.verified_table, warehouse).steps
     counts = step.counts
     line = (
         step.outcome,
@@ -116,7 +116,7 @@ def sync_corporate(
 ) -> DataFrame:
     """Sync active companies and then their circuits to billing, and return both stored targets."""
     folder, warehouse = _open(spark, data_dir, state_dir)
-    run_job(jobs.CORPORATE, folder.table, warehouse)
+    run_job(jobs.CORPORATE, folder.verified_table, warehouse)
     stored = _stored_targets(jobs.CORPORATE, warehouse)
     return stored.select(*stored.drop("remark").columns, "remark")
 
@@ -138,9 +138,9 @@ def sync_corporate_resume(
     Merging the companies twice would show here, as null and space-led codes would be doubled.
     """
     folder, warehouse = _open(spark, data_dir, state_dir)
-    paused = run_job(jobs.CORPORATE, folder.table, warehouse, stop_after="tgt_company")
+    paused = run_job(jobs.CORPORATE, folder.verified_table, warehouse, stop_after="tgt_company")
     _, reopened = _open(spark, data_dir, warehouse.path)
-    run_job(jobs.CORPORATE, folder.table, reopened, run_id=paused.run_id)
+    run_job(jobs.CORPORATE, folder.verified_table, reopened, run_id=paused.run_id)
     keys = {
         feed.target: reopened.target(feed.target).read().select(*feed.rule.keys).toDF("key_value")
         for feed in jobs.CORPORATE.feeds
@@ -160,7 +160,7 @@ def service_cycle(
 ) -> DataFrame:
     """Run one cycle of the service, customers and then survey, and report on each target."""
     folder, warehouse = _open(spark, data_dir, state_dir)
-    return cycle_summary(run_cycle(folder.table, warehouse), warehouse)
+    return cycle_summary(run_cycle(folder.verified_table, warehouse), warehouse)
 
 
 # Per step of a cycle: its target, its job and the condition on which it is skipped.
@@ -196,7 +196,7 @@ def sync_repeatable(
     """
     folder, warehouse = _open(spark, data_dir, state_dir)
     cycle = [jobs.CUSTOMERS.repeatable(), jobs.CORPORATE.repeatable()]
-    return cycle_summary(run_cycle(folder.table, warehouse, cycle), warehouse)
+    return cycle_summary(run_cycle(folder.verified_table, warehouse, cycle), warehouse)
 
 
 def sync_last_good_snapshot(
@@ -204,7 +204,7 @@ def sync_last_good_snapshot(
 ) -> DataFrame:
     """Sync billing once per past run. A run whose pull is missing merges the last staged one."""
     folder, warehouse = _open(spark, data_dir, state_dir)
-    return replay_pulls(folder.table("billing_customer"), warehouse)
+    return replay_pulls(folder.verified_table("billing_customer"), warehouse)
 
 
 def sync_initial_load(
@@ -216,7 +216,7 @@ def sync_initial_load(
     with warehouse.audit.batched():
         map_concurrently(
             spark,
-            lambda job: run_job(job, folder.table, warehouse, run_id="initial"),
+            lambda job: run_job(job, folder.verified_table, warehouse, run_id="initial"),
             INITIAL_LOAD_JOBS,
         )
     steps = [step for job in INITIAL_LOAD_JOBS for step in job.steps]

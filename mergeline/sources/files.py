@@ -1,5 +1,7 @@
 """The few file operations that Spark has no Python API for, on any Hadoop file system."""
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def literal_pattern(uri: str) -> str:
+    """The pattern that matches just the file which Spark reports under this URI."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or ``None`` if there is no such file."""
     file_system, location = _resolve(spark, path)
@@ -29,7 +36,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all."""
+    """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
@@ -37,8 +44,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    # Distributed file systems refuse to rename onto a file, but the local one would replace it.
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        problem = FileExistsError if file_system.exists(location) else OSError
+        raise problem(f"could not create {path}")
 
 
 class OwnFolder:

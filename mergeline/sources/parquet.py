@@ -1,16 +1,60 @@
 """Reading a folder that holds each source table as ``NAME.parquet``, a file or a directory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.schemas import SOURCES, TARGETS, TEXT, schema_of
+from mergeline.sources.files import literal_pattern
 from mergeline.sources.staging import SnapshotMismatch
 
 # Gives a table by name. Jobs take one of these and so never know where their input lives.
 TableReader = Callable[[str], DataFrame]
 
+# The column in which a stream names the file that each row comes from.
+FILE = "_file"
+_FEW_FILES = 16
+
+
+def reading_once(read: TableReader) -> TableReader:
+    """A reader that asks ``read`` once per table. Copies last as long as the present scope."""
+    context, locks, tables = copy_context(), {}, {}
+
+    def read_once(name: str) -> DataFrame:
+        with locks.setdefault(name, Lock()):
+            if name not in tables:
+                tables[name] = context.copy().run(read, name)
+            return tables[name]
+
+    return read_once
+
+
+def verify_files(rows: DataFrame) -> DataFrame:
+    """``rows`` without ``FILE``, or ``SnapshotMismatch`` if one of their files lacks a column.
+
+    Spark reads such a column as null, which an upsert would write over good values. Only the files
+    in which some column is null throughout need a closer look.
+    """
+    columns = rows.drop(FILE).columns
+    fewest_values = F.array_min(F.array(*map(F.count, columns)))
+    suspects = rows.groupBy(FILE).agg(fewest_values.alias("values")).where("values = 0")
+    for path, _ in suspects.toLocalIterator():
+        _verify_file(rows.sparkSession, path, columns)
+    return rows.drop(FILE)
+
+
+def _verify_file(spark: SparkSession, uri: str, columns: Sequence[str]) -> None:
+    stored = spark.read.parquet(literal_pattern(uri)).columns
+    if missing := set(columns) - {column.lower() for column in stored}:
+        raise SnapshotMismatch(f"{uri} lacks the columns {sorted(missing)}")
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FILE, F.col("_metadata.file_path"))
+
 
 class ParquetFolder:
     """The tables of one folder, each read with its declared schema."""
@@ -24,22 +68,27 @@ class ParquetFolder:
         return self.spark.read.schema(SOURCES[name]).parquet(f"{self.path}/{name}.parquet")
 
     def verified_table(self, name: str) -> DataFrame:
-        """``table``, after a look at the files. Spark reads a column that they lack as all null,
-        which an upsert would then write over good values."""
-        stored = self.spark.read.parquet(f"{self.path}/{name}.parquet").columns
-        if missing := set(SOURCES[name].names) - {column.lower() for column in stored}:
-            raise SnapshotMismatch(f"{name} lacks the columns {sorted(missing)}")
-        return self.table(name)
+        """``table`` for jobs that write: none of its files may lack a column."""
+        rows = self.table(name)
+        if len(files := rows.inputFiles()) > _FEW_FILES:
+            return verify_files(_with_file(rows))
+        for uri in files:
+            _verify_file(self.spark, uri, rows.columns)
+        return rows
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several source tables, in the order given."""
         return [self.table(name) for name in names]
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """The files of a source table as they arrive. ``options`` go to Spark's file source."""
+        """The files of a source table as they arrive. ``options`` go to Spark's file source.
+
+        Rows carry their ``FILE``, by which streaming jobs verify each batch.
+        """
         # The braces make the path a pattern, which may match a single file or a directory.
         pattern = f"{self.path}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SOURCES[name]).options(**options).parquet(pattern)
+        reader = self.spark.readStream.schema(SOURCES[name]).options(**options)
+        return _with_file(reader.parquet(pattern))
 
     def target(self, name: str) -> DataFrame:
         """A target as earlier runs left it, from the export of all targets in ``sync_target``."""

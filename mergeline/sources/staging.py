@@ -1,5 +1,8 @@
 """Staging tables, each holding the last snapshot that was pulled for one target."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,6 +15,23 @@ class SnapshotMismatch(ValueError):
     """A snapshot has the wrong number of columns, or a column of the wrong kind."""
 
 
+class LoadFailed(OSError):
+    """A snapshot could be read, but not stored."""
+
+
+@contextmanager
+def loading(snapshot: DataFrame) -> Iterator[None]:
+    """Tell why a block that stores ``snapshot`` failed: the source's error, or ``LoadFailed``.
+
+    Reads are lazy, so both show during the write. Reading once more, without writing, decides.
+    """
+    try:
+        yield
+    except Exception as error:
+        snapshot.write.format("noop").mode("append").save()
+        raise LoadFailed(str(error)) from error
+
+
 def by_position(snapshot: DataFrame, schema: StructType) -> DataFrame:
     """``snapshot`` under the names and types of ``schema``: first column to first, and so on."""
     problem = f"{snapshot.schema.simpleString()} does not fit {schema.simpleString()}"
@@ -33,6 +53,8 @@ class StagingTable(VersionedTable):
         """
         if snapshot is None:
             return None
-        rows, observation = counted(by_position(snapshot, self.schema))
-        self.write(rows, label)
+        fitted = by_position(snapshot, self.schema)
+        rows, observation = counted(fitted)
+        with loading(fitted):
+            self.write(rows, label)
         return observation.get["rows"]

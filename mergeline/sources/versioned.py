@@ -2,26 +2,33 @@
 
 Spark cannot overwrite a folder that the same job reads, and an overwrite that breaks off loses
 the data. So each write goes to a new numbered folder, and readers take the newest one that
-Spark has marked with ``_SUCCESS``. A table has one writer at a time.
+is marked with ``_SUCCESS``.
 """
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from mergeline.schemas import LONG, schema_of
 from mergeline.session import report_frame
-from mergeline.sources.files import OwnFolder, find
+from mergeline.sources.files import OwnFolder, find, publish_text, read_text
 
 # Enough for readers that are still busy with a version while later ones are written.
 KEEP_VERSIONS = 3
 
 _PART = "filed_under"
+_PART_VALUES = schema_of(value=LONG)
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
 
 
+class ConcurrentWrite(OSError):
+    """Another writer replaced the version that a write was computed from."""
+
+
 def check_label(label: str) -> str:
     """``label``, if it is safe as part of a file name."""
     if not _LABEL.fullmatch(label):
@@ -35,7 +42,7 @@ class Version:
 
     number: int
     label: str
-    path: str
+    path: str = field(compare=False)
 
     @classmethod
     def at(cls, path: str) -> "Version":
@@ -115,7 +122,8 @@ class VersionedTable:
         """Several versions or parts together, for a table whose writes add to each other."""
         if not pieces:
             return report_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(piece.path for piece in pieces))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(piece.path for piece in pieces))
 
     def write(self, rows: DataFrame, label: str = "", split_by: Column | None = None) -> Version:
         """Store ``rows`` as the next version, in the table's column order and types.
@@ -127,6 +135,35 @@ class VersionedTable:
             return self._write(rows.write, label)
         return self._write(rows.withColumn(_PART, split_by).write.partitionBy(_PART), label)
 
+    def write_after(self, base: Version | None, rows: DataFrame, label: str = "") -> Version:
+        """``write`` for rows computed from ``base``: ``ConcurrentWrite`` if that is outdated.
+
+        A version has one successor, the complete write that first puts its name into ``_NEXT``.
+        """
+        version = self._store(rows.to(self.schema).write, label, visible=False)
+        claim = f"{base.path if base else self.path}/_NEXT"
+        name = version.path.rpartition("/")[2]
+        if self.current() == base:
+            with suppress(FileExistsError):
+                publish_text(self.spark, claim, name)
+        # Whoever finds a claim carries it out, in case its writer died before it could.
+        successor = read_text(self.spark, claim)
+        if successor and find(self.spark, f"{self.path}/{successor}"):
+            with suppress(FileExistsError):
+                publish_text(self.spark, f"{self.path}/{successor}/_SUCCESS", "")
+        if successor != name:
+            self._written.pop(version.number).remove()
+            raise ConcurrentWrite(f"{self.path} was changed by another run; run again")
+        self._keep_newest()
+        return version
+
+    def write_marker(self, label: str) -> Version:
+        """A version without rows, which only records its label."""
+        version, folder = self._new_version(label)
+        publish_text(self.spark, f"{version.path}/_SUCCESS", "")
+        self._written[version.number] = folder
+        return version
+
     def write_annotated(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Like ``write``, but also store columns beyond the schema, and return it all read back.
 
@@ -143,12 +180,56 @@ class VersionedTable:
             self._written.pop(number).remove()
 
     def _write(self, writer: DataFrameWriter, label: str) -> Version:
+        version = self._store(writer, label, visible=True)
+        self._keep_newest()
+        return version
+
+    def _store(self, writer: DataFrameWriter, label: str, visible: bool) -> Version:
+        version, folder = self._new_version(label)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", visible)
+        writer.mode("append").parquet(folder.path)
+        self._written[version.number] = folder
+        return version
+
+    def _new_version(self, label: str) -> tuple[Version, OwnFolder]:
         taken = [Version.at(path).number for path in find(self.spark, f"{self.path}/v[0-9]*")]
         number = max(taken, default=0) + 1
         folder = OwnFolder(self.spark, f"{self.path}/v{number:08d}_{check_label(label)}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").parquet(folder.path)
-        self._written[number] = folder
+        return Version(number, label, folder.path), folder
+
+    def _keep_newest(self) -> None:
         if self._keep is not None and len(self._written) > self._keep:
             self.retain(self.versions()[-self._keep :])
-        return Version(number, label, folder.path)
+
+
+class PartedTable(VersionedTable):
+    """A table of which a write replaces only the parts that it has rows for."""
+
+    def current_parts(self) -> list[Part]:
+        """The newest part of each value."""
+        return list({part.value: part for part in self.parts()}.values())
+
+    def read(self) -> DataFrame:
+        return self.read_all(self.current_parts())
+
+    def replace_parts(self, rows: DataFrame, label: str, split_by: Column) -> None:
+        self.write(rows, label, split_by)
+        in_use = [part.version for part in self.current_parts()]
+        self.retain([*self.versions()[-KEEP_VERSIONS:], *in_use])
+
+
+def touched_parts(parts: Sequence[Part], rows: DataFrame, split_by: Column) -> list[Part]:
+    """The ``parts`` that some of ``rows`` belong to. At most one value per part is collected."""
+    if not parts:
+        return []
+    stored = report_frame(rows.sparkSession, {(part.value,) for part in parts}, _PART_VALUES)
+    values = rows.select(split_by.alias("value")).distinct().join(stored, "value", "left_semi")
+    touched = {value for (value,) in values.collect()}
+    return [part for part in parts if part.value in touched]
+
+
+def superseded_versions(spark: SparkSession, path: str, keep: int) -> list[str]:
+    """A table's folders, broken writes too, that are older than its newest ``keep`` versions."""
+    kept = VersionedTable(spark, path, StructType()).versions()[-keep:]
+    folders = find(spark, f"{path}/v[0-9]*") if kept else []
+    return [folder for folder in folders if Version.at(folder) < kept[0]]

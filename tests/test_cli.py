@@ -49,6 +49,9 @@ def test_a_refusal_shows_in_the_exit_status(tmp_path, settings, capsys):
     assert cli.main(["run", "corporate", path]) == 1
     printed = capsys.readouterr().out
     assert "tgt_company: refused" in printed and "tgt_circuit: skipped" in printed
+    assert cli.main(["query", "sync_corporate", data_dir]) == 1
+    assert "company_id refused" in capsys.readouterr().out
+    assert cli.main(["superseded", path]) == 0
 
 
 def test_the_service_syncs_from_a_database_and_leaves_no_scratch(

@@ -2,6 +2,7 @@ import time
 from collections import defaultdict
 from threading import Event
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from mergeline import (
     JobFailed,
     MergeRule,
     ParquetFolder,
+    SyncWarning,
     Warehouse,
     repeat_cycles,
     run_cycle,
@@ -19,7 +21,8 @@ from mergeline import (
 from mergeline.plans import feeds, jobs
 from mergeline.plans.service import cycle_summary
 from mergeline.queries import syncs
-from mergeline.schemas import BILLING_CUSTOMER, TARGETS, TEXT, schema_of
+from mergeline.schemas import BILLING_CUSTOMER, COMPANY, TARGETS, TEXT, schema_of
+from mergeline.sources.scratch import materialize
 from mergeline.sources.targets import ParquetTarget
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import bag, frame, loose, plain_merge, table_rows
@@ -119,6 +122,62 @@ def test_a_failed_load_stops_the_job_before_any_target_changes(folder, reopen):
     )
 
 
+def test_a_staging_table_that_cannot_be_written_is_not_a_source_that_is_down(spark, tmp_path):
+    (tmp_path / "staging").write_text("a file in the place of the folder")
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(JobFailed, match="LoadFailed"):
+        run_job(jobs.BILLING, billing_master(spark, "a"), warehouse)
+    assert audit_trail(warehouse, "step") == [("start",), ("load_error",), ("failed",)]
+
+
+@pytest.mark.parametrize("sound_files", [0, 20])
+def test_a_file_that_lost_a_column_changes_no_target(spark, awkward_dir, tmp_path, sound_files):
+    data_dir, state_dir = tmp_path / "data", tmp_path / "state"
+    (data_dir / "erp_client.parquet").mkdir(parents=True)
+    for name in ("erp_client_service.parquet", "sync_target.parquet"):
+        (data_dir / name).symlink_to(f"{awkward_dir}/{name}")
+    clients = pq.read_table(f"{awkward_dir}/erp_client.parquet")
+    for number, part in enumerate([*[clients] * sound_files, clients.drop_columns("email")]):
+        pq.write_table(part, data_dir / "erp_client.parquet" / f"part [{number}].parquet")
+    with pytest.raises(JobFailed, match="lacks the columns .'email'"):
+        syncs.sync_corporate(spark, str(data_dir), str(state_dir))
+    assert not (state_dir / "targets").exists()
+
+
+def test_a_refusal_reaches_a_caller_that_only_gets_rows(spark, tmp_path):
+    data_dir = write_tables(tmp_path, awkward_tables(conflicts=["tgt_company"]))
+    with pytest.warns(SyncWarning, match="company_id refused") as caught:
+        syncs.sync_corporate(spark, data_dir)
+    assert caught.pop(SyncWarning).message.outcome.conflict_keys > 0
+
+
+def test_a_cycle_pulls_each_table_once(folder, reopen):
+    pulled = []
+
+    def read(name):
+        pulled.append(name)
+        return materialize(folder.table(name), "pull")[0]
+
+    cycle = [jobs.CORPORATE, Job("companies", (feeds.COMPANIES,))]
+    assert [report.error for report in run_cycle(read, reopen(), cycle)] == [None, None]
+    assert sorted(pulled) == ["erp_client", "erp_client_service"]
+
+
+def test_a_repeatable_sync_cleans_once_and_sets_aside_what_it_leaves_out(spark, tmp_path):
+    name = "x" * 499 + " tail"
+    clients = [(code, text, None, None, None, 1) for code, text in [("K", name), ("k ", "z")]]
+    keyless = [(None, text, None, None, None, 1) for text in "abc"]
+    data = ParquetFolder(spark, write_tables(tmp_path / "data", {"erp_client": clients + keyless}))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    run_job(Job("companies", (feeds.COMPANIES,)).repeatable(), data.table, warehouse)
+    held, aside = warehouse.target("tgt_company"), warehouse.quarantine("companies", COMPANY)
+    assert bag(row[:2] for row in held.read().collect()) == bag([("K", name[:500]), (None, "a")])
+    assert bag(row[:2] for row in aside.read().collect()) == bag(
+        [("k", "z"), (None, "b"), (None, "c")]
+    )
+    assert ("set_aside", 3) in audit_trail(warehouse, "step", "row_count")
+
+
 def test_a_failed_job_does_not_end_the_cycle(folder, reopen):
     customers, survey = run_cycle(with_table_down(folder.table, "erp_employee"), reopen())
     assert "no route to host" in customers.error
