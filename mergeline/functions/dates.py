@@ -34,6 +34,11 @@ def time_label(instant: Column | str) -> Column:
     return F.rpad(from_day, len("dd HH:mm:ss.S"), ".0")
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The hour, counted from the start of 1970."""
+    return F.floor(F.unix_micros(instant) / _MICROS_PER_HOUR)
+
+
 def hour_start(instant: Column | str) -> Column:
     """The start of the instant's UTC hour."""
     micros = F.unix_micros(instant)

@@ -2,6 +2,9 @@
 
 Each call processes the files that have landed and returns the stored result. Pass ``state_dir``
 to keep the job's checkpoint and tables, so that the next call takes only the new files.
+
+With a ``state_dir``, more rows of the newest pull may be on their way. The jobs that need whole
+pulls then hold it back, until a later one begins or the caller says that ``all_landed``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +14,29 @@ from mergeline.plans.billing import ACCOUNTS
 from mergeline.queries.accounts import ACCOUNT_STATE_VIEWS
 from mergeline.queries.extracts import EXTRACT_SURVEY_SQL
 from mergeline.queries.run_log import RUN_VIEWS
+from mergeline.schemas import SOURCES
 from mergeline.sources.parquet import ParquetFolder
 from mergeline.sources.scratch import scratch_folder
 from mergeline.streaming.logs import LogCounts, OverdueRuns
 from mergeline.streaming.rows import LatestState, SurveyExtract
-from mergeline.streaming.snapshots import ChangeFeed, SnapshotUpsert
+from mergeline.streaming.snapshots import ChangeFeed, SnapshotUpsert, WholeSnapshotJob
+
+_PULLS = SOURCES["billing_customer"]
+
+
+def _whole_pulls(job: WholeSnapshotJob, folder: ParquetFolder, all_landed: bool) -> DataFrame:
+    job.catch_up(folder.stream("billing_customer"))
+    return (job.finish() if all_landed else job).read()
 
 
-def stream_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_upsert(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, all_landed: bool = False
+) -> DataFrame:
     """The billing target after each landed pull has been merged once, whole and in order."""
     folder, feed = ParquetFolder(spark, data_dir), feeds.BILLING_CUSTOMERS
-    pulls = folder.stream("billing_customer")
     path = state_dir or scratch_folder(spark, "stream")
-    job = SnapshotUpsert(spark, path, pulls.schema, folder.target(feed.target), feed.rule)
-    return job.catch_up(pulls).finish().read()
+    job = SnapshotUpsert(spark, path, _PULLS, folder.target(feed.target), feed.rule)
+    return _whole_pulls(job, folder, all_landed or not state_dir)
 
 
 def stream_latest_state(
@@ -32,7 +44,7 @@ def stream_latest_state(
 ) -> DataFrame:
     """Each billing account's newest values, however late and out of order its rows arrive."""
     pulls = ParquetFolder(spark, data_dir).stream("billing_customer")
-    job = LatestState(spark, state_dir or scratch_folder(spark, "stream"), pulls.schema, ACCOUNTS)
+    job = LatestState(spark, state_dir or scratch_folder(spark, "stream"), _PULLS, ACCOUNTS)
     return job.catch_up(pulls).read()
 
 
@@ -43,12 +55,11 @@ FROM states WINDOW own AS (PARTITION BY account) QUALIFY snapshot_no = max(snaps
 
 
 def stream_change_feed(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, all_landed: bool = False
 ) -> DataFrame:
     """A feed of each billing value that changed from one appearance of its account to the next."""
-    pulls = ParquetFolder(spark, data_dir).stream("billing_customer")
-    job = ChangeFeed(spark, state_dir or scratch_folder(spark, "stream"), pulls.schema, ACCOUNTS)
-    return job.catch_up(pulls).finish().read()
+    job = ChangeFeed(spark, state_dir or scratch_folder(spark, "stream"), _PULLS, ACCOUNTS)
+    return _whole_pulls(job, ParquetFolder(spark, data_dir), all_landed or not state_dir)
 
 
 STREAM_CHANGE_FEED_SQL = f"WITH {ACCOUNT_STATE_VIEWS} " + " UNION ALL ".join(
@@ -66,7 +77,7 @@ def stream_survey_extract(
 ) -> DataFrame:
     """The survey extract, built up from equipment rows as they arrive."""
     folder = ParquetFolder(spark, data_dir)
-    job = SurveyExtract(spark, state_dir or scratch_folder(spark, "stream"), folder.table)
+    job = SurveyExtract(spark, state_dir or scratch_folder(spark, "stream"), folder.verified_table)
     return job.catch_up(folder.stream("erp_equipment")).read()
 
 

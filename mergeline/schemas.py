@@ -56,6 +56,9 @@ SURVEY = schema_of(
     location_type=INT,
     address=TEXT,
 )
+LINK_SITES = schema_of(
+    link_record_id=LONG, link_name=TEXT, link_id=TEXT, otc=MONEY, mrc=MONEY, address=TEXT
+)
 COMPANY = schema_of(
     company_id=TEXT,
     company_name=TEXT,

@@ -1,32 +1,94 @@
 """What all streaming jobs share: a folder, a checkpoint and two ways to run."""
 
+import math
 from abc import ABC, abstractmethod
-from dataclasses import astuple, dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass, fields
+from itertools import takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mergeline.sources.parquet import FILE, verify_files
 from mergeline.sources.scratch import scratch_scope
-from mergeline.sources.versioned import Version
+from mergeline.sources.versioned import Version, VersionedTable
 
 
 @dataclass(frozen=True)
 class Stamp:
-    """A few integers, the fields of a subclass, that are kept in a version's label.
+    """A few integers that are kept in a version's label: the range it covers, and any more.
 
     They become visible in the same instant as the rows that they describe.
     """
 
+    first: int
+    last: int
+
     @classmethod
     def of(cls, version: Version) -> Self:
-        return cls(*map(int, version.label.split("_")))
+        return cls(*map(int, version.label.split("_")[: len(fields(cls))]))
+
+    @classmethod
+    def spanning(cls, stamps: Sequence[Self]) -> Self:
+        """The stamp of the rows of all ``stamps``, which are in ascending order."""
+        return cls(stamps[0].first, stamps[-1].last)
 
     @property
     def label(self) -> str:
         return "_".join(map(str, astuple(self)))
 
 
+def in_force(versions: Sequence[Version]) -> list[Version]:
+    """Of stamped versions, oldest first, those whose range no later one has covered again."""
+    found: list[Version] = []
+    for version in reversed(versions):
+        if not found or Stamp.of(version).last < Stamp.of(found[-1]).first:
+            found.append(version)
+    return found[::-1]
+
+
+class BatchTable(VersionedTable):
+    """A table to which each batch adds a version, stamped with the batch's id.
+
+    Runs of ``COMPACT_AT`` versions of like size are joined into one, so the number of versions in
+    force and the times that a row is rewritten both grow with the logarithm of the batches.
+    """
+
+    COMPACT_AT = 16
+    stamp: type[Stamp] = Stamp
+
+    def live(self) -> list[Version]:
+        return in_force(self.versions())
+
+    def read(self) -> DataFrame:
+        return self.read_all(self.live())
+
+    def version_of(self, batch_id: int) -> Version | None:
+        """What the running batch wrote before it was interrupted, if anything."""
+        stored = self.current()
+        return stored if stored and Stamp.of(stored).last == batch_id else None
+
+    def append(self, rows: DataFrame, stamp: Stamp) -> Version:
+        return self.write(rows, stamp.label)
+
+    def compact(self) -> None:
+        """Join the newest versions if it is due. Call it before appending a batch, not after."""
+
+        def tier(version: Version) -> int:
+            stamp = Stamp.of(version)
+            return int(math.log(stamp.last - stamp.first + 1.5, self.COMPACT_AT))
+
+        live = self.live()
+        run = list(takewhile(lambda version: tier(version) <= tier(live[-1]), reversed(live)))[::-1]
+        if len(run) >= self.COMPACT_AT:
+            stamp = self.stamp.spanning([self.stamp.of(version) for version in run])
+            joined = self.append(self.read_all(run), stamp)
+            # The joined versions stay until the next time, for readers that are still busy.
+            self.retain([*live, joined])
+            self.compact()
+
+
 class StreamJob(ABC):
     """Applies each micro-batch to tables under ``path``.
 
@@ -62,4 +124,4 @@ class StreamJob(ABC):
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.process(batch, batch_id)
+            self.process(verify_files(batch) if FILE in batch.columns else batch, batch_id)

@@ -1,11 +1,13 @@
 """Streaming jobs that watch the run log, whose lines can come twice and days late."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeline.functions.dates import MICROS_PER_SECOND, day_number, micros_between
+from mergeline.functions.dates import MICROS_PER_SECOND, day_number, hour_number, micros_between
 from mergeline.functions.messages import milestone_of
 from mergeline.operators.grouping import stack
 from mergeline.operators.joins import lookup_join
@@ -13,8 +15,14 @@ from mergeline.plans import run_log
 from mergeline.plans.service import CYCLE_SECONDS
 from mergeline.schemas import INSTANT, LONG, SOURCES, TEXT, schema_of
 from mergeline.sources.scratch import materialize
-from mergeline.sources.versioned import KEEP_VERSIONS, Part, Version, VersionedTable
-from mergeline.streaming.base import Stamp, StreamJob
+from mergeline.sources.versioned import (
+    KEEP_VERSIONS,
+    PartedTable,
+    Version,
+    VersionedTable,
+    touched_parts,
+)
+from mergeline.streaming.base import BatchTable, Stamp, StreamJob
 
 _COUNTS = ("line_count", *run_log.HOURLY_COUNTS)
 HOURLY_COUNTS = schema_of(installation=TEXT, hour_start=INSTANT, **dict.fromkeys(_COUNTS, LONG))
@@ -25,41 +33,61 @@ WATCHED_RUN = schema_of(
 
 @dataclass(frozen=True)
 class Span(Stamp):
-    """Labels an archived batch with its range of line ids and its newest time, in microseconds."""
+    """Labels archived batches with their range of line ids and newest time, in microseconds."""
 
-    batch: int
     first_line: int
     last_line: int
     newest: int
 
+    @classmethod
+    def spanning(cls, stamps: Sequence[Self]) -> Self:
+        return cls(
+            stamps[0].first,
+            stamps[-1].last,
+            min(stamp.first_line for stamp in stamps),
+            max(stamp.last_line for stamp in stamps),
+            max(stamp.newest for stamp in stamps),
+        )
+
 
-class LineArchive(VersionedTable):
-    """Log lines seen so far, each stored once, by the batch that first brought it.
+class LineArchive(BatchTable):
+    """Log lines seen so far, each stored once, by the batch that first brought it and by hour.
 
-    The labels let a reader open only the batches that can hold the lines it wants, so the work
-    for a batch follows how late its lines are and not how long the log has grown.
+    Copies of a line are equal in all columns, so a batch is compared only with the stored lines of
+    its own hours. Its work follows what it touches and not how long the log has grown.
     """
 
+    stamp = Span
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SOURCES["sync_log"])
 
     def add(self, batch: DataFrame, batch_id: int, keep: Column | None = None) -> Version | None:
         """Store the unseen lines that satisfy ``keep``. Returns ``None`` for an empty batch."""
-        stored = self.current()
-        if stored and Span.of(stored).batch == batch_id:
+        if stored := self.version_of(batch_id):
             return stored
         newest = F.max(F.unix_micros("logged_at"))
         bounds = batch.agg(F.min("line_id"), F.max("line_id"), newest).first()
         if bounds[0] is None:
             return None
-        span = Span(batch_id, *bounds)
+        self.compact()
         wanted = batch if keep is None else batch.where(keep)
-        seen = self.since(span.first_line).select("line_id")
-        return self.write(wanted.distinct().join(seen, "line_id", "left_anti"), span.label)
+        unseen = wanted.distinct().join(self.in_hours_of(wanted), "line_id", "left_anti")
+        return self.append(unseen, Span(batch_id, batch_id, *bounds))
+
+    def append(self, rows: DataFrame, stamp: Stamp) -> Version:
+        hourly = rows.withColumn("hour", hour_number("logged_at")).hint("rebalance", "hour")
+        return self.write(hourly, stamp.label, split_by=hour_number("logged_at"))
+
+    def in_hours_of(self, lines: DataFrame) -> DataFrame:
+        """The stored lines of the hours in which any of ``lines`` was logged."""
+        live = set(self.live())
+        parts = [part for part in self.parts() if part.version in live]
+        return self.read_all(touched_parts(parts, lines, hour_number("logged_at")))
 
     def since(self, line_id: int) -> DataFrame:
         """The stored lines from ``line_id`` on."""
-        reaching = [version for version in self.versions() if Span.of(version).last_line >= line_id]
+        reaching = [version for version in self.live() if Span.of(version).last_line >= line_id]
         return self.read_all(reaching).where(F.col("line_id") >= line_id)
 
 
@@ -72,34 +100,23 @@ class LogCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.lines = LineArchive(spark, f"{self.path}/lines")
-        self.counts = VersionedTable(spark, f"{self.path}/counts", HOURLY_COUNTS)
+        self.counts = PartedTable(spark, f"{self.path}/counts", HOURLY_COUNTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self.lines.add(batch, batch_id)
         if unseen is None or self.counts.labelled(unseen.label):
             return
-        lines, stored = self.lines.read_version(unseen), self._newest_of_each_day()
-        if stored:
-            days = {day for (day,) in lines.select(day_number("logged_at")).distinct().collect()}
-            stored = [part for part in stored if part.value in days]
+        lines = self.lines.read_version(unseen)
+        days = touched_parts(self.counts.current_parts(), lines, day_number("logged_at"))
         totals = (
-            stack([self.counts.read_all(stored), run_log.hourly_counts(lines)])
+            stack([self.counts.read_all(days), run_log.hourly_counts(lines)])
             .groupBy("installation", "hour_start")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        self.counts.write(totals, unseen.label, split_by=day_number("hour_start"))
-        self.counts.retain(
-            [
-                *self.counts.versions()[-KEEP_VERSIONS:],
-                *(part.version for part in self._newest_of_each_day()),
-            ]
-        )
+        self.counts.replace_parts(totals, unseen.label, day_number("hour_start"))
 
     def read(self) -> DataFrame:
-        return self.counts.read_all(self._newest_of_each_day())
-
-    def _newest_of_each_day(self) -> list[Part]:
-        return list({part.value: part for part in self.counts.parts()}.values())
+        return self.counts.read()
 
 
 class OverdueRuns(StreamJob):
@@ -128,7 +145,7 @@ class OverdueRuns(StreamJob):
         )
         if unseen is None or self.watched.labelled(unseen.label):
             return
-        now = max(Span.of(version).newest for version in self.milestones.versions())
+        now = max(Span.of(version).newest for version in self.milestones.live())
         no_end = F.isnull("ended_at")
         alert = F.when(micros_between("started_at", "ended_at") > self.limit, "slow").when(
             no_end & (F.unix_micros("started_at") < now - self.limit), "lost"
@@ -165,7 +182,7 @@ class OverdueRuns(StreamJob):
         """
         first_unseen = F.min("line_id").alias("first_unseen")
         touched = self.milestones.read_version(unseen).groupBy("installation").agg(first_unseen)
-        versions = self.milestones.versions()
+        versions = self.milestones.live()
         before = [
             version
             for version in versions

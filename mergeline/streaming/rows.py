@@ -1,50 +1,88 @@
 """Streaming jobs that can use each row as soon as it arrives."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mergeline import schemas
+from mergeline.operators.joins import balanced_join
+from mergeline.operators.skew import HotKeys, find_hot_keys
 from mergeline.operators.snapshots import SnapshotSeries
 from mergeline.plans import extracts
-from mergeline.session import report_frame
+from mergeline.session import report_frame, shuffle_width
+from mergeline.sources.files import publish_text, read_text
 from mergeline.sources.parquet import TableReader
-from mergeline.sources.versioned import KEEP_VERSIONS, VersionedTable
-from mergeline.streaming.base import StreamJob
+from mergeline.sources.scratch import materialize
+from mergeline.sources.versioned import PartedTable, VersionedTable, touched_parts
+from mergeline.streaming.base import BatchTable, Stamp, StreamJob
 
 
 class LatestState(StreamJob):
-    """Each key's newest values, from pulled rows with the schema ``pulls`` in any order."""
+    """Each key's newest values, from pulled rows with the schema ``pulls`` in any order.
+
+    The state is stored in as many parts as there were shuffle partitions when the job first ran. A
+    batch rewrites only the parts that hold its keys, and regroups only those keys.
+    """
 
     def __init__(self, spark: SparkSession, path: str, pulls: StructType, series: SnapshotSeries):
         super().__init__(spark, path)
         self.series = series
         schema = series.latest(report_frame(spark, [], pulls)).schema
-        self.table = VersionedTable(spark, f"{self.path}/state", schema, keep=KEEP_VERSIONS)
+        self.table = PartedTable(spark, f"{self.path}/state", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.labelled(str(batch_id)):
-            self.table.write(self.series.latest(batch, so_far=self.read()), str(batch_id))
+        if self.table.labelled(str(batch_id)):
+            return
+        key = self.series.key
+        part = F.pmod(F.hash(key), self._part_count)
+        if stored_parts := self.table.current_parts():
+            keys, _ = materialize(self.series.keyed(batch).select(key).distinct(), "batch-keys")
+            stored = self.table.read_all(touched_parts(stored_parts, keys, part))
+            renewed = self.series.latest(batch, so_far=stored.join(keys, key, "left_semi"))
+            rows = renewed.unionByName(stored.join(keys, key, "left_anti"))
+        else:
+            rows = self.series.latest(batch)
+        self.table.replace_parts(rows, str(batch_id), part)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @cached_property
+    def _part_count(self) -> int:
+        path = f"{self.path}/part_count"
+        if read_text(self.spark, path) is None:
+            publish_text(self.spark, path, str(shuffle_width(self.spark)))
+        return int(read_text(self.spark, path))
+
 
 class SurveyExtract(StreamJob):
     """The survey extract, extended by each batch of equipment rows.
 
-    Links and sites are read through ``read_table`` for every batch, by the batch extract itself,
-    so a hot link is spread out here as well.
+    Links and sites are taken to stand still. They are read through ``read_table`` and joined once,
+    for the first batch, and every batch is joined with that stored table. Hot links are spread.
     """
 
     def __init__(self, spark: SparkSession, path: str, read_table: TableReader):
         super().__init__(spark, path)
         self.read_table = read_table
-        self.table = VersionedTable(spark, f"{self.path}/survey", schemas.SURVEY)
+        self.table = BatchTable(spark, f"{self.path}/survey", schemas.SURVEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.labelled(str(batch_id)):
-            links, sites = self.read_table("erp_link"), self.read_table("erp_link_site")
-            self.table.write(extracts.survey(batch, links, sites), str(batch_id))
+        if not self.table.version_of(batch_id):
+            link_sites, many_sites = self._link_sites
+            self.table.compact()
+            rows = balanced_join(batch, link_sites, extracts.LINK, right_hot=many_sites)
+            self.table.append(rows, Stamp(batch_id, batch_id))
 
     def read(self) -> DataFrame:
-        return self.table.read_all(self.table.versions())
+        return self.table.read()
+
+    @cached_property
+    def _link_sites(self) -> tuple[DataFrame, HotKeys]:
+        table = VersionedTable(self.spark, f"{self.path}/link_sites", schemas.LINK_SITES)
+        if table.current() is None:
+            table.write(extracts.link_sites(*map(self.read_table, ("erp_link", "erp_link_site"))))
+        rows = table.read()
+        return rows, find_hot_keys(rows, extracts.LINK)

@@ -22,7 +22,7 @@ from mergeline.operators.upsert import MergeRule, upsert
 from mergeline.session import report_frame
 from mergeline.sources.audit import AuditLog
 from mergeline.sources.versioned import Part, Version, VersionedTable
-from mergeline.streaming.base import Stamp, StreamJob
+from mergeline.streaming.base import Stamp, StreamJob, in_force
 
 # The results kept to go back to. Rows that are later still mean starting from the first snapshot.
 KEEP_RESULTS = 12
@@ -32,11 +32,20 @@ KEEP_RESULTS = 12
 class Mark(Stamp):
     """Labels a result that adds snapshots ``first`` to ``last`` as they stood after ``batch``."""
 
-    first: int
-    last: int
     batch: int
 
 
+@dataclass(frozen=True)
+class Step(Mark):
+    """Labels a snapshot's upsert with the number of the target version that holds its ``rows``.
+
+    That is 0 for the starting rows. Only a step that ``is_published`` (1) is shown to readers.
+    """
+
+    rows: int
+    is_published: int
+
+
 class WholeSnapshotJob(StreamJob):
     """Keeps ``results`` current with the whole snapshots of a stream with the schema ``pulls``.
 
@@ -62,8 +71,8 @@ class WholeSnapshotJob(StreamJob):
         return self
 
     @abstractmethod
-    def apply(self, base: DataFrame, parts: Sequence[Part], batch_id: int) -> None:
-        """Apply the snapshots in these inbox ``parts`` to ``base``, writing marked ``results``."""
+    def apply(self, base: Version | None, parts: Sequence[Part], batch_id: int) -> None:
+        """Go on from the result ``base`` with these inbox ``parts``, writing marked ``results``."""
 
     def _advance(self, held_back: int) -> None:
         batch_of = {part: int(part.version.label) for part in self.inbox.parts()}
@@ -84,13 +93,15 @@ class WholeSnapshotJob(StreamJob):
         base = max(filter(still_holds, results), default=None)
         first_open = present[0] if base is None else Mark.of(base).last + 1
         if pending := [part for part in batch_of if first_open <= part.value <= through]:
-            self.apply(self.results.read_version(base), pending, max(batch_of.values()))
+            self.apply(base, pending, max(batch_of.values()))
 
 
 class SnapshotUpsert(WholeSnapshotJob):
     """A target that starts as ``starting_rows`` and takes each snapshot as one upsert.
 
-    A refused snapshot changes nothing, and later ones still apply. Both outcomes are audited.
+    A refused snapshot changes and copies nothing, and later ones still apply. Both outcomes are
+    audited. Readers see a new state only when all snapshots at hand are applied, so going back for
+    late rows never shows them an older one.
     """
 
     def __init__(
@@ -105,24 +116,34 @@ class SnapshotUpsert(WholeSnapshotJob):
         super().__init__(spark, path, pulls, settle)
         self.rule = rule
         self.audit = AuditLog(spark, f"{self.path}/audit")
-        self.results = VersionedTable(
-            spark,
-            f"{self.path}/target",
-            starting_rows.schema,
-            starting_rows=starting_rows,
-            keep=KEEP_RESULTS,
+        self.results = VersionedTable(spark, f"{self.path}/steps", StructType())
+        self.target = VersionedTable(
+            spark, f"{self.path}/target", starting_rows.schema, starting_rows=starting_rows
         )
 
-    def apply(self, base: DataFrame, parts: Sequence[Part], batch_id: int) -> None:
+    def apply(self, base: Version | None, parts: Sequence[Part], batch_id: int) -> None:
+        [version] = self._targets_after([base])
         with self.audit.batched():
             for number, snapshot in groupby(parts, key=lambda part: part.value):
-                merged = upsert(base, self.inbox.read_all(list(snapshot)), self.rule)
-                written = self.results.write(merged.rows, Mark(number, number, batch_id).label)
+                source = self.inbox.read_all(list(snapshot))
+                merged = upsert(self.target.read_version(version), source, self.rule)
+                if not merged.counts.refused:
+                    version = self.target.write(merged.rows, f"snapshot{number}")
+                rows, is_last = version.number if version else 0, int(number == parts[-1].value)
+                self.results.write_marker(Step(number, number, batch_id, rows, is_last).label)
                 self.audit.record_merge(f"snapshot{number}", "stream", "target", merged.counts)
-                base = self.results.read_version(written)
+        recent = self.results.versions()[-KEEP_RESULTS:]
+        self.results.retain(recent)
+        self.target.retain(filter(None, self._targets_after(recent)))
 
     def read(self) -> DataFrame:
-        return self.results.read()
+        published = [step for step in self.results.versions() if Step.of(step).is_published]
+        return self.target.read_version(*self._targets_after([max(published, default=None)]))
+
+    def _targets_after(self, steps: Sequence[Version | None]) -> list[Version | None]:
+        """The version of the target that each step left; ``None`` for the starting rows."""
+        numbered = {0: None} | {version.number: version for version in self.target.versions()}
+        return [step and numbered[Step.of(step).rows] for step in steps]
 
 
 class ChangeFeed(WholeSnapshotJob):
@@ -146,9 +167,9 @@ class ChangeFeed(WholeSnapshotJob):
             spark, f"{self.path}/feed", series.value_changes(no_states).schema
         )
 
-    def apply(self, base: DataFrame, parts: Sequence[Part], batch_id: int) -> None:
+    def apply(self, base: Version | None, parts: Sequence[Part], batch_id: int) -> None:
         label = Mark(parts[0].value, parts[-1].value, batch_id).label
-        states = self.series.states(self.inbox.read_all(parts), earlier=base)
+        states = self.series.states(self.inbox.read_all(parts), self.results.read_version(base))
         if not self.feed.labelled(label):
             self.feed.write(self.series.value_changes(states), label)
         newest = F.max(F.struct(SNAPSHOT, *self.series.values)).alias("newest")
@@ -158,8 +179,4 @@ class ChangeFeed(WholeSnapshotJob):
 
     def read(self) -> DataFrame:
         """The feed. A part that was written again after late rows stands in for the earlier one."""
-        parts: list[Version] = []
-        for version in reversed(self.feed.versions()):
-            if not parts or Mark.of(version).last < Mark.of(parts[-1]).first:
-                parts.append(version)
-        return self.feed.read_all(parts)
+        return self.feed.read_all(in_force(self.feed.versions()))

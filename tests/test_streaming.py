@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +13,7 @@ from mergeline.plans.billing import ACCOUNTS
 from mergeline.queries import streams
 from mergeline.schemas import SOURCES, TARGETS
 from mergeline.sources.versioned import VersionedTable
+from mergeline.streaming.base import BatchTable
 from mergeline.streaming.logs import LogCounts, OverdueRuns
 from mergeline.streaming.rows import LatestState, SurveyExtract
 from mergeline.streaming.snapshots import ChangeFeed, SnapshotUpsert
@@ -133,6 +135,48 @@ def test_a_snapshot_waits_until_it_is_whole_and_a_late_repeat_undoes_it(spark, t
     assert trail == [("snapshot1", "merged"), ("snapshot1", "refused"), ("snapshot2", "merged")]
 
 
+def test_a_scheduled_stream_never_publishes_half_a_snapshot(spark, empty_dir, tmp_path):
+    (tmp_path / "sync_target.parquet").symlink_to(f"{empty_dir}/sync_target.parquet")
+    landing = Landing(spark, tmp_path, "billing_customer")
+
+    def codes_after(rows, **options):
+        landing.deliver(rows)
+        target = streams.stream_upsert(spark, str(tmp_path), str(tmp_path / "job"), **options)
+        return sorted(row.customer_id for row in target.collect())
+
+    assert codes_after([pull("a", "x", 1)]) == []
+    assert codes_after([pull("b", "x", 1), pull("c", "x", 2)]) == ["a", "b"]
+    assert codes_after([pull("d", "x", 2)], all_landed=True) == ["a", "b", "c", "d"]
+
+
+def test_a_refusal_copies_nothing_and_going_back_shows_no_older_state(spark, tmp_path, monkeypatch):
+    target = frame(spark, [("a", "old", *[None] * 5)], TARGETS["tgt_billing_customer"])
+    job = SnapshotUpsert(spark, str(tmp_path), PULLS, target, RULE, settle=0)
+    pulls = [pull("a", "first", 1), pull("a", "x", 2), pull("A", "y", 2), pull("a", "third", 3)]
+    job.process(frame(spark, pulls, PULLS), 0)
+    assert [version.label for version in job.target.versions()] == ["snapshot1", "snapshot3"]
+
+    seen = []
+
+    def look(*_):
+        seen.append(sorted(row.customer_name for row in job.read().collect()))
+
+    monkeypatch.setattr(job.audit, "record_merge", look)
+    job.process(frame(spark, [pull("b", "late", 1)], PULLS), 1)
+    assert seen == [["third"], ["third"], ["late", "third"]]
+
+
+def test_a_streamed_file_that_lost_a_column_changes_nothing(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "billing_customer")
+    job = LatestState(spark, str(tmp_path / "job"), PULLS, ACCOUNTS)
+    job.catch_up(landing.deliver([pull("a", "kept", 1)]))
+    nameless = frame(spark, [pull("a", None, 2)], PULLS).drop("customer_name")
+    pq.write_table(nameless.toArrow(), landing.files / "2.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks the columns"):
+        job.catch_up(landing.stream)
+    assert [row.customer_name for row in job.read().collect()] == ["kept"]
+
+
 def test_the_change_feed_neither_loses_nor_repeats_a_change(
     spark, awkward_dir, tmp_path, dying_after_a_write
 ):
@@ -168,15 +212,45 @@ def test_latest_state_ignores_order_and_redelivery(spark, awkward_dir, tmp_path)
     assert_matches_sql(job.read(), awkward_dir, streams.STREAM_LATEST_STATE_SQL)
 
 
+def test_a_small_batch_rewrites_only_its_part_of_the_latest_state(spark, tmp_path):
+    job = LatestState(spark, str(tmp_path), PULLS, ACCOUNTS)
+    job.process(frame(spark, [pull(f"k{number}", "old", 1) for number in range(200)], PULLS), 0)
+    job.process(frame(spark, [pull("K7", "new", 2)], PULLS), 1)
+    batches = [part.version.label for part in job.table.current_parts()]
+    assert batches.count("1") == 1 < batches.count("0")
+    assert bag(job.read().select("customer_name")) == {("old",): 199, ("new",): 1}
+
+
+def test_batches_are_compacted_and_a_late_line_opens_only_its_hour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "COMPACT_AT", 2)
+    archive = LogCounts(spark, str(tmp_path)).lines
+    lines = [line(10 * hour, 3_600 * hour, "start survey") for hour in range(6)]
+    for batch_id, one in enumerate(lines):
+        archive.add(frame(spark, [one], SOURCES["sync_log"]), batch_id)
+    late = frame(spark, [lines[1], line(11, 3_601, "done survey")], SOURCES["sync_log"])
+    assert bag(archive.in_hours_of(late).select("line_id")) == bag([(10,)])
+    archive.add(late, 6)
+    assert [version.label[:3] for version in archive.live()] == ["0_3", "4_5", "6_6"]
+    assert len(archive.versions()) <= 5
+    assert sorted(row.line_id for row in archive.read().collect()) == [0, 10, 11, 20, 30, 40, 50]
+
+
 def test_a_survey_batch_is_not_written_twice(spark, awkward_dir, tmp_path, dying_after_a_write):
+    tables_read = []
+
+    def read(name):
+        tables_read.append(name)
+        return ParquetFolder(spark, awkward_dir).table(name)
+
     def job():
-        return SurveyExtract(spark, str(tmp_path / "job"), ParquetFolder(spark, awkward_dir).table)
+        return SurveyExtract(spark, str(tmp_path / "job"), read)
 
     landing = Landing(spark, tmp_path, "erp_equipment")
     first, second = in_parts(table_rows(awkward_dir, landing.table), 2)
     dying_after_a_write(job(), landing.deliver(first), writes=1)
     extract = job().catch_up(landing.deliver(second)).read()
     assert_matches_sql(extract, awkward_dir, streams.STREAM_SURVEY_EXTRACT_SQL)
+    assert tables_read == ["erp_link", "erp_link_site"]
 
 
 @pytest.mark.parametrize(
@@ -185,8 +259,10 @@ def test_a_survey_batch_is_not_written_twice(spark, awkward_dir, tmp_path, dying
     ids=["counts", "alerts"],
 )
 def test_log_jobs_survive_late_lines_repeats_and_crashes(
-    spark, awkward_dir, tmp_path, dying_after_a_write, kind, expected
+    spark, awkward_dir, tmp_path, monkeypatch, dying_after_a_write, kind, expected
 ):
+    monkeypatch.setattr(BatchTable, "COMPACT_AT", 3)
+
     def job():
         return kind(spark, str(tmp_path / "job"))
 
