@@ -20,10 +20,11 @@ from mergeline.functions.values import total
 from mergeline.llm.frequency_filter import build_filter, count_at, level_of, probe_levels
 from mergeline.llm.hashing import scaled
 from mergeline.llm.ngrams import Smoothing, Tokens, is_unigram
-from mergeline.llm.texts import CHUNK_BYTES, chunks, per_text, valid_text, whole_text
+from mergeline.llm.texts import chunks, per_text, valid_text, whole_text
 from mergeline.sources.scratch import materialize
 
 _TEXT_BYTES_PER_SHARD = 16 * 2**20
+_TEXT_BYTES_PER_LOT = 16 * 2**20
 _MIN_SHARDS = 128
 _KEYS_PER_TALLY = 4_000_000
 
@@ -157,7 +158,7 @@ def _score_in_place(smoothing: Smoothing, shared: Broadcast, texts: pa.Array) ->
 
 def _score_by_exchange(docs: DataFrame, model: BloomLanguageModel) -> DataFrame:
     """Each lot of texts sends its distinct n-grams to their shards and is scored by the replies."""
-    n_lots = _text_bytes(docs) // (4 * CHUNK_BYTES) + 1
+    n_lots = _text_bytes(docs) // _TEXT_BYTES_PER_LOT + 1
     numbered = docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
     stored, _ = materialize(numbered, "scored-texts")
     lots = (

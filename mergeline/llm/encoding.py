@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 
 # Ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-ENCODED_CHUNK_BYTES = 2**20
 
 # A byte-level tokenizer always starts afresh at a space that precedes a visible character.
 _WORD_START = re.compile(r" (?=\S)")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from mergeline.llm.encoding import ENCODED_CHUNK_BYTES, ID_TYPE, Encoder
+from mergeline.llm.encoding import ID_TYPE, Encoder
 from mergeline.llm.packing_plan import Placement, plan_packing
 from mergeline.llm.rows import repeated_keys, with_copy_numbers, with_shuffled_rank
 from mergeline.llm.texts import per_text
@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) ->
     def cut(texts: pa.Array) -> list[list[tuple[int, int, bytes]]]:
         return [pieces_of(ids + end) for ids in encoder.encode(texts.to_pylist())]
 
-    pieces = per_text(cut, _PIECES, ENCODED_CHUNK_BYTES)
+    pieces = per_text(cut, _PIECES)
     numbered = docs.select("doc_id", F.posexplode(pieces).alias("piece", "cut"))
     return numbered.select("doc_id", "piece", "cut.*")
 

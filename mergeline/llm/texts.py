@@ -12,7 +12,8 @@ from pyspark.sql.types import DataType
 
 # A word is a run of anything but the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 4 * 2**20
+# The arrays made from a slice of text take about thirty times its size.
+_CHUNK_BYTES = 2**20
 
 
 def whole_text() -> Column:
@@ -30,26 +31,26 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of at most ``max_bytes``. A longer text is a slice of its own."""
+def chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of at most a megabyte. A longer text is a slice of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        limit = max_bytes + (ends[start - 1] if start else 0)
+        limit = _CHUNK_BYTES + (ends[start - 1] if start else 0)
         stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
         yield texts[start:stop]
         start = stop
+    # Workers are reused, and Arrow would hold on to its peak through all their later tasks.
+    pa.default_memory_pool().release_unused()
 
 
-def per_text(
-    function: Callable[[pa.Array], Sequence], returns: str, max_bytes: int = CHUNK_BYTES
-) -> Column:
+def per_text(function: Callable[[pa.Array], Sequence], returns: str) -> Column:
     """A column of the type ``returns``: what ``function`` gives for each of a slice of texts."""
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(function(chunk), arrow_type) for chunk in chunks(texts, max_bytes)]
+        parts = [pa.array(function(chunk), arrow_type) for chunk in chunks(texts)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, data_type)(valid_text())

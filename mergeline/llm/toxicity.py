@@ -23,7 +23,6 @@ from mergeline.sources.scratch import materialize
 
 _STEM_LENGTHS = (4, 5, 6)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_CHUNK_BYTES = 2**20
 _ASSESSED = ("expected_severity", "grade", "toxic_probability")
 _ASSESSMENT = "struct<expected_severity:double, grade:int, toxic_probability:double>"
 _MATRIX_ROW = "struct<columns:array<int>, values:array<double>>"
@@ -81,7 +80,7 @@ def train_severity_model(
     model = _fit(sample, features, penalty)
     if not escalate_at:
         return model
-    hits = per_text(partial(_count_offending_words, model), "long", _CHUNK_BYTES)
+    hits = per_text(partial(_count_offending_words, model), "long")
     rise = sum((F.col("hits") >= least).cast("int") for least in escalate_at)
     graded = sample.withColumn("hits", hits).withColumn(
         "grade", F.when(F.col("grade") > 0, F.col("grade") + rise).otherwise(F.col("grade"))
@@ -105,7 +104,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, max_probability: float = 0
 
 
 def _assessment(model: SeverityModel) -> Column:
-    return per_text(model.assess, _ASSESSMENT, _CHUNK_BYTES)
+    return per_text(model.assess, _ASSESSMENT)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
@@ -126,7 +125,7 @@ def _screen_features(sample: DataFrame, max_features: int) -> pa.Array:
     """The features whose documents are toxic most clearly more often than the sample's."""
     is_toxic = (F.col("grade") > 0).cast("int")
     base_rate = sample.agg(F.avg(is_toxic)).first()[0] or 0.0
-    present = F.explode(per_text(_distinct_features, "array<string>", _CHUNK_BYTES))
+    present = F.explode(per_text(_distinct_features, "array<string>"))
     excess = (F.col("toxic") - base_rate * F.col("all")) / F.sqrt("all")
     best = (
         sample.select(present.alias("feature"), "grade")
@@ -140,7 +139,7 @@ def _screen_features(sample: DataFrame, max_features: int) -> pa.Array:
 
 
 def _fit(sample: DataFrame, features: pa.Array, penalty: float) -> SeverityModel:
-    row = per_text(partial(_matrix_rows, features), _MATRIX_ROW, _CHUNK_BYTES)
+    row = per_text(partial(_matrix_rows, features), _MATRIX_ROW)
     examples = sample.select("doc_id", "grade", row.alias("row")).toArrow().sort_by("doc_id")
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
