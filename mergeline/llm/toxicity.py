@@ -6,23 +6,20 @@ travels with the tasks that score the corpus. Words can only raise a score, so n
 cancels an insult; only sheer length lowers it a little, to allow for chance hits.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.llm.ordinal import SparseMatrix, fit_cumulative_link, sigmoid
-from mergeline.llm.texts import per_text, split_words, whole_text
+from mergeline.llm.texts import per_text, whole_text
+from mergeline.llm.word_features import WordFeatures
 from mergeline.sources.scratch import materialize
 
-_STEM_LENGTHS = (4, 5, 6)
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _ASSESSED = ("expected_severity", "grade", "toxic_probability")
 _ASSESSMENT = "struct<expected_severity:double, grade:int, toxic_probability:double>"
 _MATRIX_ROW = "struct<columns:array<int>, values:array<double>>"
@@ -32,7 +29,7 @@ _MATRIX_ROW = "struct<columns:array<int>, values:array<double>>"
 class SeverityModel:
     """``weights`` for the ``features`` and then for length, and ``thresholds`` between ``grades``.
 
-    A feature is a word, or its first letters followed by a hyphen. Grade 0 means clean.
+    The features are those of ``WordFeatures``. Grade 0 means clean.
     """
 
     features: pa.Array
@@ -42,7 +39,7 @@ class SeverityModel:
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's expected grade, its median grade and its chance of a grade above 0."""
-        scores = _feature_matrix(self.features, texts).times(self.weights)
+        scores = WordFeatures(texts).matrix(self.features).times(self.weights)
         exceeds = sigmoid(scores[:, None] - self.thresholds)
         chances = -np.diff(exceeds, prepend=1, append=0)
         return pa.StructArray.from_arrays(
@@ -80,7 +77,7 @@ def train_severity_model(
     model = _fit(sample, features, penalty)
     if not escalate_at:
         return model
-    hits = per_text(partial(_count_offending_words, model), "long")
+    hits = per_text(partial(_offending_words, model), "long")
     rise = sum((F.col("hits") >= least).cast("int") for least in escalate_at)
     graded = sample.withColumn("hits", hits).withColumn(
         "grade", F.when(F.col("grade") > 0, F.col("grade") + rise).otherwise(F.col("grade"))
@@ -125,7 +122,7 @@ def _screen_features(sample: DataFrame, max_features: int) -> pa.Array:
     """The features whose documents are toxic most clearly more often than the sample's."""
     is_toxic = (F.col("grade") > 0).cast("int")
     base_rate = sample.agg(F.avg(is_toxic)).first()[0] or 0.0
-    present = F.explode(per_text(_distinct_features, "array<string>"))
+    present = F.explode(per_text(lambda texts: WordFeatures(texts).distinct(), "array<string>"))
     excess = (F.col("toxic") - base_rate * F.col("all")) / F.sqrt("all")
     best = (
         sample.select(present.alias("feature"), "grade")
@@ -139,7 +136,7 @@ def _screen_features(sample: DataFrame, max_features: int) -> pa.Array:
 
 
 def _fit(sample: DataFrame, features: pa.Array, penalty: float) -> SeverityModel:
-    row = per_text(partial(_matrix_rows, features), _MATRIX_ROW)
+    row = per_text(lambda texts: WordFeatures(texts).matrix_rows(features), _MATRIX_ROW)
     examples = sample.select("doc_id", "grade", row.alias("row")).toArrow().sort_by("doc_id")
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
@@ -157,72 +154,6 @@ def _fit(sample: DataFrame, features: pa.Array, penalty: float) -> SeverityModel
     return SeverityModel(features.take(used), weights[[*used, -1]], thresholds, grades)
 
 
-def _word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """Each word's text and the number of its spelling; and all spellings in every feature form."""
-    plain = [text.lower().encode().translate(_PUNCTUATION_TO_SPACE) for text in texts.to_pylist()]
-    owners, words = split_words(pa.array(plain, pa.binary()).view(pa.string()))
-    encoded = words.dictionary_encode()
-    stems = [_stems(encoded.dictionary, length) for length in _STEM_LENGTHS]
-    return owners, encoded.indices.to_numpy(), [encoded.dictionary, *stems]
-
-
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    """The first letters of each word and a hyphen; null for a word that is too short."""
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "-", "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
-
-
-def _places(forms: pa.Array, features: pa.Array) -> np.ndarray:
-    return pc.index_in(forms, features).fill_null(-1).to_numpy()
-
-
-def _as_lists(owners: np.ndarray, values: pa.Array | np.ndarray, n_texts: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)), values)
-
-
-def _distinct_features(texts: pa.Array) -> pa.Array:
-    owners, spellings, forms = _word_forms(texts)
-    features = pa.concat_arrays(forms).drop_null().unique()
-    rows, columns, _ = _count_features(features, owners, spellings, forms)
-    return _as_lists(rows, features.take(columns), len(texts))
-
-
-def _count_features(
-    features: pa.Array, owners: np.ndarray, spellings: np.ndarray, forms: list[pa.Array]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature and number of occurrences, ordered by text."""
-    width, cells = len(features) + 1, []
-    for form in forms:
-        columns = _places(form, features)[spellings]
-        cells.append(owners[columns >= 0] * width + columns[columns >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return cells // width, cells % width, counts
-
-
-def _feature_matrix(features: pa.Array, texts: pa.Array) -> SparseMatrix:
-    """Damped counts of the ``features``, and in a last column the negated log of the length."""
-    owners, spellings, forms = _word_forms(texts)
-    rows, columns, counts = _count_features(features, owners, spellings, forms)
-    length = np.log1p(np.bincount(owners, minlength=len(texts)) / 100)
-    return SparseMatrix(
-        np.concatenate([rows, np.arange(len(texts))]),
-        np.concatenate([columns, np.full(len(texts), len(features))]),
-        np.concatenate([1 + np.log(counts), -length]),
-        (len(texts), len(features) + 1),
-    )
-
-
-def _matrix_rows(features: pa.Array, texts: pa.Array) -> pa.Array:
-    matrix = _feature_matrix(features, texts)
-    by_row = np.argsort(matrix.rows, kind="stable")
-    cells = (matrix.columns[by_row].astype(np.int32), matrix.values[by_row])
-    lists = [_as_lists(matrix.rows[by_row], part, len(texts)) for part in cells]
-    return pa.StructArray.from_arrays(lists, ["columns", "values"])
-
-
-def _count_offending_words(model: SeverityModel, texts: pa.Array) -> np.ndarray:
-    """Words whose features together at least double the odds of a higher grade."""
-    owners, spellings, forms = _word_forms(texts)
-    weights = np.append(model.weights[:-1], 0)
-    offends = sum(weights[_places(form, model.features)] for form in forms) >= np.log(2)
-    return np.bincount(owners[offends[spellings]], minlength=len(texts))
+def _offending_words(model: SeverityModel, texts: pa.Array) -> np.ndarray:
+    """The number of words in each text that at least double the odds of a higher grade."""
+    return WordFeatures(texts).heavy_words(model.features, model.weights, np.log(2))
