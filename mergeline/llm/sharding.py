@@ -53,8 +53,11 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder: one file per shard, in slot order."""
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write the result of ``assign_shards`` to a new folder, with a subfolder per shard.
+
+    A large shard is written by many tasks. Its files, taken by name, hold its slots in order.
+    """
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
 

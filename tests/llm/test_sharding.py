@@ -7,7 +7,7 @@ import pytest
 from mergeline.llm.queries import interleaved_shards
 from mergeline.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, sample_rows
-from tests.support import bag, plan_of
+from tests.support import bag, configured, plan_of
 
 SOURCE_SIZES = {"hot": 2_000, "web": 700, "books": 251, None: 50, "rare": 3}
 MIXED_ROWS = [(n, f"text {n}", source) for n, source in enumerate(Counter(SOURCE_SIZES).elements())]
@@ -60,11 +60,14 @@ def test_fewer_rows_than_shards(spark, count):
     assert_even_and_gapless(rows, 40)
 
 
-def test_each_shard_is_one_file_in_slot_order(spark, tmp_path):
-    write_shards(assign_shards(documents(spark, MIXED_ROWS), 4), str(tmp_path / "shards"))
+def test_a_shards_files_hold_its_slots_in_order(spark, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(assign_shards(documents(spark, MIXED_ROWS), 4), str(tmp_path / "shards"))
     for shard in range(4):
-        [file] = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
-        assert pq.read_table(file)["slot"].to_pylist() == list(range(751))
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) > 1
+        assert slots == list(range(751))
 
 
 def test_the_query_describes_each_record(spark, sample_dir):
