@@ -30,15 +30,14 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) ->
     A document is its token ids and then ``end_id``, so a null or empty text is one token. Only a
     document above ``capacity`` is cut: into full pieces, after a first one that may be shorter.
     """
-    end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
-    def pieces_of(ids: bytes) -> list[tuple[int, int, bytes]]:
-        tokens = len(ids) // width
-        bounds = pairwise([0, *range((tokens - 1) % capacity + 1, tokens + 1, capacity)])
-        return [(start, stop - start, ids[start * width : stop * width]) for start, stop in bounds]
+    def pieces_of(text: str) -> list[tuple[int, int, bytes]]:
+        ids = np.append(encoder.encode(text), end_id).astype(ID_TYPE)
+        bounds = pairwise([0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)])
+        return [(start, stop - start, ids[start:stop].tobytes()) for start, stop in bounds]
 
     def cut(texts: pa.Array) -> list[list[tuple[int, int, bytes]]]:
-        return [pieces_of(ids + end) for ids in encoder.encode(texts.to_pylist())]
+        return [pieces_of(text) for text in texts.to_pylist()]
 
     pieces = per_text(cut, _PIECES)
     numbered = docs.select("doc_id", F.posexplode(pieces).alias("piece", "cut"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeline.functions.values import total
-from mergeline.llm.encoding import ID_TYPE, Encoder
+from mergeline.llm.encoding import Encoder
 from mergeline.llm.rows import with_running_total
 from mergeline.llm.texts import per_text
 from mergeline.sources.scratch import materialize
@@ -24,7 +24,7 @@ def with_token_counts(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """``docs`` with ``n_tokens``, the encoded length of the whole text: 0 if null or empty."""
 
     def count(texts: pa.Array) -> list[int]:
-        return [len(ids) // ID_TYPE.itemsize for ids in encoder.encode(texts.to_pylist())]
+        return [len(encoder.encode(text)) for text in texts.to_pylist()]
 
     return docs.withColumn("n_tokens", per_text(count, "long"))
 

@@ -1,13 +1,11 @@
 import math
 from collections import Counter
 
-import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mergeline.llm import encoding
-from mergeline.llm.encoding import ID_TYPE, Encoder, vocabulary_file
+from mergeline.llm.encoding import Encoder, vocabulary_file
 from mergeline.llm.queries import token_length_profile
 from mergeline.llm.token_counts import (
     length_histogram,
@@ -15,32 +13,26 @@ from mergeline.llm.token_counts import (
     length_quantiles,
     truncated_totals,
 )
-from tests.llm.corpus import ODD_ROWS, cluttered, documents, prose, sample_rows
+from tests.llm.corpus import ODD_ROWS, cluttered, documents, sample_rows
 from tests.support import bag, frame
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u180e'sa1é.中\U0001f600", "  ", "'ll", "<|endoftext|>"]
 
 
-def unpacked(encoded: list[bytes]) -> list[list[int]]:
-    return [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded]
-
-
 @settings(max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=4))
-def test_reusing_words_gives_the_ids_of_whole_texts(encoder, plain_ids, texts):
-    assert unpacked(encoder.encode(texts)) == [plain_ids(text) for text in texts]
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join))
+def test_the_ids_are_those_of_the_tokenizers_library(encoder, plain_ids, text):
+    assert encoder.encode(text).tolist() == plain_ids(text)
 
 
-def test_a_full_cache_starts_afresh(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(encoding, "_CACHE_BYTES", 1_000)
-    for text in (prose(seed, 900) for seed in range(3)):
-        assert unpacked(encoder.encode([text])) == [plain_ids(text)]
+def test_a_million_spaces_are_encoded_too(encoder):
+    assert len(encoder.encode(" " * 1_100_000 + "end")) == 1_100_000
 
 
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     path, text = vocabulary_file("word_bpe_49k.json"), "Two  spaces,\nand CAPITALS"
     expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
-    assert unpacked(Encoder(path).encode([text])) == [expected]
+    assert Encoder(path).encode(text).tolist() == expected
 
 
 def test_the_profile_matches_sums_over_the_documents(spark, sample_dir, plain_ids):
