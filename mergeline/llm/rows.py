@@ -32,7 +32,7 @@ def seeded_hash(seed: int, *columns: Column | str) -> Column:
 
 def block_bits(spark: SparkSession) -> int:
     """How many bits number enough blocks to load all shuffle partitions evenly."""
-    return (16 * shuffle_width(spark)).bit_length()
+    return (4 * shuffle_width(spark)).bit_length()
 
 
 def with_running_total(
