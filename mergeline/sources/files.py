@@ -1,7 +1,6 @@
 """The few file operations that Spark has no Python API for, on any Hadoop file system."""
 
-import re
-from urllib.parse import unquote
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,9 +17,14 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def literal_pattern(uri: str) -> str:
-    """The pattern that matches just the file which Spark reports under this URI."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The column names in the footer of the file that Spark reports under this URI."""
+    hadoop = spark._jvm.org.apache.parquet.hadoop
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file = hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(hadoop.ParquetFileReader.open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.schemas import SOURCES, TARGETS, TEXT, schema_of
-from mergeline.sources.files import literal_pattern
+from mergeline.sources.files import parquet_columns
 from mergeline.sources.staging import SnapshotMismatch
 
 # Gives a table by name. Jobs take one of these and so never know where their input lives.
@@ -47,8 +47,7 @@ def verify_files(rows: DataFrame) -> DataFrame:
 
 
 def _verify_file(spark: SparkSession, uri: str, columns: Sequence[str]) -> None:
-    stored = spark.read.parquet(literal_pattern(uri)).columns
-    if missing := set(columns) - {column.lower() for column in stored}:
+    if missing := set(columns) - {column.lower() for column in parquet_columns(spark, uri)}:
         raise SnapshotMismatch(f"{uri} lacks the columns {sorted(missing)}")
 
 
