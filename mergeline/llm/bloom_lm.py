@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def train_bloom_lm(docs: DataFrame, order: int = 2, novelty: float = 4.0) -> Blo
         raise ValueError("order and novelty must be positive")
     n_shards = max(_MIN_SHARDS, order * _text_bytes(docs) // _TEXT_BYTES_PER_SHARD)
     tallies = docs.select(valid_text().alias("text")).mapInArrow(
-        partial(_tally, order, n_shards), "shard long, keys binary, counts binary"
+        partial(_tally, order, n_shards), "shard long, keys array<long>, counts array<int>"
     )
     filled = tallies.groupBy("shard").applyInArrow(
         _fill_shard, "shard long, words binary, tokens double, vocabulary long"
@@ -79,16 +80,26 @@ def _text_bytes(docs: DataFrame) -> int:
     return docs.agg(total(F.octet_length(whole_text()) + 1)).first()[0]
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """The shards of sorted ``keys``, each with the run of keys that it holds."""
+def _by_shard(keys: np.ndarray, n_shards: int, **per_key: np.ndarray) -> pa.RecordBatch:
+    """One row per shard of the sorted ``keys``, with the list of its keys and of their values."""
     shards = scaled(keys, n_shards)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
-        yield int(shards[start]), slice(start, end)
+    bounds = _run_bounds(shards)
+    listed = {"keys": keys.view(np.int64), **per_key}
+    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in listed.items()}
+    return pa.record_batch({"shard": shards[bounds[:-1]], **lists})
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _keys_of(table: pa.Table) -> np.ndarray:
+    return _flat(table["keys"]).view(np.uint64)
 
 
 def _all_keys(texts: pa.Array, order: int) -> np.ndarray:
@@ -101,14 +112,10 @@ def _tally(
     def counted() -> pa.RecordBatch:
         keys = np.concatenate(pending)
         pending.clear()
-        keys, counts = np.unique(keys, return_counts=True)
-        counts = counts.astype(np.uint32)
-        return pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, "keys": keys[run].tobytes(), "counts": counts[run].tobytes()}
-                for shard, run in _by_shard(keys, n_shards)
-            ]
-        )
+        keys.sort()
+        bounds = _run_bounds(keys)
+        keys = keys[bounds[:-1]]
+        return _by_shard(keys, n_shards, counts=np.diff(bounds).astype(np.int32))
 
     pending: list[np.ndarray] = []
     for batch in batches:
@@ -121,8 +128,8 @@ def _tally(
 
 
 def _fill_shard(tallies: pa.Table) -> pa.Table:
-    keys, which = np.unique(_unpacked(tallies["keys"], np.uint64), return_inverse=True)
-    levels = level_of(np.bincount(which, weights=_unpacked(tallies["counts"], np.uint32)))
+    keys, which = np.unique(_keys_of(tallies), return_inverse=True)
+    levels = level_of(np.bincount(which, weights=_flat(tallies["counts"])))
     unigram_levels = levels[is_unigram(keys)]
     shard = {
         "shard": tallies["shard"][0].as_py(),
@@ -168,12 +175,12 @@ def _score_by_exchange(docs: DataFrame, model: BloomLanguageModel) -> DataFrame:
     )
     order, n_shards, smoothing = model.smoothing.order, model.n_shards, model.smoothing
     requests = lots.applyInArrow(
-        lambda lot: _request(order, n_shards, lot), "lot long, shard long, keys binary"
+        lambda lot: _request(order, n_shards, lot), "lot long, shard long, keys array<long>"
     )
     replies = (
         requests.groupBy("shard")
         .cogroup(model.shards.groupBy("shard"))
-        .applyInArrow(_reply, "lot long, keys binary, levels binary")
+        .applyInArrow(_reply, "lot long, keys array<long>, levels array<byte>")
     )
     scores = lots.cogroup(replies.groupBy("lot")).applyInArrow(
         lambda lot, answers: _score_lot(smoothing, lot, answers), "id long, score double"
@@ -183,28 +190,24 @@ def _score_by_exchange(docs: DataFrame, model: BloomLanguageModel) -> DataFrame:
 
 
 def _request(order: int, n_shards: int, lot: pa.Table) -> pa.Table:
-    parts = [_all_keys(texts, order) for texts in chunks(lot["text"].combine_chunks())]
-    keys, number = np.unique(np.concatenate(parts), return_counts=True)[0], lot["lot"][0].as_py()
-    return pa.Table.from_pylist(
-        [
-            {"lot": number, "shard": shard, "keys": keys[run].tobytes()}
-            for shard, run in _by_shard(keys, n_shards)
-        ]
-    )
+    slices = chunks(lot["text"].combine_chunks())
+    keys = np.sort(np.concatenate([_all_keys(texts, order) for texts in slices]))
+    requests = pa.table(_by_shard(keys[_run_bounds(keys)[:-1]], n_shards))
+    return requests.add_column(0, "lot", pa.repeat(lot["lot"][0], len(requests)))
 
 
 def _reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    words = _unpacked(shard["words"], np.uint64) if len(shard) else np.zeros(1, np.uint64)
-    levels = probe_levels(words, _unpacked(requests["keys"], np.uint64), 0, len(words))
-    ends = np.cumsum([len(keys.as_buffer()) // 8 for keys in requests["keys"]], dtype=np.int64)
-    answers = pa.array([part.tobytes() for part in np.split(levels, ends)[:-1]], pa.binary())
+    words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
+    levels = probe_levels(words, _keys_of(requests), 0, len(words))
+    bounds = np.append(0, pc.list_value_length(requests["keys"]).to_numpy().cumsum())
+    answers = pa.ListArray.from_arrays(bounds, levels.view(np.int8))
     return requests.select(["lot", "keys"]).append_column("levels", answers)
 
 
 def _score_lot(smoothing: Smoothing, lot: pa.Table, replies: pa.Table) -> pa.Table:
-    keys = _unpacked(replies["keys"], np.uint64)
+    keys = _keys_of(replies)
     ascending = np.argsort(keys)
-    keys, levels = keys[ascending], _unpacked(replies["levels"], np.uint8)[ascending]
+    keys, levels = keys[ascending], _flat(replies["levels"])[ascending]
 
     def count_of(asked: np.ndarray) -> np.ndarray:
         return count_at(levels[np.searchsorted(keys, asked)])

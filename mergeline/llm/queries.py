@@ -11,7 +11,7 @@ from mergeline.llm.packing import cut_pieces, pack_pieces
 from mergeline.llm.secret_scan import FORMAT_KINDS, SecretScanner, with_secret_spans
 from mergeline.llm.sharding import assign_shards
 from mergeline.llm.simhash import near_duplicate_groups
-from mergeline.llm.texts import whole_text
+from mergeline.llm.texts import small_batches, whole_text
 from mergeline.llm.token_counts import length_histogram, length_profile
 from mergeline.llm.toxicity import SeverityModel, train_severity_model, with_toxicity
 from mergeline.llm.unigram_lm import count_tokens, unigram_scores
@@ -49,7 +49,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(True))
     docs = read_documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
-    scored = unigram_scores(with_lm_scores(docs, train_bloom_lm(training)), count_tokens(training))
+    with small_batches(spark):
+        model, vocabulary = train_bloom_lm(training), count_tokens(training)
+        scored = unigram_scores(with_lm_scores(docs, model), vocabulary)
     return scored.select(
         "doc_id",
         "held_out",

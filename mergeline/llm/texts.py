@@ -1,11 +1,12 @@
 """Reading texts as columns, and handing them to Python in slices of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType
 WORD = r"[^\x20\x09-\x0D]+"
 # The arrays made from a slice of text take about thirty times its size.
 _CHUNK_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -44,6 +46,22 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     pa.default_memory_pool().release_unused()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's jobs send Python a few slices at a time, unless the session says otherwise.
+
+    Spark's default of 64 MB is buffered on both sides, in memory that a large model needs.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, 4 * _CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def per_text(function: Callable[[pa.Array], Sequence], returns: str) -> Column:
     """A column of the type ``returns``: what ``function`` gives for each of a slice of texts."""
     data_type = DataType.fromDDL(returns)
