@@ -6,15 +6,16 @@ the same at every scale. A filter that is measured to be small enough is broadca
 the texts lie. A larger one stays in its table and the probes travel to it. The scores are equal.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeline.functions.values import total
@@ -22,12 +23,14 @@ from mergeline.llm.frequency_filter import build_filter, count_at, level_of, pro
 from mergeline.llm.hashing import scaled
 from mergeline.llm.ngrams import Smoothing, Tokens, is_unigram
 from mergeline.llm.texts import chunks, per_text, valid_text, whole_text
+from mergeline.sources.files import publish_text, read_text
 from mergeline.sources.scratch import materialize
 
 _TEXT_BYTES_PER_SHARD = 16 * 2**20
 _TEXT_BYTES_PER_LOT = 16 * 2**20
 _MIN_SHARDS = 128
 _KEYS_PER_TALLY = 4_000_000
+_SETTINGS_FILE = "_settings.json"
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,18 @@ class BloomLanguageModel:
     filter_bytes: int
     smoothing: Smoothing
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BloomLanguageModel":
+        shards = spark.read.parquet(path)
+        n_shards, filter_bytes, smoothing = json.loads(read_text(spark, f"{path}/{_SETTINGS_FILE}"))
+        return cls(shards, n_shards, filter_bytes, Smoothing(**smoothing))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.shards.write.parquet(path)
+        settings = json.dumps([self.n_shards, self.filter_bytes, asdict(self.smoothing)])
+        publish_text(self.shards.sparkSession, f"{path}/{_SETTINGS_FILE}", settings)
+
 
 def train_bloom_lm(docs: DataFrame, order: int = 2, novelty: float = 4.0) -> BloomLanguageModel:
     """Count all n-grams of up to ``order`` tokens. A repeated row counts each time.

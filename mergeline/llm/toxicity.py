@@ -6,6 +6,7 @@ travels with the tasks that score the corpus. Words can only raise a score, so n
 cancels an insult; only sheer length lowers it a little, to allow for chance hits.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -37,6 +38,16 @@ class SeverityModel:
     thresholds: np.ndarray
     grades: np.ndarray
 
+    @classmethod
+    def from_json(cls, text: str) -> "SeverityModel":
+        stored = json.loads(text)
+        features = pa.array(stored.pop("features"), pa.string())
+        return cls(features, **{name: np.array(values) for name, values in stored.items()})
+
+    def to_json(self) -> str:
+        """The model in a form that can be stored, and read by people."""
+        return json.dumps({name: values.tolist() for name, values in vars(self).items()})
+
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's expected grade, its median grade and its chance of a grade above 0."""
         scores = WordFeatures(texts).matrix(self.features).times(self.weights)

@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mergeline.llm.ordinal import SparseMatrix, fit_cumulative_link
 from mergeline.llm.queries import SEVERITY_STEPS, read_documents, toxicity_grades
-from mergeline.llm.toxicity import drop_toxic, train_severity_model, with_toxicity
+from mergeline.llm.toxicity import SeverityModel, drop_toxic, train_severity_model, with_toxicity
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, from_texts, prose
 from tests.support import bag, frame
 
@@ -57,6 +58,11 @@ def test_held_out_documents_get_their_grades(graded_docs, model):
     assert held_out_accuracy(graded_docs, model) > 0.93
 
 
+def test_a_stored_model_grades_the_same(model):
+    texts = pa.array(map(graded_text, range(8)))
+    assert SeverityModel.from_json(model.to_json()).assess(texts) == model.assess(texts)
+
+
 def test_yes_or_no_labels_are_graded_by_their_offending_words(spark, graded_docs):
     labels = frame(spark, [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(400)], LABELS)
     model = train_severity_model(graded_docs, labels, escalate_at=SEVERITY_STEPS, max_rows=300)
