@@ -153,7 +153,7 @@ class VersionedTable:
                 publish_text(self.spark, f"{self.path}/{successor}/_SUCCESS", "")
         if successor != name:
             self._written.pop(version.number).remove()
-            raise ConcurrentWrite(f"{self.path} was changed by another run; run again")
+            raise ConcurrentWrite(f"another run has changed {self.path} (see {claim}); run again")
         self._keep_newest()
         return version
 

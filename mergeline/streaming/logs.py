@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mergeline.functions.dates import MICROS_PER_SECOND, day_number, hour_number, micros_between
 from mergeline.functions.messages import milestone_of
 from mergeline.operators.grouping import stack
-from mergeline.operators.joins import lookup_join
+from mergeline.operators.joins import balanced_join, lookup_join
 from mergeline.plans import run_log
 from mergeline.plans.service import CYCLE_SECONDS
 from mergeline.schemas import INSTANT, LONG, SOURCES, TEXT, schema_of
@@ -24,6 +24,7 @@ from mergeline.sources.versioned import (
 )
 from mergeline.streaming.base import BatchTable, Stamp, StreamJob
 
+_LAST_LINE_ID = 2**63 - 1
 _COUNTS = ("line_count", *run_log.HOURLY_COUNTS)
 HOURLY_COUNTS = schema_of(installation=TEXT, hour_start=INSTANT, **dict.fromkeys(_COUNTS, LONG))
 WATCHED_RUN = schema_of(
@@ -72,23 +73,32 @@ class LineArchive(BatchTable):
             return None
         self.compact()
         wanted = batch if keep is None else batch.where(keep)
-        unseen = wanted.distinct().join(self.in_hours_of(wanted), "line_id", "left_anti")
+        seen = self.in_hours(wanted, hour_number("logged_at"))
+        unseen = wanted.distinct().join(seen, "line_id", "left_anti")
         return self.append(unseen, Span(batch_id, batch_id, *bounds))
 
     def append(self, rows: DataFrame, stamp: Stamp) -> Version:
         hourly = rows.withColumn("hour", hour_number("logged_at")).hint("rebalance", "hour")
         return self.write(hourly, stamp.label, split_by=hour_number("logged_at"))
 
-    def in_hours_of(self, lines: DataFrame) -> DataFrame:
-        """The stored lines of the hours in which any of ``lines`` was logged."""
+    def in_hours(self, rows: DataFrame, hour: Column) -> DataFrame:
+        """The stored lines that were logged in the ``hour`` of any of ``rows``."""
         live = set(self.live())
         parts = [part for part in self.parts() if part.version in live]
-        return self.read_all(touched_parts(parts, lines, hour_number("logged_at")))
+        return self.read_all(touched_parts(parts, rows, hour))
 
-    def since(self, line_id: int) -> DataFrame:
-        """The stored lines from ``line_id`` on."""
-        reaching = [version for version in self.live() if Span.of(version).last_line >= line_id]
-        return self.read_all(reaching).where(F.col("line_id") >= line_id)
+    def in_ranges(self, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+        """The stored lines with an id in any of these closed ranges.
+
+        An hour's ids lie close together, so Parquet's statistics let Spark skip the other hours.
+        """
+
+        def overlaps(version: Version) -> bool:
+            span = Span.of(version)
+            return any(low <= span.last_line and span.first_line <= high for low, high in ranges)
+
+        wanted = " OR ".join(f"(line_id >= {low} AND line_id <= {high})" for low, high in ranges)
+        return self.read_all([*filter(overlaps, self.live())]).where(wanted or "false")
 
 
 class LogCounts(StreamJob):
@@ -124,13 +134,10 @@ class OverdueRuns(StreamJob):
 
     The stored table holds the slow runs and all runs without an end, whose ``alert`` is null
     while they still have time. A new line can only affect the run it falls into, so a batch
-    rebuilds each installation's runs from the last start before its new lines. That also
+    rebuilds just the runs between the starts on either side of its new lines. That also
     withdraws an alert that a late line disproves.
     """
 
-    # A running installation will have started a run within this many archived batches.
-    RECENT_BATCHES = 12
-
     def __init__(self, spark: SparkSession, path: str, limit_seconds: int = CYCLE_SECONDS):
         super().__init__(spark, path)
         self.limit = limit_seconds * MICROS_PER_SECOND
@@ -158,52 +165,57 @@ class OverdueRuns(StreamJob):
 
     def _runs_after(self, unseen: Version) -> DataFrame:
         """The runs that the ``unseen`` lines may affect, rebuilt, and the other watched ones."""
+        lines = self.milestones.read_version(unseen)
         if self.watched.current() is None:
-            return run_log.runs(self.milestones.read_version(unseen))
-        points = self._restart_points(unseen)
-        earliest = points.agg(F.min("restart_at")).first()[0]
-        if earliest is None:
-            return self.watched.read()
-        lines = lookup_join(self.milestones.since(earliest), points, ["installation"], "inner")
-        affected = lines.where(F.col("line_id") >= F.col("restart_at")).drop("restart_at")
-        watched = lookup_join(self.watched.read(), points, ["installation"])
-        unaffected = watched.where(
-            F.isnull("restart_at") | (F.col("start_line_id") < F.col("restart_at"))
-        )
+            return run_log.runs(lines)
+        stretches = self._stretches_around(lines)
+        hourly = stretches.groupBy("hour").agg(F.min("low"), F.max("high")).drop("hour")
+        listed = F.collect_set(F.struct("low", "high")).alias("stretches")
+        per_installation = stretches.groupBy("installation").agg(listed)
+
+        def marked(rows: DataFrame, line_id: str) -> DataFrame:
+            inside = F.exists("stretches", lambda one: F.col(line_id).between(one.low, one.high))
+            placed = lookup_join(rows, per_installation, ["installation"])
+            return placed.withColumn("inside", inside.eqNullSafe(True)).drop("stretches")
+
+        affected = marked(self.milestones.in_ranges(hourly.collect()), "line_id").where("inside")
+        unaffected = marked(self.watched.read(), "start_line_id").where("NOT inside")
         return stack(
             runs.select(*WATCHED_RUN.names) for runs in (unaffected, run_log.runs(affected))
         )
 
-    def _restart_points(self, unseen: Version) -> DataFrame:
-        """Per installation with unseen lines, the line from which its runs must be rebuilt.
+    def _stretches_around(self, lines: DataFrame) -> DataFrame:
+        """Per installation and ``hour`` of ``lines``, the ids ``low`` to ``high`` of their runs.
 
-        Any earlier start will do, so recent batches are searched first, and older ones only if
-        an installation has none there. Without any, its first unseen line is the place.
+        Any starts on either side will do, so the neighbouring hours are searched first, and the
+        whole archive only for lines that have no start before them there.
         """
-        first_unseen = F.min("line_id").alias("first_unseen")
-        touched = self.milestones.read_version(unseen).groupBy("installation").agg(first_unseen)
-        versions = self.milestones.live()
-        before = [
-            version
-            for version in versions
-            if Span.of(version).last_line < Span.of(unseen).first_line
-        ]
-        old = set(before[: -self.RECENT_BATCHES])
-        points = self._last_starts(touched, [version for version in versions if version not in old])
-        if old and not points.where(F.isnull("last_start")).isEmpty():
-            points = self._last_starts(touched, versions)
-        return points.select(
-            "installation", F.coalesce("last_start", "first_unseen").alias("restart_at")
+        group = ["installation", "hour", "first", "last"]
+        start, hour = F.col("line_id"), F.col("hour")
+        before = F.max(F.when(start < F.col("first"), start)).alias("before")
+        after = F.min(F.when(start > F.col("last"), start)).alias("after")
+
+        def starts(stored: DataFrame) -> DataFrame:
+            started = stored.where(milestone_of(F.col("message")) == "start")
+            return started.select("installation", start, hour_number("logged_at").alias("near"))
+
+        touched = (
+            lines.groupBy("installation", hour_number("logged_at").alias("hour"))
+            .agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+            .withColumn("near", F.explode(F.sequence(hour - 1, hour + 1)))
         )
-
-    def _last_starts(self, touched: DataFrame, versions: list[Version]) -> DataFrame:
-        starts = self.milestones.read_all(versions).where(F.col("message").startswith("start "))
-        last_starts = (
-            lookup_join(
-                starts.select("installation", "line_id"), touched, ["installation"], "inner"
-            )
-            .where(F.col("line_id") < F.col("first_unseen"))
-            .groupBy("installation")
-            .agg(F.max("line_id").alias("last_start"))
+        near_starts = starts(self.milestones.in_hours(touched, F.col("near")))
+        near = balanced_join(touched, near_starts, ["installation", "near"], "left")
+        enclosed, _ = materialize(near.groupBy(*group).agg(before, after), "near-starts")
+        unenclosed = enclosed.where(F.isnull("before")).select(*group)
+        if not unenclosed.isEmpty():
+            all_starts = starts(self.milestones.read())
+            far = balanced_join(unenclosed, all_starts, ["installation"], "left")
+            found = [enclosed.dropna(subset="before"), far.groupBy(*group).agg(before, after)]
+            enclosed, _ = materialize(stack(found), "far-starts")
+        return enclosed.select(
+            "installation",
+            hour,
+            F.coalesce("before", "first").alias("low"),
+            F.coalesce(F.col("after") - 1, F.lit(_LAST_LINE_ID)).alias("high"),
         )
-        return materialize(touched.join(last_starts, "installation", "left"), "restart-points")[0]

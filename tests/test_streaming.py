@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mergeline import ParquetFolder
-from mergeline.plans import feeds
+from mergeline.functions.dates import hour_number
+from mergeline.plans import feeds, run_log
 from mergeline.plans.billing import ACCOUNTS
 from mergeline.queries import streams
 from mergeline.schemas import SOURCES, TARGETS
@@ -228,7 +229,7 @@ def test_batches_are_compacted_and_a_late_line_opens_only_its_hour(spark, tmp_pa
     for batch_id, one in enumerate(lines):
         archive.add(frame(spark, [one], SOURCES["sync_log"]), batch_id)
     late = frame(spark, [lines[1], line(11, 3_601, "done survey")], SOURCES["sync_log"])
-    assert bag(archive.in_hours_of(late).select("line_id")) == bag([(10,)])
+    assert bag(archive.in_hours(late, hour_number("logged_at")).select("line_id")) == bag([(10,)])
     archive.add(late, 6)
     assert [version.label[:3] for version in archive.live()] == ["0_3", "4_5", "6_6"]
     assert len(archive.versions()) <= 5
@@ -276,8 +277,7 @@ def test_log_jobs_survive_late_lines_repeats_and_crashes(
     assert_matches_sql(job().read(), awkward_dir, expected)
 
 
-def test_an_alert_follows_the_clock_and_is_withdrawn_by_a_late_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(OverdueRuns, "RECENT_BATCHES", 1)
+def test_an_alert_follows_the_clock_and_is_withdrawn_by_a_late_line(spark, tmp_path):
     landing = Landing(spark, tmp_path, "sync_log")
 
     def alerts_after(*lines):
@@ -291,6 +291,25 @@ def test_an_alert_follows_the_clock_and_is_withdrawn_by_a_late_line(spark, tmp_p
     assert alerts_after(line(8, 300, "failed survey: disk full")) == []
 
 
+def test_a_late_line_rebuilds_only_the_run_that_it_falls_into(spark, tmp_path, monkeypatch):
+    job, rebuilt, runs = OverdueRuns(spark, str(tmp_path)), [], run_log.runs
+    hours = [*range(40), 50]
+    starts = [line(10 * hour, 3_600 * hour, "start survey") for hour in hours]
+    job.process(frame(spark, starts, SOURCES["sync_log"]), 0)
+
+    def watched_runs(lines):
+        rebuilt.extend(row.line_id for row in lines.collect())
+        return runs(lines)
+
+    monkeypatch.setattr(run_log, "runs", watched_runs)
+    ends = [line(10 * hour + 1, 3_600 * hour + 1, "done survey") for hour in (2, 45, 50)]
+    job.process(frame(spark, ends, SOURCES["sync_log"]), 1)
+    assert sorted(rebuilt) == [20, 21, 390, 451, 500, 501]
+    assert dict(job.read().select("start_line_id", "alert").collect()) == {
+        10 * hour: "slow" if hour == 39 else "lost" for hour in range(40) if hour != 2
+    }
+
+
 def test_a_started_job_keeps_running_in_the_background(spark, tmp_path):
     landing, job = Landing(spark, tmp_path, "sync_log"), LogCounts(spark, str(tmp_path / "job"))
     query = job.start(landing.deliver([line(1, 0, "start survey")]), every="1 second")
