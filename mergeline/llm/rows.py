@@ -98,8 +98,10 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     Repeats of a key are thinned to one before the shuffle, which the join then shares.
     """
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
+    # Stored keys have nullable fields. Left to the join, that cast would cost a second shuffle.
+    key = document_key().cast(keys.schema[0].dataType)
     return (
-        docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+        docs.select(key.alias("key"), F.struct("*").alias("row"))
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .join(keys.toDF("key"), "key", "left_semi")

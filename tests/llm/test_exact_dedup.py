@@ -9,7 +9,7 @@ from mergeline.llm.exact_dedup import drop_duplicates, find_duplicates, index_hi
 from mergeline.llm.perfect_hash import build_levels, slots_of
 from mergeline.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates, read_documents
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, from_texts
-from tests.support import bag
+from tests.support import bag, shuffles_in
 
 
 def expected_by_sql(docs) -> list[tuple]:
@@ -43,6 +43,7 @@ def test_odd_rows_and_a_hot_text_match_the_sql(spark, as_if_large):
     assert bag(find_duplicates(docs)) == bag(expected)
     kept = drop_duplicates(docs)
     assert kept.columns == docs.columns
+    assert shuffles_in(kept, carrying="row#") == 1
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in expected if row[3])
 
 
