@@ -51,17 +51,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if _estimated_bytes(key_columns) < MIN_PROBED_BYTES:
         return NO_HOT_KEYS
     share = min(1.0, _PROBED_ROWS_PER_KEY / MIN_HOT_ROWS)
-    sizes = (
-        key_columns.sample(share, seed=0)
-        .groupBy(_key_text(keys).alias("key"))
-        .agg((F.count("*") / share).alias("rows"))
+    probe = key_columns.sample(fraction=share, seed=0).select(_key_text(keys).alias("key"))
+    sizes = probe.rollup("key").agg(
+        (F.count("*") / share).alias("rows"), F.grouping("key").alias("is_total")
     )
-    large = sizes.where(F.col("rows") > MIN_HOT_ROWS)
-    weighed = large.withColumn("all_rows", sizes.agg(F.sum("rows")).scalar())
-    hot = weighed.where(F.col("rows") * 2 * shuffle_width(spark) > F.col("all_rows"))
+    too_many = 2 * shuffle_width(spark) + 2
+    large = sizes.where(F.col("rows") > MIN_HOT_ROWS).take(too_many)
+    if len(large) == too_many:
+        all_rows = sizes.agg(F.max("rows")).first()[0]
+        large = sizes.where(F.col("rows") > hot_limit(spark, all_rows)).collect()
+    limit = hot_limit(spark, max((size.rows for size in large), default=0))
     return {
-        key: math.ceil(_PIECES_PER_LIMIT * key_rows / hot_limit(spark, all_rows))
-        for key, key_rows, all_rows in hot.collect()
+        key: math.ceil(_PIECES_PER_LIMIT * key_rows / limit)
+        for key, key_rows, is_total in large
+        if key_rows > limit and not is_total
     }
 
 
