@@ -16,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from mergeline.llm.perfect_hash import NO_SLOT, build_levels, slots_of
+from mergeline.llm.rows import replicated
 from mergeline.sources.scratch import materialize
 
 SLOTS_PER_SHARD = 16_384
+LOOK_UPS_PER_REPLICA = 131_072
 _MIN_SHARDS = 64
 
 
@@ -58,20 +60,22 @@ class DigestIndex:
         slots = self.shards.select(F.inline("slots"))
         return slots.select(F.lower(F.hex("digest")).alias("text_sha256"), "winner", "copies")
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
+    def look_up(self, rows: DataFrame, max_rows: int) -> DataFrame:
         """``rows`` with the ``slot`` of their ``text_sha256``, or null if it is not in the index.
 
         A slot counts only if all 32 bytes of its digest are equal. All rows of a digest meet in one
-        task, so reduce them to one beforehand.
+        task, so reduce them to one beforehand. ``max_rows`` says how many rows there may be: the
+        shards of a history that is far smaller are copied, so that each copy answers few enough.
         """
         slot_type = self.shards.schema["slots"].dataType.elementType
         schema = _nullable(StructType([*rows.schema]).add("slot", slot_type))
         arrow_schema = to_arrow_schema(schema)
-        digest = F.unhex("text_sha256")
+        replicas = max_rows // (self.n_shards * LOOK_UPS_PER_REPLICA) + 1
         return (
-            rows.withColumns({"digest": digest, "shard": _shard_of(digest, self.n_shards)})
+            rows.withColumn("digest", F.unhex("text_sha256"))
+            .withColumn("shard", _shard_of(F.col("digest"), self.n_shards * replicas))
             .groupBy("shard")
-            .cogroup(self.shards.groupBy("shard"))
+            .cogroup(replicated(self.shards, self.n_shards, replicas).groupBy("shard"))
             .applyInArrow(lambda asked, shard: _look_up(arrow_schema, asked, shard), schema)
         )
 

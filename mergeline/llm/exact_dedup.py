@@ -26,7 +26,8 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 
 def index_history(docs: DataFrame, earlier: DigestIndex | None = None) -> DigestIndex:
     """The index of ``docs`` and of an ``earlier`` history, whose winners stay."""
-    entries = _groups(_digests(docs), F.lit(True))
+    digests, _ = _digests(docs)
+    entries = _groups(digests, F.lit(True))
     if earlier is None:
         return DigestIndex.build(entries)
     both = earlier.entries().withColumn("age", F.lit(1)).union(entries.withColumn("age", F.lit(0)))
@@ -44,8 +45,8 @@ def find_duplicates(docs: DataFrame, history: DigestIndex | None = None) -> Data
     go, and the group counts both. Without a history, the older half of ``docs`` is indexed as one
     and newer rows may still win, so the result is that of grouping all rows at once.
     """
-    digests = _digests(docs)
-    judged = lookup_join(digests, _verdicts(digests, history), ["text_sha256"], "inner")
+    digests, n_rows = _digests(docs)
+    judged = lookup_join(digests, _verdicts(digests, n_rows, history), ["text_sha256"], "inner")
     return judged.select(
         "locator.key.doc_id",
         F.col("winner.key.doc_id").alias("keep_id"),
@@ -57,7 +58,7 @@ def find_duplicates(docs: DataFrame, history: DigestIndex | None = None) -> Data
 
 def drop_duplicates(docs: DataFrame, history: DigestIndex | None = None) -> DataFrame:
     """The rows that ``find_duplicates`` keeps, unchanged."""
-    winners = _verdicts(_digests(docs), history).where("is_open")
+    winners = _verdicts(*_digests(docs), history).where("is_open")
     return keep_documents(docs, winners.select("winner.key"))
 
 
@@ -68,8 +69,8 @@ def _measure(texts: pa.Array) -> list[tuple[str, int]]:
     ]
 
 
-def _digests(docs: DataFrame) -> DataFrame:
-    """A stored table of each row's ``text_sha256`` and a unique ``locator``. The least one wins."""
+def _digests(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's ``text_sha256`` and unique ``locator`` (the least wins), stored and counted."""
     measured = docs.select(
         document_key().alias("key"),
         per_text(_measure, "struct<sha256:string, n_chars:long>").alias("text"),
@@ -80,7 +81,7 @@ def _digests(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     )
     digests = measured.select(F.col("text.sha256").alias("text_sha256"), locator.alias("locator"))
-    return materialize(digests, "digests")[0]
+    return materialize(digests, "digests")
 
 
 def _groups(digests: DataFrame, counts: Column) -> DataFrame:
@@ -90,7 +91,7 @@ def _groups(digests: DataFrame, counts: Column) -> DataFrame:
     )
 
 
-def _verdicts(digests: DataFrame, history: DigestIndex | None) -> DataFrame:
+def _verdicts(digests: DataFrame, n_rows: int, history: DigestIndex | None) -> DataFrame:
     """Per digest: the ``winner``, the ``group_size``, and whether a row ``is_open`` to be kept."""
     if history is None:
         doc_id = F.col("locator.key.doc_id")
@@ -101,7 +102,7 @@ def _verdicts(digests: DataFrame, history: DigestIndex | None) -> DataFrame:
     else:
         is_indexed, is_open = F.lit(False), F.isnull("slot")
     winner = F.when(is_open, F.least("slot.winner", "winner")).otherwise(F.col("slot.winner"))
-    return history.look_up(_groups(digests, ~is_indexed)).select(
+    return history.look_up(_groups(digests, ~is_indexed), n_rows).select(
         "text_sha256",
         winner.alias("winner"),
         (F.col("copies") + F.coalesce("slot.copies", F.lit(0))).alias("group_size"),

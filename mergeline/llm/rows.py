@@ -35,6 +35,18 @@ def block_bits(spark: SparkSession) -> int:
     return (4 * shuffle_width(spark)).bit_length()
 
 
+def replicated(shards: DataFrame, n_shards: int, replicas: int) -> DataFrame:
+    """Each row ``replicas`` times, its ``shard`` raised by ``n_shards`` from one copy to the next.
+
+    The copies share the requests that would be too many for the one task that holds a shard.
+    """
+    if replicas == 1:
+        return shards
+    numbers = F.sequence("shard", F.lit(n_shards * replicas - 1), F.lit(n_shards))
+    spread = shards.repartition(shuffle_width(shards.sparkSession), "shard")
+    return spread.withColumn("shard", F.explode(numbers))
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,

@@ -4,6 +4,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from mergeline.llm import digest_index
 from mergeline.llm.digest_index import DigestIndex
 from mergeline.llm.exact_dedup import drop_duplicates, find_duplicates, index_history
 from mergeline.llm.perfect_hash import build_levels, slots_of
@@ -68,6 +69,21 @@ def test_a_stored_history_removes_its_repeats_and_no_stranger(spark, tmp_path):
     assert drop_duplicates(batch, history).count() == 1_000
 
 
+def test_a_batch_far_larger_than_its_history_is_looked_up_in_small_groups(spark, monkeypatch):
+    look_up = digest_index._look_up
+
+    def bounded_look_up(schema, asked, shard):
+        if len(asked) > 30:
+            raise MemoryError(f"{len(asked)} digests in one group")
+        return look_up(schema, asked, shard)
+
+    monkeypatch.setattr(digest_index, "LOOK_UPS_PER_REPLICA", 10)
+    monkeypatch.setattr(digest_index, "_look_up", bounded_look_up)
+    texts = [f"text {n}" for n in range(4_000)]
+    kept = drop_duplicates(from_texts(spark, texts), index_history(from_texts(spark, texts[:300])))
+    assert bag(kept.select("doc_id")) == bag((doc_id,) for doc_id in range(300, 4_000))
+
+
 def test_empty_corpora_and_histories(spark, tmp_path):
     nothing = documents(spark, [])
     index_history(nothing).save(str(tmp_path / "index"))
