@@ -7,6 +7,7 @@ the texts lie. A larger one stays in its table and the probes travel to it. The
 """
 
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -17,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mergeline.functions.values import total
 from mergeline.llm.frequency_filter import build_filter, count_at, level_of, probe_levels
 from mergeline.llm.hashing import scaled
 from mergeline.llm.ngrams import Smoothing, Tokens, is_unigram
+from mergeline.llm.rows import replicated
 from mergeline.llm.texts import chunks, per_text, valid_text, whole_text
 from mergeline.sources.files import publish_text, read_text
 from mergeline.sources.scratch import materialize
@@ -179,34 +182,50 @@ def _score_in_place(smoothing: Smoothing, shared: Broadcast, texts: pa.Array) ->
 
 
 def _score_by_exchange(docs: DataFrame, model: BloomLanguageModel) -> DataFrame:
-    """Each lot of texts sends its distinct n-grams to their shards and is scored by the replies."""
-    n_lots = _text_bytes(docs) // _TEXT_BYTES_PER_LOT + 1
-    numbered = docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
-    stored, _ = materialize(numbered, "scored-texts")
-    lots = (
-        stored.select("id", "row.text")
-        .select(F.pmod(F.xxhash64("id"), n_lots).alias("lot"), "id", valid_text().alias("text"))
-        .groupBy("lot")
-    )
+    """Each lot of texts sends its distinct n-grams to their shards and is scored by the replies.
+
+    Asking and scoring share one shuffle of the texts. The shards are copied until each copy gets
+    no more than about one lot's worth of n-grams, however small the training corpus was.
+    """
     order, n_shards, smoothing = model.smoothing.order, model.n_shards, model.smoothing
+    n_lots = _text_bytes(docs) // _TEXT_BYTES_PER_LOT + 1
+    replicas = math.ceil(n_lots / n_shards)
+    dealt = _dealt_into_lots(docs, n_lots)
+    lots = dealt.repartition("lot").groupBy("lot")
     requests = lots.applyInArrow(
         lambda lot: _request(order, n_shards, lot), "lot long, shard long, keys array<long>"
     )
     replies = (
-        requests.groupBy("shard")
-        .cogroup(model.shards.groupBy("shard"))
+        requests.withColumn("shard", F.col("shard") + F.col("lot") % replicas * n_shards)
+        .groupBy("shard")
+        .cogroup(replicated(model.shards, n_shards, replicas).groupBy("shard"))
         .applyInArrow(_reply, "lot long, keys array<long>, levels array<byte>")
     )
-    scores = lots.cogroup(replies.groupBy("lot")).applyInArrow(
-        lambda lot, answers: _score_lot(smoothing, lot, answers), "id long, score double"
+    scored = lots.cogroup(replies.groupBy("lot")).applyInArrow(
+        lambda lot, answers: _score_lot(smoothing, lot, answers),
+        StructType([*dealt.schema]).add("score", "double"),
     )
-    scored = F.col("row").withField("score", F.col("score"))
-    return stored.join(scores, "id").select(scored.alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("row.text", "text"))
+    return scored.select(row.withField("score", F.col("score")).alias("row")).select("row.*")
+
+
+def _dealt_into_lots(docs: DataFrame, n_lots: int) -> DataFrame:
+    """``lot``, a valid ``text``, and the ``row``, which keeps its own text only if that differs.
+
+    The table is stored, so that a recomputed task cannot move a text away from its replies.
+    """
+    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_lots)
+    text = F.when(F.isnotnull("text"), valid_text())
+    row = F.struct("*").withField("text", F.when(F.col("text") != text, F.col("text")))
+    return materialize(docs.select(lot, text, row).toDF("lot", "text", "row"), "lots")[0]
+
+
+def _slices_of(lot: pa.Table) -> Iterator[pa.Array]:
+    return chunks(lot["text"].combine_chunks().fill_null(""))
 
 
 def _request(order: int, n_shards: int, lot: pa.Table) -> pa.Table:
-    slices = chunks(lot["text"].combine_chunks())
-    keys = np.sort(np.concatenate([_all_keys(texts, order) for texts in slices]))
+    keys = np.sort(np.concatenate([_all_keys(texts, order) for texts in _slices_of(lot)]))
     requests = pa.table(_by_shard(keys[_run_bounds(keys)[:-1]], n_shards))
     return requests.add_column(0, "lot", pa.repeat(lot["lot"][0], len(requests)))
 
@@ -227,6 +246,5 @@ def _score_lot(smoothing: Smoothing, lot: pa.Table, replies: pa.Table) -> pa.Tab
     def count_of(asked: np.ndarray) -> np.ndarray:
         return count_at(levels[np.searchsorted(keys, asked)])
 
-    slices = chunks(lot["text"].combine_chunks())
-    scores = [smoothing.log10_probabilities(texts, count_of) for texts in slices]
-    return pa.table({"id": lot["id"], "score": np.concatenate(scores)})
+    scores = [smoothing.log10_probabilities(texts, count_of) for texts in _slices_of(lot)]
+    return lot.append_column("score", pa.chunked_array(scores))
