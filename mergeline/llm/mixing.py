@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mergeline.llm.rows import EARLIER_ROWS, HASH_BITS, document_key, seeded_hash, source_key
+from mergeline.functions.values import total
+from mergeline.llm.rows import HASH_BITS, document_key, seeded_hash, source_key, with_running_total
 from mergeline.llm.texts import whole_text, words_of
 from mergeline.operators.joins import lookup_join
 from mergeline.sources.scratch import materialize
@@ -22,9 +23,14 @@ _BUCKET_BITS = 12
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the ``pattern`` over the sources by code point, with null last."""
-    place = F.row_number().over(Window.orderBy(source_key())) - 1
-    weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
-    return docs.select("source").distinct().select("source", weight.alias("weight"))
+    ranged = docs.select("source").distinct().repartitionByRange(source_key())
+    # Stored, since Spark may draw other ranges each time that it computes them.
+    sources, _ = materialize(ranged.withColumn("range", F.spark_partition_id()), "source-ranges")
+    ranked = with_running_total(
+        sources, "place", F.lit(1), by=[], block=F.col("range"), order=[source_key()]
+    )
+    weight = F.lit([float(weight) for weight in pattern])[F.col("place") % len(pattern)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def plan_mixes(
@@ -107,31 +113,43 @@ def _cuts(
 def _targets(
     sized: DataFrame, weights: DataFrame, budgets: Sequence[float], max_epochs: int
 ) -> DataFrame:
-    """Water-filling in one pass over the table of sources.
-
-    Sources reach their caps in the order of cap per weight. Assuming that the first k are capped
-    gives a number of words per unit of weight for the others, and the greatest of these is right.
-    """
+    """Per source and budget: its ``source_size``, and its capped share as the ``target``."""
     weighed = weights.groupBy(source_key().alias("source_key")).agg(F.sum("weight").alias("weight"))
-    weight, cap = F.greatest("weight", F.lit(0.0)), F.col("source_size") * max_epochs
-    mix = Window.partitionBy("budget")
-    filling = mix.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_key")
-    capped = F.coalesce(F.sum(cap).over(filling.rowsBetween(*EARLIER_ROWS)), F.lit(0))
-    # Summed from the far end, since Spark would add up a frame of following rows for each row anew.
-    emptying = mix.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source_key"))
-    open_weight = F.sum(weight).over(emptying.rowsBetween(Window.unboundedPreceding, 0))
-    level = F.try_divide(F.col("budget") * F.sum("source_size").over(mix) - capped, open_weight)
-    share = F.coalesce(weight * F.max("level").over(mix), F.lit(0.0))
-    return (
+    sources, _ = materialize(
         sized.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))
         .join(weighed, "source_key", "left")
-        .withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
-        .withColumn("level", level)
-        .select("source_key", "budget", "source_size", F.least(share, cap).alias("target"))
+        .withColumn("weight", F.greatest("weight", F.lit(0.0)))
+        .withColumn("cap", F.col("source_size") * max_epochs),
+        "source-sizes",
+    )
+    mixes = [
+        F.struct(F.lit(budget).alias("budget"), F.lit(_fill_level(sources, budget)).alias("level"))
+        for budget in sorted(set(map(float, budgets)))
+    ]
+    target = F.least(F.col("weight") * F.col("level"), "cap")
+    return sources.select("*", F.inline(F.array(*mixes))).select(
+        "source_key", "budget", "source_size", target.alias("target")
     )
 
 
+def _fill_level(sources: DataFrame, budget: float) -> float:
+    """The words per unit of weight, once the excess of all capped sources has been shared out.
+
+    A pass is one aggregation, so the sources never meet in one task. It at least halves either the
+    excess or the weight that is still open, so few passes are needed for any number of sources.
+    """
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") <= F.col("weight") * level
+        open_words = budget * F.sum("source_size") - total(F.when(is_capped, F.col("cap")))
+        open_weight = F.sum(F.when(~is_capped, F.col("weight")))
+        raised = sources.agg(F.try_divide(open_words, open_weight)).first()[0] or 0.0
+        if not raised > level:
+            return level
+        level = raised
+
+
 def _thresholds(rows: DataFrame, searches: DataFrame) -> DataFrame:
     """For each source and budget, the hash under which the words come nearest to its ``rest``."""
     searches = searches.select("source_key", "budget", "rest", F.lit(0).alias("bucket"))
