@@ -35,12 +35,13 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    features: SparseMatrix, ranks: np.ndarray, penalty: float
+    features: SparseMatrix, ranks: np.ndarray, penalty: float | np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The non-negative weights and the rising thresholds of greatest penalised likelihood.
 
     ``ranks`` are the examples' grades, numbered from 0 without gaps; at least two must occur.
-    ``penalty`` is the cost of a unit of weight, which leaves most weights at exactly zero.
+    ``penalty`` is the cost of a unit of weight, for all features or for each. It leaves most
+    weights at exactly zero.
     """
     n_weights, n_thresholds = features.shape[1], int(ranks.max())
 
@@ -60,7 +61,7 @@ def fit_cumulative_link(
         by_edge = np.bincount(ranks + 1, by_above) + np.bincount(ranks, by_below, len(edges))
         by_weight = penalty + _RIDGE * weights - features.transposed_times(by_above + by_below)
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1]
-        loss += penalty * weights.sum() + _RIDGE * np.sum(weights**2) / 2
+        loss += np.sum(penalty * weights + _RIDGE * weights**2 / 2)
         return loss, np.concatenate([by_weight, by_gap])
 
     floor = np.concatenate([np.zeros(n_weights), [-np.inf], np.full(n_thresholds - 1, _MIN_GAP)])

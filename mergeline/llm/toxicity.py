@@ -7,7 +7,7 @@ cancels an insult; only sheer length lowers it a little, to allow for chance hit
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,8 @@ from mergeline.llm.texts import per_text, whole_text
 from mergeline.llm.word_features import WordFeatures
 from mergeline.sources.scratch import materialize
 
+# A feature's odds start from this many documents with the sample's share of toxic ones.
+_PRIOR_DOCUMENTS = 2
 _ASSESSED = ("expected_severity", "grade", "toxic_probability")
 _ASSESSMENT = "struct<expected_severity:double, grade:int, toxic_probability:double>"
 _MATRIX_ROW = "struct<columns:array<int>, values:array<double>>"
@@ -84,8 +86,8 @@ def train_severity_model(
     those that a first fit on the labels as given weighs heavily.
     """
     sample = _labelled_sample(docs, labels, max_rows, seed)
-    features = _screen_features(sample, max_features)
-    model = _fit(sample, features, penalty)
+    evidence = _screen_features(sample, max_features)
+    model = _fit(sample, evidence, penalty)
     if not escalate_at:
         return model
     hits = per_text(partial(_offending_words, model), "long")
@@ -93,7 +95,7 @@ def train_severity_model(
     graded = sample.withColumn("hits", hits).withColumn(
         "grade", F.when(F.col("grade") > 0, F.col("grade") + rise).otherwise(F.col("grade"))
     )
-    return _fit(graded, model.features, penalty)
+    return _fit(graded, {name: evidence[name] for name in model.features.to_pylist()}, penalty)
 
 
 def with_toxicity(docs: DataFrame, model: SeverityModel, max_probability: float = 0.5) -> DataFrame:
@@ -129,12 +131,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
     return materialize(once_each, "labelled-sample")[0]
 
 
-def _screen_features(sample: DataFrame, max_features: int) -> pa.Array:
-    """The features whose documents are toxic most clearly more often than the sample's."""
+def _screen_features(sample: DataFrame, max_features: int) -> dict[str, float]:
+    """The features whose documents are toxic most clearly more often than the sample's.
+
+    Each comes with its evidence: the log of the factor by which it raises the odds of toxicity.
+    """
     is_toxic = (F.col("grade") > 0).cast("int")
     base_rate = sample.agg(F.avg(is_toxic)).first()[0] or 0.0
     present = F.explode(per_text(lambda texts: WordFeatures(texts).distinct(), "array<string>"))
     excess = (F.col("toxic") - base_rate * F.col("all")) / F.sqrt("all")
+    rate = (F.col("toxic") + _PRIOR_DOCUMENTS * base_rate) / (F.col("all") + _PRIOR_DOCUMENTS)
     best = (
         sample.select(present.alias("feature"), "grade")
         .groupBy("feature")
@@ -142,11 +148,21 @@ def _screen_features(sample: DataFrame, max_features: int) -> pa.Array:
         .where((F.col("toxic") > 1) & (excess > 0))
         .orderBy(excess.desc(), "feature")
         .limit(max_features)
+        .select("feature", _log_odds(rate) - _log_odds(F.lit(base_rate)))
     )
-    return pa.array([row.feature for row in best.collect()], pa.string())
+    return dict(best.collect())
+
 
+def _log_odds(chance: Column) -> Column:
+    return F.log(chance) - F.log1p(-chance)
 
-def _fit(sample: DataFrame, features: pa.Array, penalty: float) -> SeverityModel:
+
+def _fit(sample: DataFrame, evidence: Mapping[str, float], penalty: float) -> SeverityModel:
+    """A weight costs more the weaker its ``evidence`` is, so words of clean texts get little.
+
+    See Wang and Manning, "Baselines and bigrams", on scaling features by their log-count ratio.
+    """
+    features = pa.array(list(evidence), pa.string())
     row = per_text(lambda texts: WordFeatures(texts).matrix_rows(features), _MATRIX_ROW)
     examples = sample.select("doc_id", "grade", row.alias("row")).toArrow().sort_by("doc_id")
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
@@ -160,7 +176,9 @@ def _fit(sample: DataFrame, features: pa.Array, penalty: float) -> SeverityModel
         values.flatten().to_numpy(),
         (len(examples), len(features) + 1),
     )
-    weights, thresholds = fit_cumulative_link(matrix, ranks, penalty)
+    strongest = max(evidence.values(), default=1.0)
+    costs = penalty * strongest / np.array([*evidence.values(), strongest])
+    weights, thresholds = fit_cumulative_link(matrix, ranks, costs)
     used = np.flatnonzero(weights[:-1])
     return SeverityModel(features.take(used), weights[[*used, -1]], thresholds, grades)
 

@@ -54,6 +54,14 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert fitted_thresholds == pytest.approx(thresholds, abs=0.12)
 
 
+def test_of_two_equal_features_the_cheaper_one_takes_the_weight():
+    ranks = np.arange(200) % 2
+    dense = np.column_stack([ranks, ranks]).astype(float)
+    matrix = SparseMatrix(*dense.nonzero(), dense[dense.nonzero()], dense.shape)
+    (dear, cheap), _ = fit_cumulative_link(matrix, ranks, penalty=np.array([3.0, 1.0]))
+    assert dear == 0 < cheap
+
+
 def test_held_out_documents_get_their_grades(graded_docs, model):
     assert held_out_accuracy(graded_docs, model) > 0.93
 
