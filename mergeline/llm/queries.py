@@ -7,7 +7,7 @@ from mergeline.llm.bloom_lm import train_bloom_lm, with_lm_scores
 from mergeline.llm.encoding import Encoder, vocabulary_file
 from mergeline.llm.exact_dedup import find_duplicates
 from mergeline.llm.mixing import plan_mixes, repeating_weights
-from mergeline.llm.packing import cut_pieces, pack_pieces
+from mergeline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from mergeline.llm.secret_scan import FORMAT_KINDS, SecretScanner, with_secret_spans
 from mergeline.llm.sharding import assign_shards
 from mergeline.llm.simhash import near_duplicate_groups
@@ -130,10 +130,19 @@ WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id NUL
 """
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, Encoder(vocabulary_file(TOKENIZER_FILE)), SEQUENCE_TOKENS, END_ID)
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The place of each piece of ``docs`` in the training sequences, and its ids' checksum."""
-    pieces = cut_pieces(docs, Encoder(vocabulary_file(TOKENIZER_FILE)), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def token_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``sequence_layout`` describes, each with its token ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs), SEQUENCE_TOKENS))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
