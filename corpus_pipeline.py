@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py [--layout] DATA_DIR OUT_DIR
 
 Each stage takes what the one before it kept, and all but the last return the columns they were
 given. Null, empty, very long and repeated documents are treated as ``mergeline.llm`` describes, and
@@ -8,6 +8,7 @@ an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,9 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of ``sf_dir``, storing each result in the shared folder."""
+    """The layout of the training sequences that the documents of ``sf_dir`` give."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, with their token ids, ready for a data loader."""
+    return queries.token_sequences(_apply(STAGES[:-1], spark, sf_dir))
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take the documents through ``stages``, storing each result in the shared folder."""
     docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = f"{scratch_folder(spark, name)}/docs"
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(path)
@@ -69,6 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="new folder for the layout of the sequences")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    parser.add_argument("--layout", action="store_true", help="write where pieces go, not the ids")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    build = run if arguments.layout else training_sequences
+    build(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
