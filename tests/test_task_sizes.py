@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from mergeline import ParquetFolder
 from mergeline.operators import skew
 from mergeline.operators.grouping import first_per_key
+from mergeline.operators.upsert import upsert
+from mergeline.plans import feeds
 from mergeline.queries import syncs
+from mergeline.sources.scratch import materialize
 from tests.support import assert_matches_sql, bag, plan_of, shuffles_in
 
 
@@ -49,3 +53,11 @@ def test_no_task_grows_with_the_input_or_with_a_hot_key(spark, monkeypatch, size
 def test_a_cycle_reports_the_same_from_small_tasks(spark, tiny_tasks, awkward_dir):
     summary = syncs.service_cycle(spark, awkward_dir)
     assert_matches_sql(summary, awkward_dir, syncs.SERVICE_CYCLE_SQL)
+
+
+def test_a_staged_survey_is_merged_from_small_tasks(spark, tiny_tasks, awkward_dir):
+    folder, feed = ParquetFolder(spark, awkward_dir), feeds.SURVEY_FIRST_PER_LINK
+    staged, size = materialize(feed.pull(folder.table).coalesce(1), "survey")
+    merged = upsert(folder.target(feed.target), staged, feed.rule).rows
+    assert min(fixed_widths(merged), default=1) >= size / skew.ROWS_PER_TASK > 1
+    assert_matches_sql(syncs.sync_survey(spark, awkward_dir), awkward_dir, syncs.SYNC_SURVEY_SQL)
