@@ -12,7 +12,7 @@ from mergeline.functions.keys import composite_key, loose_key
 from mergeline.functions.values import total
 from mergeline.operators.grouping import first_per_key, stack
 from mergeline.operators.joins import lookup_join, mark_matches, without_matches
-from mergeline.operators.skew import NO_HOT_KEYS, fits_broadcast
+from mergeline.operators.skew import IS_CUT, NO_HOT_KEYS, PIECE, fits_broadcast
 from mergeline.operators.upsert import ACTION, INSERTED, KEPT, merged_rows
 from mergeline.plans import feeds
 from mergeline.plans.extracts import LINK, LINK_END, link_details, with_links_and_sites
@@ -114,16 +114,24 @@ def fanout(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> DataFram
 
 
 def demand_by_zone(equipment: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows, links and total quantity per sales zone and stock item."""
-    zones = links.select("link_record_id", "location_name")
-    return (
-        lookup_join(equipment, zones, LINK, "inner")
-        .groupBy("location_name", loose_key("item_code").alias("item_key"))
-        .agg(
-            F.count("*").alias("equipment_rows"),
-            F.count_distinct("link_record_id").alias("links"),
-            total("quantity").alias("total_quantity"),
-        )
+    """Rows, links and total quantity per sales zone and stock item.
+
+    There can be as many pairs of link and item as rows, so they are counted in the bounded tasks of
+    the join. Only a link that is cut over several tasks must be told apart after that.
+    """
+    items = equipment.select(*LINK, "item_code", "quantity")
+    zones = links.select(*LINK, "location_name")
+    per_piece = (
+        lookup_join(items, zones, LINK, "inner", in_pieces=True)
+        .groupBy(*LINK, PIECE, IS_CUT, "location_name", loose_key("item_code").alias("item_key"))
+        .agg(F.count("*").alias("rows"), F.sum("quantity").alias("quantity"))
+    )
+    whole_links = F.count_if(~F.col(IS_CUT))
+    cut_links = F.count_distinct(F.when(F.col(IS_CUT), F.col("link_record_id")))
+    return per_piece.groupBy("location_name", "item_key").agg(
+        total("rows").alias("equipment_rows"),
+        (whole_links + cut_links).alias("links"),
+        total("quantity").alias("total_quantity"),
     )
 
 

@@ -9,10 +9,10 @@ from mergeline import ParquetFolder
 from mergeline.operators import skew
 from mergeline.operators.grouping import first_per_key
 from mergeline.operators.upsert import upsert
-from mergeline.plans import feeds
-from mergeline.queries import syncs
+from mergeline.plans import feeds, survey
+from mergeline.queries import equipment, syncs
 from mergeline.sources.scratch import materialize
-from tests.support import assert_matches_sql, bag, plan_of, shuffles_in
+from tests.support import assert_matches_sql, bag, configured, plan_of, shuffles_in
 
 
 @pytest.fixture
@@ -61,3 +61,26 @@ def test_a_staged_survey_is_merged_from_small_tasks(spark, tiny_tasks, awkward_d
     merged = upsert(folder.target(feed.target), staged, feed.rule).rows
     assert min(fixed_widths(merged), default=1) >= size / skew.ROWS_PER_TASK > 1
     assert_matches_sql(syncs.sync_survey(spark, awkward_dir), awkward_dir, syncs.SYNC_SURVEY_SQL)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("hot_rows", [0, 600_000])
+def test_demand_counts_each_link_once_in_bounded_tasks(spark, broadcast_limit, hot_rows):
+    items = spark.range(1_500_000 + hot_rows, numPartitions=2).selectExpr(
+        "if(id < 1500000, id % 1000, 0) AS link_record_id",
+        "if(id % 7 = 0, 'Cable ', 'cable') AS item_code",
+        "int(id % 3) AS quantity",
+    )
+    links = spark.range(1_000).selectExpr("id AS link_record_id", "'North' AS location_name")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        demand = survey.demand_by_zone(items, links)
+        assert min(fixed_widths(demand), default=1) >= 3
+        size = 1_500_000 + hot_rows
+        assert bag(demand) == bag([("North", "cable", size, 1_000, size)])
+
+
+def test_demand_is_the_same_from_small_tasks(spark, tiny_tasks, awkward_dir):
+    demand = equipment.equipment_demand(spark, awkward_dir)
+    size = ParquetFolder(spark, awkward_dir).table("erp_equipment").count()
+    assert min(fixed_widths(demand), default=1) >= size / skew.ROWS_PER_TASK > 8
+    assert_matches_sql(demand, awkward_dir, equipment.EQUIPMENT_DEMAND_SQL)
