@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from mergeline import ParquetFolder
 from mergeline.operators import skew
 from mergeline.operators.grouping import first_per_key
-from mergeline.operators.upsert import upsert
-from mergeline.plans import feeds, survey
+from mergeline.operators.upsert import MergeRule, upsert
+from mergeline.plans import extracts, feeds, survey
 from mergeline.queries import equipment, syncs
 from mergeline.sources.scratch import materialize
 from tests.support import assert_matches_sql, bag, configured, plan_of, shuffles_in
@@ -27,6 +27,10 @@ def fixed_widths(rows) -> list[int]:
     return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows))]
 
 
+def task_sizes(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_first_rows_of_a_long_partition_are_sorted_in_several_tasks(spark):
     rows = spark.range(1_500_000, numPartitions=1).withColumn("k", F.col("id") % 1_000)
     firsts = first_per_key(rows, ["k"], ["id"], copies=F.count("*"))
@@ -63,6 +67,48 @@ def test_a_staged_survey_is_merged_from_small_tasks(spark, tiny_tasks, awkward_d
     assert_matches_sql(syncs.sync_survey(spark, awkward_dir), awkward_dir, syncs.SYNC_SURVEY_SQL)
 
 
+@pytest.mark.parametrize(
+    ("size", "hot_link", "broadcast_limit"),
+    [(200_000, "id % 5000", "-1"), (600_000, "0", "-1"), (200_000, "0", "10k")],
+)
+def test_no_task_of_the_survey_extract_grows_with_the_equipment(
+    spark, monkeypatch, size, hot_link, broadcast_limit
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20_000)
+    items = spark.range(size, numPartitions=2).selectExpr(
+        f"if(id % 3 = 0, {hot_link}, id % 5000) AS link_record_id", "string(id) AS item_code"
+    )
+    links = spark.range(5_000).toDF("link_record_id")
+    sites = spark.range(100).selectExpr("id AS link_record_id", "string(id) AS address")
+    narrow = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with configured(spark, narrow):
+        rows = extracts.with_links_and_sites(items, links, sites)
+        assert shuffles_in(rows, carrying="item_code") == 1
+        sizes = task_sizes(rows)
+    assert sum(sizes) == size and max(sizes) <= 40_000
+
+
+@pytest.mark.parametrize(("width", "hot_key"), [("2", "id"), ("2", "null"), ("2000", "0")])
+def test_a_merge_has_the_tasks_that_its_rows_need_in_any_session(
+    spark, monkeypatch, width, hot_key
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20_000)
+    target = spark.range(150_000).selectExpr(f"if(id < 50000, {hot_key}, id) AS k", "id AS v")
+    source = spark.range(100_000, 200_000).selectExpr("id AS k", "-id AS v")
+    with configured(spark, {"spark.sql.shuffle.partitions": width}):
+        merged = upsert(target, source, MergeRule(["k"])).rows
+        assert shuffles_in(merged) == 2
+        sizes = task_sizes(merged)
+        outcome = bag(merged.groupBy("action", F.col("v") < 0).count())
+    assert max(sizes) <= 40_000 and len(sizes) <= skew.tasks_for(spark, 250_000)
+    assert outcome == bag(
+        [("kept", False, 100_000), ("updated", True, 50_000), ("inserted", True, 50_000)]
+    )
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 @pytest.mark.parametrize("hot_rows", [0, 600_000])
 def test_demand_counts_each_link_once_in_bounded_tasks(spark, broadcast_limit, hot_rows):
