@@ -1,6 +1,7 @@
 import time
 from collections import defaultdict
 from threading import Event
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from mergeline import (
     run_cycle,
     run_job,
 )
+from mergeline.operators.grouping import count_by_key
 from mergeline.plans import feeds, jobs
 from mergeline.plans.service import cycle_summary
 from mergeline.queries import syncs
@@ -79,6 +81,18 @@ def test_a_run_audits_its_steps_and_counts(spark, tmp_path):
     ]
 
 
+def test_staged_keys_are_counted_only_once_the_target_has_rows(spark, tmp_path, monkeypatch):
+    key_pass = Mock(wraps=count_by_key)
+    monkeypatch.setattr("mergeline.operators.upsert.count_by_key", key_pass)
+    warehouse = Warehouse(spark, str(tmp_path))
+    (first,) = run_job(jobs.BILLING, billing_master(spark, "a", "A ", "", None), warehouse).steps
+    assert key_pass.call_count == 0
+    assert (first.counts.source_rows, first.counts.inserted_rows) == (4, 4)
+    (second,) = run_job(jobs.BILLING, billing_master(spark, "a", None), warehouse).steps
+    assert key_pass.call_count == 1
+    assert (second.counts.updated_rows, second.counts.rows_after) == (2, 5)
+
+
 @pytest.mark.parametrize("fails", ["when connecting", "while being read"])
 def test_an_optional_source_that_is_down_is_merged_from_its_last_snapshot(spark, tmp_path, fails):
     def lazily_failing(name):
