Match equipment to its site through one row per link

Symptom: The shuffle of survey_site_matched grew faster than its rows, and it scanned the equipment four times.
Evidence: It first listed the distinct link ends of all equipment. That step combines less and less as a link's rows spread over more files: for ten times the rows it shuffled 27 times as many (74,035 -> 1,996,405), while the other stages grew about tenfold.
Fix: Pivot the site summary by the location types found in the sites, join it to the links, and look equipment up by link alone, with hot links split as before. Each piece then picks the columns of its own end. Sites with more than eight types keep the former plan, so a link's row stays narrow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 503 s, shuffle 2.30 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.58 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 2504 -> 1787 s, shuffle 13.92 -> 8.77 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.50 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 652 -> 465 s, shuffle 2.22 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.55 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -4,7 +4,9 @@ Equipment is by far the largest table and one link can hold much of it, so it is
 link before any join wherever the result allows.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeline import schemas
@@ -20,11 +22,16 @@ from mergeline.sources.scratch import materialize
 
 REPLACED = "replaced"
 
+# Each location type adds two columns to the row of every link, which has to stay narrow.
+MAX_PIVOTED_TYPES = 8
 
-def _site_summary(sites: DataFrame, keys: list[str]) -> DataFrame:
-    return sites.groupBy(*keys).agg(
-        F.min("address").alias("address"), F.count("*").alias("site_rows")
-    )
+
+def _site_summary(sites: DataFrame, keys: list[str], types: Sequence[int] = ()) -> DataFrame:
+    """The first ``address`` and the ``site_rows`` per key; with ``types``, a pair for each."""
+    groups = sites.groupBy(*keys)
+    if types:
+        groups = groups.pivot("location_type", list(types))
+    return groups.agg(F.min("address").alias("address"), F.count(F.lit(1)).alias("site_rows"))
 
 
 def first_row_per_link(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> DataFrame:
@@ -73,6 +80,26 @@ def with_links_replaced(
     return stack([kept, pulled])
 
 
+def _few_location_types(sites: DataFrame) -> list[int]:
+    """All location types of ``sites``, or none if there are too many to give each its columns."""
+    found = sites.select("location_type").dropna().distinct().take(MAX_PIVOTED_TYPES + 1)
+    return sorted(kind for (kind,) in found) if len(found) <= MAX_PIVOTED_TYPES else []
+
+
+def _placed_by_link(
+    equipment: DataFrame, links: DataFrame, sites: DataFrame, types: Sequence[int]
+) -> DataFrame:
+    """Join equipment to one row per link that has all its ends, and let each piece pick its own."""
+
+    def of_own_end(name: str) -> Column:
+        ends = (F.when(F.col("location_type") == kind, F.col(f"{kind}_{name}")) for kind in types)
+        return F.coalesce(*ends).alias(name)
+
+    per_link = link_details(links).join(_site_summary(sites, LINK, types), LINK, "left")
+    known = lookup_join(equipment, per_link, LINK, "inner")
+    return known.select("*", of_own_end("address"), of_own_end("site_rows"))
+
+
 def site_matched(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> DataFrame:
     """Each piece of equipment once, with the first address of the end that it is meant for."""
     per_end = _site_summary(sites, LINK_END)
@@ -83,6 +110,8 @@ def site_matched(equipment: DataFrame, links: DataFrame, sites: DataFrame) -> Da
 
     if fits_broadcast(per_end):
         placed = described(equipment)
+    elif types := _few_location_types(sites):
+        placed = _placed_by_link(equipment, links, sites, types)
     else:
         # Describing each end that occurs, and only then its equipment, shuffles that just once.
         end = composite_key([F.col(name) for name in LINK_END], null_safe=True)

@@ -2,8 +2,10 @@ import pytest
 
 from mergeline import ParquetFolder
 from mergeline.plans import extracts, feeds, survey
+from mergeline.queries.equipment import SURVEY_SITE_MATCHED_SQL, survey_site_matched
 from mergeline.schemas import SOURCES
-from tests.support import bag, configured, frame, plan_of, shuffles_in
+from tests.awkward_tables import write_tables
+from tests.support import assert_matches_sql, bag, configured, frame, plan_of, shuffles_in
 
 BOTH_ENDS = [(1, 1, "near", "Ann", "1"), (1, 2, "far", "Bo", "2")]
 
@@ -81,6 +83,35 @@ def test_equipment_is_shuffled_once_even_with_a_hot_link(spark, sample_dir, as_i
     assert shuffles_in(rows, carrying="item_code") == 1
 
 
+def test_matching_sites_scans_each_table_once(spark, awkward_dir, as_if_large):
+    rows = survey.site_matched(*ParquetFolder(spark, awkward_dir).tables(*feeds.SURVEY.reads))
+    assert plan_of(rows).count(") Scan parquet") == 3
+
+
+@pytest.mark.parametrize("type_count", [0, 1, 3, 8, 9])
+def test_equipment_finds_its_end_among_any_number_of_location_types(
+    spark, tmp_path, as_if_large, type_count
+):
+    types = [None, *range(-1, type_count - 1)]
+    sites = [(1, "b"), (1, "a"), (1, "a"), (1, None), (2, None), (3, ""), (9, "x"), (None, "y")]
+    tables = {
+        "erp_link": [(link, None, f"L{link}", *[None] * 5) for link in (1, 2, 3, 3, 4, None)],
+        "erp_link_site": [
+            (link, kind, address and f"{address}{kind}", None, None)
+            for link, address in sites
+            for kind in (types[:2] if link == 3 else types)
+        ],
+        "erp_equipment": [
+            (link, item, 1, kind)
+            for link in (1, 1, 1, 2, 3, 4, 9, None)
+            for item in ("cable", None)
+            for kind in (*types, 99)
+        ],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert_matches_sql(survey_site_matched(spark, data_dir), data_dir, SURVEY_SITE_MATCHED_SQL)
+
+
 def test_first_rows_are_chosen_without_shuffling_raw_equipment(spark, sample_dir, as_if_large):
     rows = survey.first_row_per_link(*ParquetFolder(spark, sample_dir).tables(*feeds.SURVEY.reads))
     assert shuffles_in(rows, carrying="item_code") == 0
