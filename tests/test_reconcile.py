@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -5,11 +6,11 @@ from pyspark.sql import functions as F
 
 from mergeline import MergeRule, upsert
 from mergeline.operators.changes import change_set, column_changes
-from mergeline.operators.reconcile import fingerprints, key_agreement
+from mergeline.operators.reconcile import WEIGHT, fingerprints, key_agreement
 from mergeline.operators.repairs import deduplicated
 from mergeline.queries.extracts import EXTRACT_CUSTOMER_LINKS_SQL
 from mergeline.queries.reconciliation import reconcile_fingerprints
-from tests.support import bag, frame, loose, run_sql, table_rows
+from tests.support import bag, frame, loose, plan_of, run_sql, table_rows
 
 ROW = "k string, x string, y string"
 BY_K = MergeRule(["k"])
@@ -74,6 +75,35 @@ def test_a_key_is_equal_if_both_sides_have_the_same_set_of_rows(spark):
     assert counts.collect() == [(1, 2, 1, 1, 0, 1)]
 
 
+def test_rows_without_a_key_are_counted_before_the_shuffle(spark):
+    rows = spark.range(501, numPartitions=2).selectExpr("if(id = 0, 'a', null) AS k", "id AS x")
+    counts = key_agreement(rows, rows, BY_K)
+    assert counts.collect() == [(1, 0, 0, 0, 500, 500)]
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(counts))
+    # Each side sends its one key, and one sum from each of its two tasks.
+    assert max(map(float, shuffled)) == 6
+
+
+def test_factors_are_compared_whatever_their_nulls_repeats_and_weights(spark):
+    xs = [("same", "a", 2), ("same", "a", 1), ("same", None, 1), ("", "", 1), ("new", "a", 1)]
+    xs += [("fewer", "a", 1), ("fewer", "b", 1), ("more", "a", 1), ("no y", "a", 1)]
+    xs += [("no copy", "a", 0), (None, "a", 2), (None, "a", 1), (None, None, 4)]
+    ys = [(key, "") for key in ("same", "SAME ", "", "new", "fewer", "more", "no x", "no copy")]
+    ys += [(None, "a"), (None, None)]
+    stored = [("same", "a"), ("same", "a"), ("same", None), (" ", ""), ("fewer", "a")]
+    stored += [("more", "a"), ("more", None), ("no y", "a"), ("no copy", "a")]
+    stored += [(None, "a"), (None, "a"), (None, None)]
+
+    def agreement(stored, xs, ys):
+        target = frame(spark, [(*row, "") for row in stored], ROW)
+        first = frame(spark, xs, f"k string, x string, {WEIGHT} long")
+        return key_agreement(target, [first, frame(spark, ys, "k string, y string")], BY_K).first()
+
+    assert agreement(stored, xs, ys) == (2, 2, 1, 2, 14, 3)
+    assert agreement(stored, xs, []) == (0, 0, 0, 6, 0, 3)
+    assert agreement([], xs, ys) == (0, 0, 5, 0, 14, 0)
+
+
 def test_merging_only_the_change_set_gives_the_same_target(spark):
     target = frame(
         spark, [("same", "a", None), ("twins", "a", ""), ("twins", "b", ""), ("case", "a", "")], ROW
